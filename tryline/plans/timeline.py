@@ -255,7 +255,12 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
 
 
 SNAPSHOT_KEY = ["game_id", "team_id", "timestamp", "action"]
-SNAPSHOT_ORDER = [F.col("landed_at").desc(), F.col("file_id").desc(), F.col("team_pos").desc(), F.col("metric_pos").desc()]
+
+
+def snapshot_order() -> list[Column]:
+    return [F.col("landed_at").desc(), F.col("file_id").desc(), F.col("team_pos").desc(), F.col("metric_pos").desc()]
+
+
 SNAPSHOT_COLUMNS = ["game_id", "team_id", "timestamp", "action", "action_total", "team_name", "metric_id"]
 
 
@@ -264,7 +269,7 @@ def snapshot_metrics(catalog: Catalog) -> DataFrame:
     later landing wins when two snapshots of a game share a time."""
     current = latest_feed_files(catalog.feed_files)
     rows = snapshot_rows(decode(current, "mlr", "snapshot"))
-    return latest_by(rows, SNAPSHOT_KEY, SNAPSHOT_ORDER).select(*SNAPSHOT_COLUMNS)
+    return latest_by(rows, SNAPSHOT_KEY, snapshot_order()).select(*SNAPSHOT_COLUMNS)
 
 
 def enriched_events(catalog: Catalog) -> DataFrame:
