@@ -500,3 +500,76 @@ def win_probability_batch(spark: SparkSession, root: str) -> DataFrame:
     )
     store.upsert("live_odds", latest.drop("match_time_ms", "time_of_day"), ["game_key"])
     return stored.select("game_key", "event_id", "game_time", "home_prob", "away_prob")
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return run_path(spark, name)
+
+
+def _event_stream(spark: SparkSession, root: str) -> DataFrame:
+    cat = _catalog(spark, root)
+    return spark.readStream.schema(cat.timeline_events.schema).option("maxFilesPerTrigger", 1).parquet(
+        cat.path("timeline_events")
+    )
+
+
+def stream_live_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the live event feed into the play-by-play fact table (keyed by
+    athlete, game, team and time); returns the table once the available
+    events are in."""
+    from tryline.streaming.live import live_events_stream
+
+    out = _stream_root(spark, "stream-live-events")
+    events = _event_stream(spark, root)
+    stream = live_events_stream(spark, out, events.schema)
+    stream.run(events, f"{out}/checkpoint").awaitTermination()
+    return stream.table("live_events")
+
+
+def _win_probability_stream(spark: SparkSession, root: str, settings: Settings = DEFAULT):
+    from tryline.streaming.live import win_probability_stream
+
+    cat = _catalog(spark, root)
+    out = _stream_root(spark, "stream-win-probability")
+    events = _event_stream(spark, root)
+    sides = timeline.results_sides(cat).select("game_key", "home_team_id", "away_team_id", "home_name", "away_name")
+    stream = win_probability_stream(
+        spark, out, events.schema, cat.xp_weights, cat.model_coefficients, sides,
+        settings.mlr.competition_id, settings.mlr.sport_id, settings.prior,
+    )
+    stream.run(events, f"{out}/checkpoint").awaitTermination()
+    return stream
+
+
+def stream_win_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the live event feed into per-event win probabilities; returns
+    them once the available events are in."""
+    return _win_probability_stream(spark, root).table("win_probability").select(
+        "game_key", "event_id", "game_time", "home_prob", "away_prob"
+    )
+
+
+def stream_live_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the live event feed into the live odds table, one row per game
+    with its latest event's probabilities."""
+    return _win_probability_stream(spark, root).table("live_odds").select(
+        "game_key", "game_time", "team_name", "opponent_name", "home_prob", "away_prob"
+    )
+
+
+def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed snapshot files into the cumulative team-metric table;
+    unreadable files go to the stream's quarantine table."""
+    from tryline.streaming.live import snapshot_files, snapshot_stream
+
+    cat = _catalog(spark, root)
+    out = _stream_root(spark, "stream-snapshots")
+    files = snapshot_files(
+        spark.readStream.schema(cat.feed_files.schema).option("maxFilesPerTrigger", 1).parquet(cat.path("feed_files"))
+    ).select(*documents.FILE_COLUMNS)
+    stream = snapshot_stream(spark, out, files.schema)
+    stream.run(files, f"{out}/checkpoint").awaitTermination()
+    return stream.table("snapshot_metrics")

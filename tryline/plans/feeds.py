@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id
+from tryline.session import stage
 from tryline.functions.text import (
     millis_to_timestamp_ntz,
     parse_timestamp_ntz,
@@ -32,9 +33,8 @@ from tryline.functions.text import (
 )
 from tryline.sources.documents import (
     MLR_GAME_KINDS,
-    decode,
+    FeedDocuments,
     latest_by,
-    latest_feed_files,
     manifest_games,
 )
 
@@ -106,6 +106,30 @@ class FeedFrames:
             u(self.partial, other.partial),
         )
 
+    def staged(self) -> "StagedFrames":
+        """The frames written once as tables partitioned by provider, each on
+        first use, so the many tables derived from them start from short
+        plans and a lost executor re-reads instead of re-exploding documents."""
+        return StagedFrames(self)
+
+
+class StagedFrames:
+    """:class:`FeedFrames` whose frames are staged on first access."""
+
+    NAMES = ("games", "sides", "team_stats", "players", "player_stats", "quarantine")
+
+    def __init__(self, frames: FeedFrames):
+        self._frames = frames
+        self._staged: dict[str, DataFrame] = {}
+        self.partial = frames.partial
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in StagedFrames.NAMES:
+            raise AttributeError(name)
+        if name not in self._staged:
+            self._staged[name] = stage(getattr(self._frames, name), f"frame-{name}", ["provider"])
+        return self._staged[name]
+
 
 def _to_long(c: Column) -> Column:
     return to_double(c).try_cast("long")
@@ -164,7 +188,7 @@ def _side(team_src, name, abbreviation, score, image=None, dark=None, light=None
 # ---------------------------------------------------------------- mlr
 
 
-def normalise_mlr(current: DataFrame, settings: MlrSettings) -> FeedFrames:
+def normalise_mlr(current: FeedDocuments, settings: MlrSettings) -> FeedFrames:
     """mlr: a game needs valid ``results`` and ``match_report`` files.
 
     Sides are found by ``homeTeamId``/``awayTeamId`` whatever the order of the
@@ -173,7 +197,7 @@ def normalise_mlr(current: DataFrame, settings: MlrSettings) -> FeedFrames:
     """
     pattern = r"^mlr/([0-9]{4})/([^/]+)/([^/]+)\.json$"
     keys = (
-        current.filter((F.col("provider") == "mlr") & F.col("kind").isin(*MLR_GAME_KINDS))
+        current.files.filter((F.col("provider") == "mlr") & F.col("kind").isin(*MLR_GAME_KINDS))
         .filter(F.col("path").rlike(pattern))
         .select(
             F.regexp_extract("path", pattern, 2).alias("game_key"),
@@ -182,10 +206,10 @@ def normalise_mlr(current: DataFrame, settings: MlrSettings) -> FeedFrames:
         .groupBy("game_key")
         .agg(F.min("year").alias("year"))
     )
-    results = _current(decode(current, "mlr", "results")).select(
+    results = _current(current.decoded("mlr", "results")).select(
         "game_key", F.col("valid").alias("results_valid"), F.col("doc").alias("r")
     )
-    reports = _current(decode(current, "mlr", "match_report")).select(
+    reports = _current(current.decoded("mlr", "match_report")).select(
         "game_key", F.col("valid").alias("report_valid"), F.col("doc").alias("m")
     )
     games_in = keys.join(results, "game_key", "left").join(reports, "game_key", "left")
@@ -318,11 +342,11 @@ def _manifest_for(manifest: DataFrame, provider: str) -> DataFrame:
     return manifest.filter(F.col("provider") == provider).drop("provider")
 
 
-def normalise_urc(current: DataFrame, manifest: DataFrame) -> FeedFrames:
+def normalise_urc(current: FeedDocuments, manifest: DataFrame) -> FeedFrames:
     """urc: games listed in the manifest with a ``urc/YYYY/<key>.json`` file.
     Sides are ``homeTeam`` and ``awayTeam``; the status passes through as
     sent; stats are open-keyed maps."""
-    docs = _current(decode(current, "urc", "match")).select("game_key", "valid", "doc")
+    docs = _current(current.decoded("urc", "match")).select("game_key", "valid", "doc")
     games_in = _manifest_for(manifest, "urc").join(docs, "game_key", "left")
     reason = _reason([F.col("valid")])
     quarantine = games_in.filter(reason.isNotNull()).select(
@@ -421,15 +445,15 @@ def normalise_urc(current: DataFrame, manifest: DataFrame) -> FeedFrames:
 # ---------------------------------------------------------------- sage
 
 
-def normalise_sage(current: DataFrame, manifest: DataFrame) -> FeedFrames:
+def normalise_sage(current: FeedDocuments, manifest: DataFrame) -> FeedFrames:
     """sage: a manifest row and a valid ``<key>_team_stats.json``. ``teamA``
     is home. Scores are the ``Score`` entries, truncated to integers; the
     kickoff comes from the manifest. A missing or invalid player file only
     leaves that game without player rows and is reported in ``partial``."""
-    teams = _current(decode(current, "sage", "team_stats")).select(
+    teams = _current(current.decoded("sage", "team_stats")).select(
         "game_key", F.col("valid").alias("team_valid"), F.col("doc").alias("t")
     )
-    player_files = _current(decode(current, "sage", "player_stats")).select(
+    player_files = _current(current.decoded("sage", "player_stats")).select(
         "game_key", F.col("valid").alias("player_valid"), F.col("doc").alias("pf")
     )
     games_in = _manifest_for(manifest, "sage").join(teams, "game_key", "left")
@@ -556,12 +580,12 @@ def normalise_sage(current: DataFrame, manifest: DataFrame) -> FeedFrames:
 # ---------------------------------------------------------------- pulse
 
 
-def normalise_pulse(current: DataFrame, manifest: DataFrame) -> FeedFrames:
+def normalise_pulse(current: FeedDocuments, manifest: DataFrame) -> FeedFrames:
     """pulse: a manifest row and ``pulse/YYYY/<key>.json``. Index 0 of
     ``match.teams`` and ``teamStats`` is home; the score is each side's
     ``Points`` stat; the kickoff is ``events[0].start.millis`` in UTC; league
     and season ids come from the manifest."""
-    docs = _current(decode(current, "pulse", "match")).select("game_key", "valid", "doc")
+    docs = _current(current.decoded("pulse", "match")).select("game_key", "valid", "doc")
     games_in = _manifest_for(manifest, "pulse").join(docs, "game_key", "left")
     reason = _reason([F.col("valid")])
     quarantine = games_in.filter(reason.isNotNull()).select(
@@ -668,14 +692,13 @@ def normalise_pulse(current: DataFrame, manifest: DataFrame) -> FeedFrames:
 
 
 def normalise(
-    feed_files: DataFrame,
+    current: FeedDocuments,
     feed_manifest: DataFrame | None,
     providers: tuple[str, ...] = PROVIDERS,
     mlr: MlrSettings = MlrSettings(),
 ) -> FeedFrames:
     """Decode the current landing of every feed file and project the chosen
     providers onto the common frames."""
-    current = latest_feed_files(feed_files)
     manifest = manifest_games(feed_manifest) if feed_manifest is not None else None
     frames = None
     for provider in providers:

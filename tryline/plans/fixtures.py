@@ -172,3 +172,20 @@ def squad_value(model: MatchModel, price_updates: DataFrame, year: int, k: int =
     kept = value.join(per_team.select("team_id"), "team_id", "left_semi")
     w_seq = Window.partitionBy("team_id").orderBy(F.col("kickoff_time").asc_nulls_last(), F.col("game_id"))
     return kept.select("team_id", "game_id", F.row_number().over(w_seq).alias("seq"), "value")
+
+
+# SQL of ``latest_game_odds`` over a table named ``game_odds``; the game id
+# is the UUIDv5 (DNS namespace) of source_game_id followed by data_source.
+LATEST_GAME_ODDS_SQL = """
+WITH ids AS (
+    SELECT *, sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(source_game_id || data_source)) AS h
+    FROM game_odds),
+keyed AS (
+    SELECT lower(substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3) || '-'
+                 || translate(substr(h, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr(h, 18, 3)
+                 || '-' || substr(h, 21, 12)) AS game_id, *
+    FROM ids)
+SELECT game_id, home_prob, away_prob, draw_prob, home_odd, away_odd, draw_odd, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY updated_at DESC, odds_id DESC) AS newest
+    FROM keyed) WHERE newest = 1
+"""

@@ -23,6 +23,7 @@ from tryline.operators.ontology import (
     position_lookup,
 )
 from tryline.plans.feeds import PROVIDERS, FeedFrames, MlrSettings, normalise
+from tryline.session import stage
 from tryline.sinks.store import KeyedStore
 from tryline.sources.documents import latest_by
 from tryline.sources.tables import Catalog
@@ -74,7 +75,7 @@ class MatchModel:
     @cached_property
     def frames(self) -> FeedFrames:
         manifest = self.catalog.feed_manifest if any(p != "mlr" for p in self.providers) else None
-        return normalise(self.catalog.feed_files, manifest, self.providers, self.mlr)
+        return normalise(self.catalog.documents, manifest, self.providers, self.mlr).staged()
 
     @cached_property
     def actions(self) -> DataFrame:
@@ -370,8 +371,11 @@ class MatchModel:
             per_provider.append(("sports_action_pbp", pbp, "data_source"))
         for name, df, col in per_provider:
             keys = TABLE_KEYS[name]
+            # Computed once, then each provider's part is read back by
+            # partition and upserted on its own.
+            staged = stage(df, f"table-{name}", [col])
             for provider in self.providers:
-                store.upsert(name, df.filter(F.col(col) == provider), keys, part=provider)
+                store.upsert(name, staged.filter(F.col(col) == provider), keys, part=provider)
         store.write("quarantined_games", self.quarantine())
         return {"games_seasons": store.read("games_seasons")}
 

@@ -95,3 +95,20 @@ def distinct_athletes_approx(model: MatchModel, rsd: float = 0.01) -> DataFrame:
     return p.groupBy(F.col("provider"), F.year("season_start").alias("year")).agg(
         F.approx_count_distinct("player_src", rsd).alias("athletes")
     )
+
+
+# SQL of ``column_duplicates`` for the endpoint manifest (a table named
+# ``feed_manifest``): rows minus distinct values per column, null counted as
+# one value.
+_MANIFEST_COLUMNS = [
+    "entry_id", "provider", "game_key", "prefix", "data_source", "competition_id", "competition_name",
+    "league_name", "organization_id", "organization_name", "season_start", "season_end", "sport_id",
+    "sport_name", "game_start_date", "league_start", "league_end", "source_season_id", "source_league_id",
+]
+FEED_MANIFEST_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, "
+    f"count(*) - count(DISTINCT {c}) - CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END AS repeats, "
+    f"count(*) - count(DISTINCT {c}) - CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END > 0 AS has_repeats "
+    f"FROM feed_manifest"
+    for c in _MANIFEST_COLUMNS
+)

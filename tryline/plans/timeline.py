@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tryline.functions.ids import stable_id
 from tryline.functions.text import action_label, file_stem, parse_timestamp_ntz, to_double
 from tryline.operators.ontology import map_status, provider_ontology
-from tryline.sources.documents import decode, latest_by, latest_feed_files
+from tryline.sources.documents import latest_by
 from tryline.sources.tables import Catalog
 
 EVENT_ORDER = ["match_time_ms", "time_of_day", "event_id"]
@@ -125,8 +125,7 @@ def live_event_facts(timeline_events: DataFrame) -> DataFrame:
 
 
 def _timeline_events_from_files(catalog: Catalog) -> DataFrame:
-    current = latest_feed_files(catalog.feed_files)
-    tl = decode(current, "mlr", "match_timeline").filter("valid")
+    tl = catalog.documents.decoded("mlr", "match_timeline").filter("valid")
     tl = latest_by(tl, ["game_key"], [F.col("landed_at").desc(), F.col("file_id").desc()])
     return tl.select("game_key", F.posexplode("doc").alias("event_pos", "e")).filter(F.col("e").isNotNull())
 
@@ -169,8 +168,7 @@ def player_timeline_events(catalog: Catalog) -> DataFrame:
 
 
 def _results(catalog: Catalog) -> DataFrame:
-    current = latest_feed_files(catalog.feed_files)
-    res = decode(current, "mlr", "results").filter("valid")
+    res = catalog.documents.decoded("mlr", "results").filter("valid")
     return latest_by(res, ["game_key"], [F.col("landed_at").desc(), F.col("file_id").desc()])
 
 
@@ -267,8 +265,7 @@ SNAPSHOT_COLUMNS = ["game_id", "team_id", "timestamp", "action", "action_total",
 def snapshot_metrics(catalog: Catalog) -> DataFrame:
     """Cumulative team metrics per snapshot time from the snapshot files; the
     later landing wins when two snapshots of a game share a time."""
-    current = latest_feed_files(catalog.feed_files)
-    rows = snapshot_rows(decode(current, "mlr", "snapshot"))
+    rows = snapshot_rows(catalog.documents.decoded("mlr", "snapshot"))
     return latest_by(rows, SNAPSHOT_KEY, snapshot_order()).select(*SNAPSHOT_COLUMNS)
 
 
@@ -295,8 +292,7 @@ def game_status_mapping(catalog: Catalog) -> DataFrame:
 def known_raw_actions(catalog: Catalog) -> DataFrame:
     """Player metrics of mlr reports whose raw name the ontology knows, kept
     under the raw name, rounded half-even to 2 places."""
-    current = latest_feed_files(catalog.feed_files)
-    rep = decode(current, "mlr", "match_report").filter("valid")
+    rep = catalog.documents.decoded("mlr", "match_report").filter("valid")
     rep = latest_by(rep, ["game_key"], [F.col("landed_at").desc(), F.col("file_id").desc()])
     known = provider_ontology(catalog.action_ontology, "mlr").select(F.col("raw").alias("raw_action")).distinct()
     teams = rep.select("game_key", F.posexplode("doc.teams").alias("team_pos", "t"))
@@ -320,3 +316,51 @@ def known_raw_actions(catalog: Catalog) -> DataFrame:
         ["game_id", "team_id", "athlete_id", "raw_action"],
         [F.col("team_pos").desc(), F.col("player_pos").desc(), F.col("stat_pos").desc()],
     ).drop("team_pos", "player_pos", "stat_pos")
+
+
+# SQL statements of the live-feed views above, over a table named
+# ``timeline_events``; tests run them in DuckDB and compare.
+_UNIQUE_EVENTS_SQL = """
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY game_key, event_id ORDER BY received_at, arrival_id) AS arrival_rank
+        FROM timeline_events) WHERE arrival_rank = 1"""
+
+ORDERED_TIMELINE_SQL = f"""
+SELECT game_key, event_id,
+       row_number() OVER (PARTITION BY game_key ORDER BY match_time_ms, time_of_day, event_id) AS seq,
+       match_time_ms
+FROM ({_UNIQUE_EVENTS_SQL})
+"""
+
+EVENT_GAPS_SQL = f"""
+WITH ev AS (
+    SELECT game_key, event_id, match_time_ms, time_of_day,
+           (match_time_ms - min(match_time_ms) OVER (PARTITION BY game_key)) / 1000.0 AS game_seconds
+    FROM ({_UNIQUE_EVENTS_SQL}))
+SELECT game_key, event_id, game_seconds,
+       coalesce(game_seconds - lag(game_seconds) OVER (
+           PARTITION BY game_key ORDER BY match_time_ms, time_of_day, event_id), 0.0) AS gap_seconds
+FROM ev
+"""
+
+LATEST_LIVE_EVENT_SQL = """
+SELECT game_key, event_id, name, match_time_ms, home_team_score, away_team_score FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY game_key ORDER BY match_time_ms DESC, time_of_day DESC, event_id DESC) AS newest
+    FROM timeline_events) WHERE newest = 1
+"""
+
+ACTION_VOCABULARY_SQL = f"""
+SELECT replace(CASE WHEN name = 'Tackler Entry'
+                    THEN name || coalesce(map_values(options)[1], '') ELSE name END, ' ', '') AS label,
+       count(*) AS events
+FROM ({_UNIQUE_EVENTS_SQL})
+GROUP BY 1
+"""
+
+OPTION_VOCABULARY_SQL = f"""
+SELECT name, e.key AS option_key, e.value AS option_value, count(*) AS events
+FROM (SELECT name, unnest(map_entries(options)) AS e FROM ({_UNIQUE_EVENTS_SQL}) WHERE options IS NOT NULL)
+GROUP BY 1, 2, 3
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tryline job relies on: UTC wall clock, ANSI SQL, adaptive
 # query execution with skew-join splitting and partition coalescing.
@@ -52,3 +52,23 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one run's output."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the
+    checkpoint folder and read it back.
+
+    Used where one expensive intermediate (decoded documents, the current
+    landing of every file) feeds many tables: the work runs once, lineage is
+    cut so a lost executor re-reads the table instead of re-parsing, and later
+    reads still get column and nested-field pruning and partition pruning on
+    ``partition_by``.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, f"stage-{name}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    # The declared schema keeps an empty stage readable.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

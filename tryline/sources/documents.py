@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tryline.functions.text import clean_quoted, file_stem, parse_timestamp_ntz
+from tryline.session import stage
 from tryline.sources import schemas
 
 FILE_COLUMNS = ["path", "file_id", "provider", "kind", "landed_at", "body"]
@@ -110,6 +111,35 @@ def decode(current: DataFrame, provider: str, kind: str) -> DataFrame:
     ).withColumn("doc", F.when(F.col("valid"), F.col("doc")))
 
 
+class FeedDocuments:
+    """The current landing of every feed file and its decoded documents, each
+    computed once per run.
+
+    The current files are staged partitioned by provider and kind, so decoding
+    one kind reads only its own partition; each decoded kind is staged in turn,
+    so the JSON text is parsed exactly once however many tables are derived
+    from it.
+    """
+
+    def __init__(self, feed_files: DataFrame):
+        self.feed_files = feed_files
+        self._files: DataFrame | None = None
+        self._decoded: dict[tuple[str, str], DataFrame] = {}
+
+    @property
+    def files(self) -> DataFrame:
+        if self._files is None:
+            self._files = stage(latest_feed_files(self.feed_files), "current-files", ["provider", "kind"])
+        return self._files
+
+    def decoded(self, provider: str, kind: str) -> DataFrame:
+        """``decode`` of one provider and kind, staged."""
+        key = (provider, kind)
+        if key not in self._decoded:
+            self._decoded[key] = stage(decode(self.files, provider, kind), f"decoded-{provider}-{kind}")
+        return self._decoded[key]
+
+
 def document_flags(current: DataFrame) -> DataFrame:
     """One row per current path: game key, validity against the provider's
     declared schema, whether the top level is a ``data`` envelope, and the
@@ -192,3 +222,12 @@ def manifest_games(feed_manifest: DataFrame) -> DataFrame:
         "source_season_id",
         "source_league_id",
     )
+
+
+# SQL of ``latest_feed_files`` over a table named ``feed_files``; tests run it
+# in DuckDB and compare.
+LATEST_FEED_FILES_SQL = """
+SELECT path, file_id, provider, kind, landed_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) AS newest
+    FROM feed_files) WHERE newest = 1
+"""

@@ -32,6 +32,16 @@ class Catalog:
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    @property
+    def documents(self):
+        """Current feed files and their decoded documents, staged once per
+        catalog (see :class:`tryline.sources.documents.FeedDocuments`)."""
+        if "_documents" not in self.__dict__:
+            from tryline.sources.documents import FeedDocuments
+
+            self.__dict__["_documents"] = FeedDocuments(self.table("feed_files"))
+        return self.__dict__["_documents"]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
