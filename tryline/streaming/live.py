@@ -17,7 +17,11 @@ from tryline.plans import timeline, winprob
 from tryline.sources.documents import decode, game_key, latest_by
 from tryline.streaming.games import GameStream
 
-ODDS_ORDER = [F.col("match_time_ms").desc(), F.col("time_of_day").desc(), F.col("event_id").desc()]
+
+
+def _odds_order():
+    """Latest event in game order: greatest clock, wall time, then event id."""
+    return [F.col("match_time_ms").desc(), F.col("time_of_day").desc(), F.col("event_id").desc()]
 
 
 def _with_game(result: DataFrame, state: DataFrame, key) -> DataFrame:
@@ -78,7 +82,7 @@ def win_probability_stream(
             "game_key", "event_id", F.col("match_time").alias("game_time"), "home_prob", "away_prob",
             "match_time_ms", "time_of_day",
         )
-        latest = latest_by(p, ["game_key"], ODDS_ORDER)
+        latest = latest_by(p, ["game_key"], _odds_order())
         names = sides.select("game_key", F.col("home_name").alias("team_name"), F.col("away_name").alias("opponent_name"))
         return latest.join(names, "game_key", "left").select(
             F.col("game_key").alias("_game"), "game_key", "game_time", "team_name", "opponent_name",
