@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,9 @@ def _made_up_events():
     ev(7, "g2", "f2", "Tackle", 300_500, "2024-05-01T13:05:00.000", 0, 3, None, team, p(5), None)
     # Arrives last but happened first: every game time of g1 moves.
     ev(8, "g1", "e0", "Kick Off", 30_000, "2024-05-01T12:00:30.000", 0, 0, None, team, p(6), None, late=3600)
+    # Much later again: with a short expiry g2 has been finished by now and
+    # its state must come back from the archive.
+    ev(9, "g2", "f0", "Kick Off", 1_000, "2024-05-01T13:00:01.000", 0, 0, None, team, p(7), None, late=7200)
     return rows
 
 
@@ -65,18 +70,19 @@ def _sorted(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_live_events_stream_equals_batch_after_restart(spark, tmp_path):
+@pytest.mark.parametrize(("expire_after", "buckets"), [(None, 2), ("10 minutes", 1)])
+def test_live_events_stream_equals_batch_after_restart(spark, tmp_path, expire_after, buckets):
     rows = _made_up_events()
     src = tmp_path / "events"
     root = str(tmp_path / "out")
     # First run sees the first five events, one file per micro-batch.
     _write_files(spark, rows[:5], str(src / "a"), 2)
     schema = spark.createDataFrame([], EVENT_SCHEMA).schema
-    stream = live_events_stream(spark, root, schema, buckets=4)
+    stream = live_events_stream(spark, root, schema, buckets=buckets, expire_after=expire_after)
     stream.run(_source(spark, str(src), schema), f"{root}/checkpoint").awaitTermination()
     # Restart: the rest lands, including a late event; a new query resumes.
     _write_files(spark, rows[5:], str(src / "b"), 1)
-    stream = live_events_stream(spark, root, schema, buckets=4)
+    stream = live_events_stream(spark, root, schema, buckets=buckets, expire_after=expire_after)
     stream.run(_source(spark, str(src), schema), f"{root}/checkpoint").awaitTermination()
 
     want = timeline.live_event_facts(spark.createDataFrame(rows, EVENT_SCHEMA))
@@ -84,6 +90,9 @@ def test_live_events_stream_equals_batch_after_restart(spark, tmp_path):
     cols = timeline.LIVE_FACT_COLUMNS
     assert _sorted(got, cols) == _sorted(want, cols)
     assert got.count() == got.select(*timeline.LIVE_FACT_KEY).distinct().count()
+    if expire_after:
+        # g1 went quiet long before the last arrival, so it is finished.
+        assert stream.archive.read().select("game_key").distinct().collect()[0][0] == "g1"
 
 
 def test_win_probability_stream_equals_batch(spark, tmp_path, sf_small):

@@ -62,10 +62,13 @@ def manifest_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_games(spark: SparkSession, root: str) -> DataFrame:
-    """Games that cannot be loaded with the first failing reason; the list is
-    written next to the loaded tables."""
+    """Games that cannot be loaded with the first failing reason: the load
+    sets them aside, loads the remaining games and writes the list next to
+    the loaded tables."""
     model = _model(spark, root)
-    return _store(spark, "quarantine").write("quarantined_games", model.quarantine())
+    store = _store(spark, "quarantine")
+    model.write(store)
+    return store.read("quarantined_games")
 
 
 # ------------------------------------------------------------------ ingestion
@@ -216,9 +219,15 @@ def latest_game_odds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fixture_context(spark: SparkSession, root: str) -> DataFrame:
-    """Game, teams, sport and league of each current odds row."""
+    """Game, teams, sport and league of each current odds row; odds rows
+    whose game, team, sport or league is missing are written aside."""
     cat = _catalog(spark, root)
-    return fixtures.fixture_context(MatchModel(cat, PROVIDERS, DEFAULT.mlr), cat.game_odds)
+    ctx, rejected = fixtures.fixture_context_with_rejects(MatchModel(cat, PROVIDERS, DEFAULT.mlr), cat.game_odds)
+    _store(spark, "fixture-context").write("rejected_odds", rejected)
+    return ctx.select(
+        "game_id", "team_id", "opposition_team_id", "home_name", "away_name", "venue",
+        "kickoff_time", "round", "sport", "league_name",
+    )
 
 
 def fixture_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -269,8 +278,10 @@ def rating_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_points(spark: SparkSession, root: str) -> DataFrame:
-    """Tier points per player, game and rated action."""
+    """Tier points per player, game and rated action; threshold rows with an
+    unknown impact are written aside."""
     cat = _catalog(spark, root)
+    _store(spark, "rating-points").write("unknown_impacts", ratings.unknown_impacts(cat.rating_thresholds))
     return ratings.rating_points(MatchModel(cat, PROVIDERS, DEFAULT.mlr), cat.rating_thresholds)
 
 
@@ -282,10 +293,10 @@ def _rankings(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> t
 
 def power_rankings(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Ratings of players in recent games, upserted by athlete and game."""
-    _, ranks = _rankings(spark, root, settings)
-    return _store(spark, "power-rankings").upsert(
-        "athlete_match_power_rankings", ranks, ["athlete_id", "game_id"]
-    )
+    model, ranks = _rankings(spark, root, settings)
+    store = _store(spark, "power-rankings")
+    store.write("rating_rejects", ratings.rating_rejects(model, model.catalog.rating_thresholds))
+    return store.upsert("athlete_match_power_rankings", ranks, ["athlete_id", "game_id"])
 
 
 def rating_box_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -317,6 +328,7 @@ def ingest_and_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT
     store = _store(spark, "ingest-and-rate")
     model.write(store)
     ranks = ratings.power_rankings(model, cat.rating_thresholds, settings.as_of, settings.look_back_days)
+    store.write("rating_rejects", ratings.rating_rejects(model, cat.rating_thresholds))
     return store.upsert("athlete_match_power_rankings", ranks, ["athlete_id", "game_id"])
 
 

@@ -109,6 +109,32 @@ def power_rankings(model: MatchModel, rating_thresholds: DataFrame, as_of: str,
     return power_rankings_for(model, rating_thresholds, recent_games(model.games(), as_of, days))
 
 
+def unknown_impacts(rating_thresholds: DataFrame) -> DataFrame:
+    """Threshold rows whose impact is neither Positive nor Negative; they
+    earn no points and are set aside with a reason."""
+    return rating_thresholds.filter(~F.coalesce(F.col("impact").isin(*KNOWN_IMPACTS), F.lit(False))).select(
+        "threshold_id", "sport_id", "action_name", "position", "impact", F.lit("unknown_impact").alias("reason")
+    )
+
+
+def rating_rejects(model: MatchModel, rating_thresholds: DataFrame) -> DataFrame:
+    """Everything a rating run sets aside: threshold rows with an unknown
+    impact and raw positions the position ontology does not know."""
+    impacts = unknown_impacts(rating_thresholds).select(
+        F.lit("rating_thresholds").alias("source"),
+        F.col("threshold_id").cast("string").alias("item"),
+        F.concat_ws("/", "sport_id", "action_name", "position", "impact").alias("detail"),
+        "reason",
+    )
+    positions = unmapped_positions(model).select(
+        F.lit("roster").alias("source"),
+        F.col("provider").alias("item"),
+        F.col("raw_position").alias("detail"),
+        F.lit("unknown_position").alias("reason"),
+    )
+    return impacts.unionByName(positions)
+
+
 def nonzero_ratings(rankings: DataFrame) -> DataFrame:
     return rankings.filter(F.col("updated_power_ranking").isNotNull() & (F.col("updated_power_ranking") != 0))
 

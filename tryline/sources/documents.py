@@ -95,20 +95,29 @@ def parse_document(body: Column | str, schema_ddl: str, top_level_array: bool) -
 
 def decode(current: DataFrame, provider: str, kind: str) -> DataFrame:
     """Current files of one provider and kind with ``game_key``, the decoded
-    ``doc`` and a ``valid`` flag; invalid files keep a null ``doc``."""
+    ``doc`` and a ``valid`` flag; invalid files keep a null ``doc``.
+
+    The text is parsed in a projection of its own, so the parser appears once
+    in the plan; objects keep the parser's ``_corrupt_record`` field (null for
+    valid documents) rather than rebuilding the whole struct without it.
+    """
     schema_ddl, is_array = DOCUMENT_SCHEMAS[(provider, kind)]
     files = current.filter((F.col("provider") == provider) & (F.col("kind") == kind))
-    doc, valid = parse_document("body", schema_ddl, is_array)
-    return files.select(
-        "path",
-        "file_id",
-        "provider",
-        "kind",
-        "landed_at",
-        game_key().alias("game_key"),
-        valid.alias("valid"),
-        doc.alias("doc"),
-    ).withColumn("doc", F.when(F.col("valid"), F.col("doc")))
+    base = ["path", "file_id", "provider", "kind", "landed_at", game_key().alias("game_key")]
+    if is_array:
+        parsed = files.select(*base, F.ltrim("body").startswith("[").alias("_array"),
+                              F.from_json("body", schema_ddl).alias("_doc"))
+        valid = F.coalesce(F.col("_doc").isNotNull() & F.col("_array"), F.lit(False))
+    else:
+        parsed = files.select(*base, F.from_json(
+            "body", f"{schema_ddl}, _corrupt_record string",
+            {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"},
+        ).alias("_doc"))
+        valid = F.coalesce(F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull(), F.lit(False))
+    return parsed.select(
+        "path", "file_id", "provider", "kind", "landed_at", "game_key",
+        valid.alias("valid"), F.when(valid, F.col("_doc")).alias("doc"),
+    )
 
 
 class FeedDocuments:

@@ -30,9 +30,12 @@ def _with_game(result: DataFrame, state: DataFrame, key) -> DataFrame:
     return result.join(games, "game_id")
 
 
-def live_events_stream(spark: SparkSession, root: str, event_schema: StructType, buckets: int = 64) -> GameStream:
+def live_events_stream(
+    spark: SparkSession, root: str, event_schema: StructType, buckets: int = 64, expire_after: str | None = "6 hours"
+) -> GameStream:
     """Play-by-play facts (``live_events``) kept per game as events arrive.
-    State keeps the earliest arrival of each event."""
+    State keeps the earliest arrival of each event; a game without arrivals
+    for ``expire_after`` is finished (see :class:`GameStream`)."""
     return GameStream(
         spark,
         root,
@@ -42,6 +45,8 @@ def live_events_stream(spark: SparkSession, root: str, event_schema: StructType,
         F.col("game_key"),
         {"live_events": lambda s: _with_game(timeline.live_event_facts(s), s, F.col("game_key"))},
         buckets,
+        "received_at",
+        expire_after,
     )
 
 
@@ -56,6 +61,7 @@ def win_probability_stream(
     sports_id: str,
     prior: float = winprob.DEFAULT_PRIOR,
     buckets: int = 64,
+    expire_after: str | None = "6 hours",
 ) -> GameStream:
     """Per-event win probability (``win_probability``) and the latest
     probability per game (``live_odds``), updated as events arrive.
@@ -98,10 +104,14 @@ def win_probability_stream(
         F.col("game_key"),
         {"win_probability": per_event, "live_odds": odds},
         buckets,
+        "received_at",
+        expire_after,
     )
 
 
-def snapshot_stream(spark: SparkSession, root: str, file_schema: StructType, buckets: int = 64) -> GameStream:
+def snapshot_stream(
+    spark: SparkSession, root: str, file_schema: StructType, buckets: int = 64, expire_after: str | None = "1 day"
+) -> GameStream:
     """Cumulative team metrics (``snapshot_metrics``) from snapshot files as
     they land, and the current snapshot files that cannot be read
     (``quarantined_files``). State keeps the latest landing of each path."""
@@ -127,6 +137,8 @@ def snapshot_stream(spark: SparkSession, root: str, file_schema: StructType, buc
         key,
         {"snapshot_metrics": metrics, "quarantined_files": unreadable},
         buckets,
+        "landed_at",
+        expire_after,
     )
 
 
