@@ -522,10 +522,7 @@ def _stream_root(spark: SparkSession, name: str) -> str:
 
 
 def _event_stream(spark: SparkSession, root: str) -> DataFrame:
-    cat = _catalog(spark, root)
-    return spark.readStream.schema(cat.timeline_events.schema).option("maxFilesPerTrigger", 1).parquet(
-        cat.path("timeline_events")
-    )
+    return _catalog(spark, root).stream("timeline_events")
 
 
 def stream_live_events(spark: SparkSession, root: str) -> DataFrame:
@@ -538,7 +535,7 @@ def stream_live_events(spark: SparkSession, root: str) -> DataFrame:
     events = _event_stream(spark, root)
     stream = live_events_stream(spark, out, events.schema)
     stream.run(events, f"{out}/checkpoint").awaitTermination()
-    return stream.table("live_events")
+    return stream.table("live_events").select(*timeline.LIVE_FACT_COLUMNS)
 
 
 def _win_probability_stream(spark: SparkSession, root: str, settings: Settings = DEFAULT):
@@ -579,9 +576,7 @@ def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
     cat = _catalog(spark, root)
     out = _stream_root(spark, "stream-snapshots")
-    files = snapshot_files(
-        spark.readStream.schema(cat.feed_files.schema).option("maxFilesPerTrigger", 1).parquet(cat.path("feed_files"))
-    ).select(*documents.FILE_COLUMNS)
+    files = snapshot_files(cat.stream("feed_files")).select(*documents.FILE_COLUMNS)
     stream = snapshot_stream(spark, out, files.schema)
     stream.run(files, f"{out}/checkpoint").awaitTermination()
     return stream.table("snapshot_metrics")

@@ -62,11 +62,13 @@ def write_reports(profiles: DataFrame, path: str) -> None:
             F.col("is_key").alias("Key"),
             F.col("null_pct").alias("Percentage Null values"),
             F.col("repeats").alias("Repeats"),
-            F.col("table_name").alias("table"),
-            F.col("data_source").alias("provider"),
+            # Spark names are case-insensitive, so the folder columns need
+            # names of their own.
+            F.col("table_name").alias("report_table"),
+            F.col("data_source").alias("report_provider"),
         )
-        .repartition("table", "provider")
-        .write.partitionBy("table", "provider")
+        .repartition("report_table", "report_provider")
+        .write.partitionBy("report_table", "report_provider")
         .mode("errorifexists")
         .option("header", True)
         .csv(path)

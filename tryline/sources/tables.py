@@ -32,6 +32,20 @@ class Catalog:
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+        """Table ``name`` as a file stream with the table's schema. A table
+        stored as one file is streamed from its folder with a file-name
+        filter, since the file source lists folders."""
+        schema = self.table(name).schema
+        path = self.path(name)
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        if fs.getFileStatus(p).isDirectory():
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+
     @property
     def documents(self):
         """Current feed files and their decoded documents, staged once per
