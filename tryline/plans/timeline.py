@@ -9,12 +9,13 @@ never changes a result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id
 from tryline.functions.text import action_label, file_stem, parse_timestamp_ntz, to_double
 from tryline.operators.ontology import map_status, provider_ontology
+from tryline.operators.scan import ordered_scan
 from tryline.sources.documents import latest_by
 from tryline.sources.tables import Catalog
 
@@ -40,24 +41,23 @@ def game_clock_origin(events: DataFrame) -> DataFrame:
 
 def ordered_timeline(timeline_events: DataFrame) -> DataFrame:
     """Each game's events numbered from 1 in match order, without gaps."""
-    ev = unique_events(timeline_events)
-    w = Window.partitionBy("game_key").orderBy(*event_order())
-    return ev.select("game_key", "event_id", F.row_number().over(w).cast("bigint").alias("seq"), "match_time_ms")
+    ev = unique_events(timeline_events).select("game_key", "event_id", *EVENT_ORDER[:2])
+    numbered = ordered_scan(ev, "game_key", EVENT_ORDER, seq="seq")
+    return numbered.select("game_key", "event_id", "seq", "match_time_ms")
 
 
 def event_gaps(timeline_events: DataFrame) -> DataFrame:
     """Game clock in seconds and the gap to the game's previous event."""
-    ev = unique_events(timeline_events)
+    ev = unique_events(timeline_events).select("game_key", "event_id", *EVENT_ORDER[:2])
     ev = ev.join(game_clock_origin(ev), "game_key").withColumn(
         "game_seconds", (F.col("match_time_ms") - F.col("origin_ms")) / 1000.0
     )
-    w = Window.partitionBy("game_key").orderBy(*event_order())
-    prev = F.lag("game_seconds", 1).over(w)
+    ev = ordered_scan(ev, "game_key", EVENT_ORDER, lags={"prev": "game_seconds"})
     return ev.select(
         "game_key",
         "event_id",
         "game_seconds",
-        F.coalesce(F.col("game_seconds") - prev, F.lit(0.0)).alias("gap_seconds"),
+        F.coalesce(F.col("game_seconds") - F.col("prev"), F.lit(0.0)).alias("gap_seconds"),
     )
 
 
