@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tryline.functions.ids import stable_id
+from tryline.functions.ids import stable_id, stable_id_sql
 from tryline.functions.text import action_label, file_stem, parse_timestamp_ntz, to_double
 from tryline.operators.ontology import map_status, provider_ontology
 from tryline.operators.scan import ordered_scan
@@ -364,3 +364,33 @@ SELECT name, e.key AS option_key, e.value AS option_value, count(*) AS events
 FROM (SELECT name, unnest(map_entries(options)) AS e FROM ({_UNIQUE_EVENTS_SQL}) WHERE options IS NOT NULL)
 GROUP BY 1, 2, 3
 """
+
+LIVE_EVENT_FACTS_SQL = f"""
+WITH origin AS (SELECT game_key, min(match_time_ms) AS origin_ms FROM timeline_events GROUP BY game_key),
+facts AS (
+    SELECT {stable_id_sql("coalesce(player_one.playerId, player_two.playerId)", "mlr")} AS athlete_id,
+           {stable_id_sql("game_key", "mlr")} AS game_id,
+           {stable_id_sql("team.teamId", "mlr")} AS team_id,
+           TRY_CAST(time_of_day AS TIMESTAMP) AS timestamp,
+           (match_time_ms - origin_ms) / 1000.0 AS game_time,
+           replace(CASE WHEN name = 'Tackler Entry'
+                        THEN name || coalesce(map_values(options)[1], '') ELSE name END, ' ', '') AS action,
+           1.0 AS action_count, home_team_score AS team_score, away_team_score AS opposition_score,
+           match_time_ms, event_id
+    FROM ({_UNIQUE_EVENTS_SQL}) JOIN origin USING (game_key)
+    WHERE coalesce(player_one.playerId, player_two.playerId) IS NOT NULL)
+SELECT athlete_id, game_id, team_id, timestamp, game_time, action, action_count, team_score, opposition_score
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY athlete_id, game_id, team_id, timestamp ORDER BY match_time_ms DESC, event_id DESC) AS best
+      FROM facts) WHERE best = 1
+"""
+
+_TIMELINE_COLUMNS = [
+    "arrival_id", "game_key", "event_id", "name", "match_time_ms", "match_time", "time_of_day",
+    "home_team_score", "away_team_score", "options", "team", "player_one", "player_two", "received_at",
+]
+# Null percentage of every column of ``timeline_events`` (column_profiles).
+TIMELINE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, 100.0 * count_if({c} IS NULL) / nullif(count(*), 0) AS null_pct FROM timeline_events"
+    for c in _TIMELINE_COLUMNS
+)

@@ -42,3 +42,24 @@ def team_directory(directory_responses: DataFrame) -> DataFrame:
         F.col("d.country.alpha2").alias("country_code"),
         F.col("d.country.name").alias("country_name"),
     )
+
+
+# SQL of ``team_directory`` over a table named ``directory_responses``.
+TEAM_DIRECTORY_SQL = """
+SELECT response_id, team_ref,
+       json_extract_string(body, '$.data.name') AS name,
+       json_extract_string(body, '$.data.slug') AS slug,
+       json_extract_string(body, '$.data.shortName') AS short_name,
+       json_extract_string(body, '$.data.gender') AS gender,
+       TRY_CAST(json_extract_string(body, '$.data.sport.id') AS BIGINT) AS sport_id,
+       json_extract_string(body, '$.data.sport.name') AS sport_name,
+       json_extract_string(body, '$.data.sport.slug') AS sport_slug,
+       TRY_CAST(json_extract_string(body, '$.data.category.id') AS BIGINT) AS category_id,
+       json_extract_string(body, '$.data.category.name') AS category_name,
+       json_extract_string(body, '$.data.category.slug') AS category_slug,
+       TRY_CAST(json_extract_string(body, '$.data.category.sport.id') AS BIGINT) AS category_sport_id,
+       json_extract_string(body, '$.data.country.alpha2') AS country_code,
+       json_extract_string(body, '$.data.country.name') AS country_name
+FROM directory_responses
+WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""

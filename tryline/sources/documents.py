@@ -240,3 +240,12 @@ SELECT path, file_id, provider, kind, landed_at, body FROM (
     SELECT *, row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) AS newest
     FROM feed_files) WHERE newest = 1
 """
+
+# SQL of ``manifest_games`` over a table named ``feed_manifest``.
+MANIFEST_GAMES_SQL = """
+SELECT provider, game_key, competition_id, league_name, sport_id,
+       TRY_CAST(season_start AS DATE) AS season_start, TRY_CAST(season_end AS DATE) AS season_end,
+       TRY_STRPTIME(trim(regexp_replace(game_start_date, '[“”‘’"'']', '', 'g')), '%Y-%m-%d %H:%M:%S') AS game_start
+FROM (SELECT *, row_number() OVER (PARTITION BY provider, game_key ORDER BY entry_id DESC) AS newest
+      FROM feed_manifest) WHERE newest = 1
+"""
