@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id
-from tryline.session import stage
+from tryline.session import run_concurrently, stage
 from tryline.functions.text import (
     millis_to_timestamp_ntz,
     parse_timestamp_ntz,
@@ -39,6 +39,13 @@ from tryline.sources.documents import (
 )
 
 PROVIDERS = ("mlr", "urc", "sage", "pulse")
+# The document kinds each provider's games are built from.
+PROVIDER_KINDS = {
+    "mlr": [("mlr", "results"), ("mlr", "match_report")],
+    "urc": [("urc", "match")],
+    "sage": [("sage", "team_stats"), ("sage", "player_stats")],
+    "pulse": [("pulse", "match")],
+}
 
 
 @dataclass(frozen=True)
@@ -130,6 +137,14 @@ class StagedFrames:
             self._staged[name] = stage(getattr(self._frames, name), f"frame-{name}", ["provider"])
         return self._staged[name]
 
+    def prefetch(self, names=NAMES) -> None:
+        """Stage several frames at once (independent jobs)."""
+        missing = [n for n in names if n not in self._staged]
+        staged = run_concurrently(
+            [lambda n=n: stage(getattr(self._frames, n), f"frame-{n}", ["provider"]) for n in missing]
+        )
+        self._staged.update(zip(missing, staged))
+
 
 def _to_long(c: Column) -> Column:
     return to_double(c).try_cast("long")
@@ -700,6 +715,7 @@ def normalise(
     """Decode the current landing of every feed file and project the chosen
     providers onto the common frames."""
     manifest = manifest_games(feed_manifest) if feed_manifest is not None else None
+    current.prefetch([k for p in providers for k in PROVIDER_KINDS.get(p, [])])
     frames = None
     for provider in providers:
         if provider == "mlr":

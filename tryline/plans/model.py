@@ -23,7 +23,7 @@ from tryline.operators.ontology import (
     position_lookup,
 )
 from tryline.plans.feeds import PROVIDERS, FeedFrames, MlrSettings, normalise
-from tryline.session import stage
+from tryline.session import run_concurrently, stage
 from tryline.sinks.store import KeyedStore
 from tryline.sources.documents import latest_by
 from tryline.sources.tables import Catalog
@@ -340,26 +340,33 @@ class MatchModel:
     def write(self, store: KeyedStore, include_pbp: bool = True) -> dict[str, DataFrame]:
         """Upsert every table, parents before children, each provider into
         its own part. Returns the stored games table and writes the
-        quarantine list."""
+        quarantine list.
+
+        Tables of one level of the hierarchy (sports before leagues and teams,
+        before games and athletes, before facts and rosters) are written
+        together as independent jobs; a level starts when the one above it is
+        stored."""
         from tryline.plans.timeline import player_timeline_events
 
+        self.frames.prefetch()
         parents = [
             ("organizations", self.organizations()),
             ("sports", self.sports()),
             ("competitions", self.competitions()),
         ]
-        for name, df in parents:
-            store.upsert(name, df, TABLE_KEYS[name])
-        per_provider = [
-            ("seasons", self.seasons(), "data_source"),
-            ("leagues", self.league_table(), "data_source"),
-            ("teams", self.team_rows(), "data_source"),
-            ("games_seasons", self.game_rows().select(*GAME_COLUMNS, F.col("provider").alias("data_source")), "data_source"),
-            ("team_actions", self._with_source(self.team_actions()), "data_source"),
-            ("athletes", self.athlete_rows(), "data_source"),
-            ("teams_athletes", self._with_source_of_team(self.memberships()), "data_source"),
-            ("game_roster", self.roster_rows(), "data_source"),
-            ("sports_action", self.player_actions(), "data_source"),
+        run_concurrently([lambda n=n, df=df: store.upsert(n, df, TABLE_KEYS[n]) for n, df in parents])
+        levels = [
+            [("seasons", self.seasons()), ("leagues", self.league_table()), ("teams", self.team_rows())],
+            [
+                ("games_seasons", self.game_rows().select(*GAME_COLUMNS, F.col("provider").alias("data_source"))),
+                ("athletes", self.athlete_rows()),
+            ],
+            [
+                ("team_actions", self._with_source(self.team_actions())),
+                ("teams_athletes", self._with_source_of_team(self.memberships())),
+                ("game_roster", self.roster_rows()),
+                ("sports_action", self.player_actions()),
+            ],
         ]
         if include_pbp and "mlr" in self.providers:
             pbp = player_timeline_events(self.catalog).select(
@@ -368,14 +375,26 @@ class MatchModel:
                 "game_time", "action", "action_count", "team_score", "opposition_score",
                 F.lit("mlr").alias("data_source"),
             ).filter(F.col("athlete_id").isNotNull())
-            per_provider.append(("sports_action_pbp", pbp, "data_source"))
-        for name, df, col in per_provider:
-            keys = TABLE_KEYS[name]
-            # Computed once, then each provider's part is read back by
-            # partition and upserted on its own.
-            staged = stage(df, f"table-{name}", [col])
-            for provider in self.providers:
-                store.upsert(name, staged.filter(F.col(col) == provider), keys, part=provider)
+            levels[-1].append(("sports_action_pbp", pbp))
+        # Each table is computed once, then each provider's part is read
+        # back by partition and upserted on its own.
+        tables = [t for level in levels for t in level]
+        staged = dict(
+            zip(
+                [n for n, _ in tables],
+                run_concurrently([lambda n=n, df=df: stage(df, f"table-{n}", ["data_source"]) for n, df in tables]),
+            )
+        )
+        for level in levels:
+            run_concurrently(
+                [
+                    lambda n=n, p=p: store.upsert(
+                        n, staged[n].filter(F.col("data_source") == p), TABLE_KEYS[n], part=p
+                    )
+                    for n, _ in level
+                    for p in self.providers
+                ]
+            )
         store.write("quarantined_games", self.quarantine())
         return {"games_seasons": store.read("games_seasons")}
 

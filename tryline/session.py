@@ -72,3 +72,20 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     writer.parquet(path)
     # The declared schema keeps an empty stage readable.
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def run_concurrently(tasks: list, workers: int = 4) -> list:
+    """Run independent Spark actions (callables without arguments) from a
+    few driver threads and return their results in order.
+
+    Small jobs leave most of a cluster idle; submitting independent ones
+    together lets the scheduler fill the free cores. The first failure is
+    raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

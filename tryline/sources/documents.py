@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tryline.functions.text import clean_quoted, file_stem, parse_timestamp_ntz
-from tryline.session import stage
+from tryline.session import run_concurrently, stage
 from tryline.sources import schemas
 
 FILE_COLUMNS = ["path", "file_id", "provider", "kind", "landed_at", "body"]
@@ -148,6 +148,16 @@ class FeedDocuments:
             self._decoded[key] = stage(decode(self.files, provider, kind), f"decoded-{provider}-{kind}")
         return self._decoded[key]
 
+    def prefetch(self, kinds: list[tuple[str, str]]) -> None:
+        """Stage several (provider, kind) pairs at once; they are independent
+        jobs over different partitions of the current files."""
+        files = self.files
+        missing = [k for k in dict.fromkeys(kinds) if k not in self._decoded]
+        staged = run_concurrently(
+            [lambda k=k: stage(decode(files, *k), f"decoded-{k[0]}-{k[1]}") for k in missing]
+        )
+        self._decoded.update(zip(missing, staged))
+
 
 def document_flags(current: DataFrame) -> DataFrame:
     """One row per current path: game key, validity against the provider's
