@@ -133,3 +133,96 @@ def test_urc_games_and_quarantine(spark, landed):
     assert got == want
     got_q = {tuple(r) for r in model.quarantine().select("provider", "game_key", "reason").collect()}
     assert got_q == quarantine
+
+
+def _manifest(root, provider):
+    out = {}
+    for m in pq.read_table(f"{root}/feed_manifest.parquet").to_pylist():
+        if m["provider"] == provider:
+            best = out.get(m["game_key"])
+            if best is None or m["entry_id"] > best["entry_id"]:
+                out[m["game_key"]] = m
+    return out
+
+
+def _by_key(current, pattern):
+    docs = {}
+    for path, f in current.items():
+        m = re.match(pattern, path)
+        if m:
+            best = docs.get(m.group(1))
+            if best is None or (f["landed_at"], f["file_id"], f["path"]) > (best["landed_at"], best["file_id"], best["path"]):
+                docs[m.group(1)] = f
+    return docs
+
+
+def _unwrap(d):
+    return d.get("data", d) if isinstance(d, dict) and isinstance(d.get("data"), dict) else d
+
+
+def test_sage_games_and_quarantine(spark, landed):
+    root, current = landed
+    teams = _by_key(current, r"^sage/(.+)_team_stats\.json$")
+    players = _by_key(current, r"^sage/(.+)_player_stats\.json$")
+    want, quarantine = set(), set()
+    for key, entry in _manifest(root, "sage").items():
+        if key not in teams:
+            quarantine.add(("sage", key, "missing_file"))
+            continue
+        d = _doc(teams[key]["body"])
+        if d is None:
+            quarantine.add(("sage", key, "invalid_json"))
+            continue
+        d = _unwrap(d)
+        p = _unwrap(_doc(players[key]["body"])) if key in players else None
+        season = ((p or {}).get("season") or {}).get("guid")
+        ta = ((d.get("teams") or {}).get("teamA") or {})
+        tb = ((d.get("teams") or {}).get("teamB") or {})
+        extra = d.get("extra") or {}
+        start = entry["game_start_date"]
+        kickoff = _ts(re.sub("[“”‘’\"']", "", start).strip()) if start else None
+        want.add((sid(key, "sage"), sid(ta.get("guid"), "sage"), sid(tb.get("guid"), "sage"),
+                  _count((extra.get("teamA") or {}).get("Score")), _count((extra.get("teamB") or {}).get("Score")),
+                  None, kickoff, entry["competition_name"], sid(season, "sage"), None, "Full Time"))
+    model = MatchModel(Catalog(spark, root), ("sage",), DEFAULT.mlr)
+    got = {_game_cols(row) for row in model.games().collect()}
+    assert got == want
+    got_q = {tuple(r) for r in model.quarantine().select("provider", "game_key", "reason").collect()}
+    assert got_q == quarantine
+
+
+def test_pulse_games_and_quarantine(spark, landed):
+    root, current = landed
+    docs = _by_key(current, r"^pulse/[0-9]{4}/(.+)\.json$")
+    want, quarantine = set(), set()
+    for key, entry in _manifest(root, "pulse").items():
+        if key not in docs:
+            quarantine.add(("pulse", key, "missing_file"))
+            continue
+        d = _doc(docs[key]["body"])
+        if d is None:
+            quarantine.add(("pulse", key, "invalid_json"))
+            continue
+        match = d.get("match") or {}
+        teams = match.get("teams") or []
+        stats = d.get("teamStats") or []
+
+        def side(i):
+            t = teams[i] if len(teams) > i else {}
+            s = ((stats[i] if len(stats) > i else {}) or {}).get("stats") or {}
+            return t.get("id"), _count(s.get("Points"))
+
+        (h, hs), (a, as_) = side(0), side(1)
+        events = match.get("events") or []
+        millis = ((events[0] or {}).get("start") or {}).get("millis") if events else None
+        kickoff = None if millis is None else dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(millis))
+        v = match.get("venue") or {}
+        venue = " ".join(str(x) for x in (v.get("name"), v.get("city"), v.get("country")) if x is not None)
+        want.add((sid(key, "pulse"), sid(h, "pulse"), sid(a, "pulse"), hs, as_, venue, kickoff,
+                  entry["competition_name"], sid(entry["source_league_id"], "pulse"),
+                  None if d.get("round") is None else str(d.get("round")), "Complete"))
+    model = MatchModel(Catalog(spark, root), ("pulse",), DEFAULT.mlr)
+    got = {_game_cols(row) for row in model.games().collect()}
+    assert got == want
+    got_q = {tuple(r) for r in model.quarantine().select("provider", "game_key", "reason").collect()}
+    assert got_q == quarantine
