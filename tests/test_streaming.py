@@ -28,7 +28,10 @@ def _made_up_events():
     moves a game's first clock value, a key clash and events without players
     or team."""
     t0 = dt.datetime(2024, 5, 1, 12, 0, 0)
-    p = lambda i: {"playerId": f"p{i}", "fullname": f"Player {i}"}
+
+    def p(i):
+        return {"playerId": f"p{i}", "fullname": f"Player {i}"}
+
     team = {"teamId": "t1", "name": "Team One"}
     rows = []
 

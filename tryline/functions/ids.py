@@ -51,10 +51,11 @@ def stable_id(value, source) -> Column:
     )
 
 
-def stable_id_sql(value_sql: str, source: str) -> str:
-    """The same id as a SQL expression (DuckDB dialect) over the text
-    ``value_sql``, for reference queries run outside Spark."""
-    h = f"sha1(unhex('{DNS_NAMESPACE_HEX}') || encode(({value_sql}) || '{source}'))"
+def stable_id_sql(value_sql: str, source_sql: str) -> str:
+    """The same id as a SQL expression (DuckDB dialect) over the SQL text
+    expressions ``value_sql`` and ``source_sql``, for reference queries run
+    outside Spark."""
+    h = f"sha1(unhex('{DNS_NAMESPACE_HEX}') || encode(({value_sql}) || ({source_sql})))"
     return (
         f"lower(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
         f"translate(substr({h}, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr({h}, 18, 3) || '-' || "

@@ -247,6 +247,15 @@ def fixture_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs
 
 
+def athlete_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Latest market price per athlete and game, upserted as the keyed price
+    table the squad-value series reads."""
+    prices = fixtures.latest_prices(_catalog(spark, root).price_updates).select(
+        "athlete_id", "game_id", "data_source", F.col("updated_price").alias("price"), "updated_at"
+    )
+    return _store(spark, "athlete-prices").upsert("athlete_price_history", prices, ["athlete_id", "game_id"])
+
+
 def squad_value(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Sum of each team's top player prices per game in a year."""
     cat = _catalog(spark, root)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tryline.functions.ids import stable_id
+from tryline.functions.ids import stable_id, stable_id_sql
 from tryline.operators.sides import head_to_head, recent_form
 from tryline.plans.model import MatchModel
 from tryline.sources.documents import latest_by
@@ -149,19 +149,28 @@ def bulk_lines(documents: DataFrame) -> DataFrame:
     ))).orderBy("doc_id", "line").select("value")
 
 
-def squad_value(model: MatchModel, price_updates: DataFrame, year: int, k: int = 23, min_games: int = 30) -> DataFrame:
-    """Per team and game kicked off in ``year``: the sum of the ``k`` highest
-    player prices (latest non-null price per athlete and game), with the
-    team's games numbered by kickoff; teams with fewer than ``min_games``
-    such games are left out."""
+def latest_prices(price_updates: DataFrame) -> DataFrame:
+    """A player's market price per game: the latest non-null update (by
+    ``updated_at``, then ``price_id``) for each athlete and game, with ids
+    derived like every other source id (UUIDv5 of the source id and the
+    provider)."""
     prices = price_updates.filter(F.col("updated_price").isNotNull()).select(
         stable_id("source_athlete_id", F.col("data_source")).alias("athlete_id"),
         stable_id("source_game_id", F.col("data_source")).alias("game_id"),
+        "data_source",
         "updated_price",
         "updated_at",
         "price_id",
     )
-    prices = latest_by(prices, ["athlete_id", "game_id"], [F.col("updated_at").desc(), F.col("price_id").desc()])
+    return latest_by(prices, ["athlete_id", "game_id"], [F.col("updated_at").desc(), F.col("price_id").desc()])
+
+
+def squad_value(model: MatchModel, price_updates: DataFrame, year: int, k: int = 23, min_games: int = 30) -> DataFrame:
+    """Per team and game kicked off in ``year``: the sum of the ``k`` highest
+    player prices (latest non-null price per athlete and game), with the
+    team's games numbered by kickoff; teams with fewer than ``min_games``
+    such games are left out."""
+    prices = latest_prices(price_updates)
     games = model.games().filter(F.year("kickoff_time") == year).select("game_id", "kickoff_time")
     roster = model.rosters().select("game_id", "team_id", "athlete_id")
     priced = prices.join(games, "game_id", "left_semi").join(roster, ["game_id", "athlete_id"], "inner")
@@ -176,16 +185,18 @@ def squad_value(model: MatchModel, price_updates: DataFrame, year: int, k: int =
 
 # SQL of ``latest_game_odds`` over a table named ``game_odds``; the game id
 # is the UUIDv5 (DNS namespace) of source_game_id followed by data_source.
-LATEST_GAME_ODDS_SQL = """
-WITH ids AS (
-    SELECT *, sha1(unhex('6ba7b8109dad11d180b400c04fd430c8') || encode(source_game_id || data_source)) AS h
-    FROM game_odds),
-keyed AS (
-    SELECT lower(substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-5' || substr(h, 14, 3) || '-'
-                 || translate(substr(h, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr(h, 18, 3)
-                 || '-' || substr(h, 21, 12)) AS game_id, *
-    FROM ids)
+LATEST_GAME_ODDS_SQL = f"""
 SELECT game_id, home_prob, away_prob, draw_prob, home_odd, away_odd, draw_odd, updated_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY updated_at DESC, odds_id DESC) AS newest
-    FROM keyed) WHERE newest = 1
+    SELECT {stable_id_sql("source_game_id", "data_source")} AS game_id, * FROM game_odds)
+QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY updated_at DESC, odds_id DESC) = 1
+"""
+
+# SQL of the price table (``athlete_price_history``) over ``price_updates``.
+ATHLETE_PRICE_HISTORY_SQL = f"""
+SELECT athlete_id, game_id, data_source, updated_price AS price, updated_at FROM (
+    SELECT {stable_id_sql("source_athlete_id", "data_source")} AS athlete_id,
+           {stable_id_sql("source_game_id", "data_source")} AS game_id,
+           data_source, updated_price, updated_at, price_id
+    FROM price_updates WHERE updated_price IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY athlete_id, game_id ORDER BY updated_at DESC, price_id DESC) = 1
 """

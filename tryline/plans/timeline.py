@@ -368,9 +368,9 @@ GROUP BY 1, 2, 3
 LIVE_EVENT_FACTS_SQL = f"""
 WITH origin AS (SELECT game_key, min(match_time_ms) AS origin_ms FROM timeline_events GROUP BY game_key),
 facts AS (
-    SELECT {stable_id_sql("coalesce(player_one.playerId, player_two.playerId)", "mlr")} AS athlete_id,
-           {stable_id_sql("game_key", "mlr")} AS game_id,
-           {stable_id_sql("team.teamId", "mlr")} AS team_id,
+    SELECT {stable_id_sql("coalesce(player_one.playerId, player_two.playerId)", "'mlr'")} AS athlete_id,
+           {stable_id_sql("game_key", "'mlr'")} AS game_id,
+           {stable_id_sql("team.teamId", "'mlr'")} AS team_id,
            TRY_CAST(time_of_day AS TIMESTAMP) AS timestamp,
            (match_time_ms - origin_ms) / 1000.0 AS game_time,
            replace(CASE WHEN name = 'Tackler Entry'
