@@ -38,13 +38,25 @@ class KeyedStore:
     def _part_dir(self, name: str, part: str | None) -> str:
         return f"{self.root}/{name}/part={part or SHARED}"
 
+    def _versions(self, name: str, part: str | None) -> list[str]:
+        return [v for v in self._children(self._part_dir(name, part)) if v.startswith("v=")]
+
+    def _complete(self, path: str) -> bool:
+        fs, p = self._fs(f"{path}/_SUCCESS")
+        return fs.exists(p)
+
     def _latest_version(self, name: str, part: str | None) -> str | None:
-        versions = [v for v in self._children(self._part_dir(name, part)) if v.startswith("v=")]
-        return f"{self._part_dir(name, part)}/{versions[-1]}" if versions else None
+        """The newest version a write finished: a version folder left by a
+        failed job has no ``_SUCCESS`` marker and is skipped."""
+        base = self._part_dir(name, part)
+        for v in reversed(self._versions(name, part)):
+            if self._complete(f"{base}/{v}"):
+                return f"{base}/{v}"
+        return None
 
     def _next_version(self, name: str, part: str | None) -> str:
-        latest = self._latest_version(name, part)
-        n = int(latest.rsplit("=", 1)[1]) + 1 if latest else 1
+        versions = self._versions(name, part)
+        n = int(versions[-1].rsplit("=", 1)[1]) + 1 if versions else 1
         return f"{self._part_dir(name, part)}/v={n:06d}"
 
     # -- public API
