@@ -64,3 +64,30 @@ def test_read_manifest_both_shapes(spark, tmp_path):
 def test_declared_schemas_parse():
     for ddl in (schemas.MLR_RESULTS, schemas.MLR_REPORT, schemas.URC_MATCH, schemas.PULSE_MATCH):
         assert "string" in ddl
+
+
+def test_landing_folder_gives_same_games_as_table(spark, tmp_path, sf_small):
+    import os
+
+    from tryline.plans.model import MatchModel
+    from tryline.settings import DEFAULT
+    from tryline.sources.documents import latest_feed_files
+    from tryline.sources.tables import Catalog
+
+    table = Catalog(spark, sf_small)
+    current = latest_feed_files(table.feed_files).collect()
+    for row in current:
+        path = tmp_path / "landing" / row["path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(row["body"], encoding="utf-8")
+
+    class FolderCatalog(Catalog):
+        def table(self, name):
+            if name == "feed_files":
+                return feed_files_from_folder(spark, os.path.join(str(tmp_path), "landing"))
+            return super().table(name)
+
+    providers = ("mlr", "urc", "sage", "pulse")
+    want = MatchModel(table, providers, DEFAULT.mlr).games()
+    got = MatchModel(FolderCatalog(spark, sf_small), providers, DEFAULT.mlr).games()
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
