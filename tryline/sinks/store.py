@@ -1,10 +1,14 @@
-"""Keyed tables stored as versioned Parquet folders.
-
-Plain Parquet has no MERGE, so an upsert reads the current version, joins the
-updates in (:func:`tryline.operators.keyed.upsert`) and writes a new version
-folder; the input is never overwritten while it is being read. Tables are
-split by a partition value (the provider for provider-salted keys), so an
-upsert of one provider's rows rewrites only that provider's folder.
+"""Keyed tables stored as Parquet folders.
+
+Plain Parquet has no MERGE. Upserted tables are split by a part value (the
+provider, for provider-salted keys) and, inside a part, into hash buckets of
+the first key column (:class:`tryline.sinks.buckets.BucketedTable`). An upsert
+reads only the buckets its keys fall in, joins the updates in
+(:func:`tryline.operators.keyed.upsert`) and publishes new folders for those
+buckets, so a load of new games rewrites a share of the history that follows
+the load, not the whole table; the input is never overwritten while it is
+being read. Tables that are written whole or appended to keep one versioned
+folder per part.
 """
 
 from __future__ import annotations
@@ -13,14 +17,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tryline.operators.keyed import latest_by_key, upsert
+from tryline.sinks.buckets import BucketedTable, bucket_of
 
 SHARED = "_shared"
 
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Keyed tables under one root; ``buckets`` hash buckets per upserted part."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.metrics: list[dict] = []
 
     # -- file system helpers (Hadoop FileSystem, so any shared store works)
@@ -65,6 +73,10 @@ class KeyedStore:
         frames = []
         for part_dir in self._children(f"{self.root}/{name}"):
             part = part_dir.split("=", 1)[1]
+            bucketed = BucketedTable(self.spark, f"{self.root}/{name}/{part_dir}")
+            if bucketed.exists():
+                frames.append(bucketed.read())
+                continue
             latest = self._latest_version(name, None if part == SHARED else part)
             if latest:
                 frames.append(self.spark.read.parquet(latest))
@@ -84,26 +96,26 @@ class KeyedStore:
         part: str | None = None,
     ) -> DataFrame:
         """Upsert ``updates`` into table ``name`` (one part) and record rows
-        offered and written."""
-        latest = self._latest_version(name, part)
-        target = self.spark.read.parquet(latest) if latest else None
+        offered and written. Only the hash buckets of the updates' keys are
+        read and rewritten."""
+        table = BucketedTable(self.spark, self._part_dir(name, part))
+        bucket = bucket_of(F.col(keys[0]).cast("string"), self.buckets)
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in updates.select(bucket.alias("b")).distinct().collect())
         tag = f"{name}_{part or SHARED}_{len(self.metrics)}"
         offered = Observation(f"offered_{tag}")
         written = Observation(f"written_{tag}")
         updates = latest_by_key(updates.observe(offered, F.count(F.lit(1)).alias("rows")), keys, order)
         updates = updates.observe(written, F.count(F.lit(1)).alias("rows"))
+        target = table.read(touched) if table.exists() else None
         merged = upsert(target, updates, keys, deduplicated=True)
-        out = self._next_version(name, part)
-        merged.write.mode("errorifexists").parquet(out)
-        self.metrics.append(
-            {
-                "table_name": name,
-                "part": part or SHARED,
-                "offered": int(offered.get.get("rows", 0)),
-                "written": int(written.get.get("rows", 0)),
-            }
-        )
-        return self.spark.read.parquet(out)
+        if touched:
+            table.replace(table.next_id(), merged, touched, bucket)
+            counts = (int(offered.get.get("rows", 0)), int(written.get.get("rows", 0)))
+        else:
+            counts = (0, 0)
+        self.metrics.append({"table_name": name, "part": part or SHARED, "offered": counts[0], "written": counts[1]})
+        return table.read() if table.exists() else self.spark.createDataFrame([], merged.schema)
 
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Plain insert: rows are added to the current rows."""
