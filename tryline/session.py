@@ -66,9 +66,12 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     """
     spark = df.sparkSession
     path = run_path(spark, f"stage-{name}")
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # One task per partition value (large ones split by adaptive
+        # execution) rather than a small file per task and value.
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("errorifexists")
     writer.parquet(path)
     # The declared schema keeps an empty stage readable.
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -111,9 +111,11 @@ class BucketedTable:
         table's schema (older buckets read missing columns as null)."""
         self._schema = rows.schema
         folder = f"{self.root}/data/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*self.schema.fieldNames(), bucket.alias(BUCKET)).write.partitionBy(BUCKET).mode(
-            "errorifexists"
-        ).parquet(folder)
+        # Rebalancing on the bucket gives each write task about one bucket
+        # (adaptive execution splits a large one), instead of every task
+        # writing a small file into every bucket.
+        out = rows.select(*self.schema.fieldNames(), bucket.alias(BUCKET)).hint("rebalance", BUCKET)
+        out.write.partitionBy(BUCKET).mode("errorifexists").parquet(folder)
         fs, p = self._fs(folder)
         written = {
             s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(p) if s.getPath().getName().startswith(BUCKET)
