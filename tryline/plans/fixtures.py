@@ -29,6 +29,7 @@ def latest_game_odds(game_odds: DataFrame) -> DataFrame:
 
 
 def _context_parts(model: MatchModel, odds: DataFrame) -> DataFrame:
+    model.prepare("games", "sides")
     games = model.game_rows().select(
         "game_id", "team_id", "opposition_team_id", "venue", "kickoff_time", "round", "league_id",
         "team_score", "opposition_score", "game_status",

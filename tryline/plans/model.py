@@ -77,6 +77,12 @@ class MatchModel:
         manifest = self.catalog.feed_manifest if any(p != "mlr" for p in self.providers) else None
         return normalise(self.catalog.documents, manifest, self.providers, self.mlr).staged()
 
+    def prepare(self, *names: str) -> "MatchModel":
+        """Stage the named frames together (independent jobs) before a plan
+        that reads several of them."""
+        self.frames.prefetch(names)
+        return self
+
     @cached_property
     def actions(self) -> DataFrame:
         return action_lookup(self.catalog.action_ontology)
