@@ -492,6 +492,16 @@ def event_xp(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def team_xp_by_name(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """xP of each live event credited to the side whose name (spaces trimmed)
+    the event's team carries, for feeds whose events name teams without ids."""
+    cat = _catalog(spark, root)
+    ev = timeline.unique_events(cat.timeline_events)
+    return winprob.event_xp(ev, cat.xp_weights, timeline.results_sides(cat), settings.mlr.sport_id, by="name").select(
+        "game_key", "event_id", "home_xp", "away_xp", "xp_diff", "score_diff"
+    )
+
+
 def cumulative_xp(spark: SparkSession, root: str) -> DataFrame:
     """Running xP difference through each game."""
     return live_model(spark, root).cumulative().select("game_key", "event_id", "cum_xp_diff")
