@@ -47,3 +47,14 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(changed) == 1
     got = {r["k"]: r["v"] for r in store.read("t").collect()}
     assert len(got) == 200 and got[7] == "new" and got[8] == "v8"
+
+
+def test_append_adds_without_rewriting(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "store"))
+    rows = spark.createDataFrame([(1, "a")], "k int, v string")
+    store.append("d", rows)
+    out = store.append("d", rows)
+    # Re-fetches give repeated rows, as an append keeps them.
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (1, "a")]
+    folders = list((tmp_path / "store" / "d" / "part=_shared" / "appended").iterdir())
+    assert len(folders) == 2

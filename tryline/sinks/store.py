@@ -13,6 +13,8 @@ folder per part.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,17 +71,23 @@ class KeyedStore:
 
     # -- public API
     def read(self, name: str) -> DataFrame | None:
-        """The current rows of a table: the latest version of each part."""
+        """The current rows of a table: per part, the published buckets or
+        the latest finished version, plus every finished appended folder."""
         frames = []
         for part_dir in self._children(f"{self.root}/{name}"):
             part = part_dir.split("=", 1)[1]
-            bucketed = BucketedTable(self.spark, f"{self.root}/{name}/{part_dir}")
+            base = f"{self.root}/{name}/{part_dir}"
+            bucketed = BucketedTable(self.spark, base)
             if bucketed.exists():
                 frames.append(bucketed.read())
-                continue
-            latest = self._latest_version(name, None if part == SHARED else part)
-            if latest:
-                frames.append(self.spark.read.parquet(latest))
+            else:
+                latest = self._latest_version(name, None if part == SHARED else part)
+                if latest:
+                    frames.append(self.spark.read.parquet(latest))
+            appended = [f"{base}/appended/{a}" for a in self._children(f"{base}/appended")]
+            appended = [a for a in appended if self._complete(a)]
+            if appended:
+                frames.append(self.spark.read.parquet(*appended))
         if not frames:
             return None
         out = frames[0]
@@ -118,12 +126,11 @@ class KeyedStore:
         return table.read() if table.exists() else self.spark.createDataFrame([], merged.schema)
 
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
-        """Plain insert: rows are added to the current rows."""
-        latest = self._latest_version(name, part)
-        merged = rows if latest is None else self.spark.read.parquet(latest).unionByName(rows)
-        out = self._next_version(name, part)
-        merged.write.mode("errorifexists").parquet(out)
-        return self.spark.read.parquet(out)
+        """Plain insert: the new rows go to a folder of their own, so an
+        append writes only what it adds; readers union every finished one."""
+        folder = f"{self._part_dir(name, part)}/appended/{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(folder)
+        return self.read(name)
 
     def write(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Write a new version holding exactly ``rows``."""
