@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id
-from tryline.session import run_concurrently, stage
+from tryline.session import run_concurrently, run_path, stage
 from tryline.functions.text import (
     millis_to_timestamp_ntz,
     parse_timestamp_ntz,
@@ -94,6 +94,8 @@ class FeedFrames:
     player_stats: DataFrame
     quarantine: DataFrame
     partial: DataFrame | None = field(default=None)
+    # Each provider's own frames, when these are the union of several.
+    parts: dict = field(default_factory=dict)
 
     def union(self, other: "FeedFrames") -> "FeedFrames":
         def u(a, b):
@@ -134,15 +136,33 @@ class StagedFrames:
         if name not in StagedFrames.NAMES:
             raise AttributeError(name)
         if name not in self._staged:
-            self._staged[name] = stage(getattr(self._frames, name), f"frame-{name}", ["provider"])
+            self._staged[name] = self._stage(name)
         return self._staged[name]
 
+    def _stage(self, name: str) -> DataFrame:
+        """Write each provider's rows of one frame as its own job, into one
+        provider-partitioned folder, so the providers' plans are built and
+        run side by side."""
+        frame = getattr(self._frames, name)
+        root = run_path(frame.sparkSession, f"frame-{name}")
+        parts = self._frames.parts or {None: self._frames}
+        providers = [p for p in parts if p is not None]
+        if not providers:
+            return stage(frame, f"frame-{name}", ["provider"])
+
+        def write(p: str):
+            getattr(parts[p], name).drop("provider").write.mode("errorifexists").parquet(f"{root}/provider={p}")
+
+        run_concurrently([lambda p=p: write(p) for p in providers])
+        spark = frame.sparkSession
+        return spark.read.schema(frame.schema).option("basePath", root).parquet(
+            *[f"{root}/provider={p}" for p in providers]
+        ).select(*frame.columns)
+
     def prefetch(self, names=NAMES) -> None:
         """Stage several frames at once (independent jobs)."""
         missing = [n for n in names if n not in self._staged]
-        staged = run_concurrently(
-            [lambda n=n: stage(getattr(self._frames, n), f"frame-{n}", ["provider"]) for n in missing]
-        )
+        staged = run_concurrently([lambda n=n: self._stage(n) for n in missing])
         self._staged.update(zip(missing, staged))
 
 
@@ -715,6 +735,7 @@ def normalise(
     """Decode the current landing of every feed file and project the chosen
     providers onto the common frames."""
     manifest = manifest_games(feed_manifest) if feed_manifest is not None else None
+    parts = {}
     current.prefetch([k for p in providers for k in PROVIDER_KINDS.get(p, [])])
     frames = None
     for provider in providers:
@@ -737,5 +758,7 @@ def normalise(
             part.quarantine.select(*QUARANTINE_COLUMNS),
             part.partial,
         )
+        parts[provider] = part
         frames = part if frames is None else frames.union(part)
+    frames.parts = parts
     return frames

@@ -122,40 +122,40 @@ def decode(current: DataFrame, provider: str, kind: str) -> DataFrame:
 
 class FeedDocuments:
     """The current landing of every feed file and its decoded documents, each
-    computed once per run.
+    decoded kind computed once per run.
 
-    The current files are staged partitioned by provider and kind, so decoding
-    one kind reads only its own partition; each decoded kind is staged in turn,
-    so the JSON text is parsed exactly once however many tables are derived
-    from it.
+    Provider and kind follow from the path, so one kind's files are filtered
+    before the latest landing per path is chosen: each kind shuffles only its
+    own rows, and the kinds together move the feed once. Each decoded kind is
+    staged, so the JSON text is parsed exactly once however many tables are
+    derived from it.
     """
 
     def __init__(self, feed_files: DataFrame):
         self.feed_files = feed_files
-        self._files: DataFrame | None = None
         self._decoded: dict[tuple[str, str], DataFrame] = {}
 
     @property
     def files(self) -> DataFrame:
-        if self._files is None:
-            self._files = stage(latest_feed_files(self.feed_files), "current-files", ["provider", "kind"])
-        return self._files
+        """The current landing of every path (not staged: readers that only
+        look at paths never carry the bodies)."""
+        return latest_feed_files(self.feed_files)
+
+    def _decode(self, provider: str, kind: str) -> DataFrame:
+        mine = self.feed_files.filter((F.col("provider") == provider) & (F.col("kind") == kind))
+        return stage(decode(latest_feed_files(mine), provider, kind), f"decoded-{provider}-{kind}")
 
     def decoded(self, provider: str, kind: str) -> DataFrame:
         """``decode`` of one provider and kind, staged."""
         key = (provider, kind)
         if key not in self._decoded:
-            self._decoded[key] = stage(decode(self.files, provider, kind), f"decoded-{provider}-{kind}")
+            self._decoded[key] = self._decode(provider, kind)
         return self._decoded[key]
 
     def prefetch(self, kinds: list[tuple[str, str]]) -> None:
-        """Stage several (provider, kind) pairs at once; they are independent
-        jobs over different partitions of the current files."""
-        files = self.files
+        """Stage several (provider, kind) pairs at once (independent jobs)."""
         missing = [k for k in dict.fromkeys(kinds) if k not in self._decoded]
-        staged = run_concurrently(
-            [lambda k=k: stage(decode(files, *k), f"decoded-{k[0]}-{k[1]}") for k in missing]
-        )
+        staged = run_concurrently([lambda k=k: self._decode(*k) for k in missing])
         self._decoded.update(zip(missing, staged))
 
 
