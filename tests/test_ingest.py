@@ -226,3 +226,51 @@ def test_pulse_games_and_quarantine(spark, landed):
     assert got == want
     got_q = {tuple(r) for r in model.quarantine().select("provider", "game_key", "reason").collect()}
     assert got_q == quarantine
+
+
+def test_player_timeline_events_against_python(spark, landed):
+    from tryline.plans import timeline
+
+    root, current = landed
+    mapping = {}
+    for r in sorted(pq.read_table(f"{root}/action_ontology.parquet").to_pylist(), key=lambda r: r["ontology_id"]):
+        raw, action = r["mlr"], r["action"]
+        if r["type"] == "pbp" and raw and raw.strip() and action and action.strip():
+            mapping[raw] = action
+    pattern = re.compile(r"^mlr/[0-9]{4}/([^/]+)/match_timeline\.json$")
+    files = {}
+    for path, f in current.items():
+        m = pattern.match(path)
+        if m:
+            best = files.get(m.group(1))
+            if best is None or (f["landed_at"], f["file_id"]) > (best["landed_at"], best["file_id"]):
+                files[m.group(1)] = f
+    want = {}
+    for key, f in files.items():
+        try:
+            events = json.loads(f["body"])
+        except ValueError:
+            continue
+        if not isinstance(events, list):
+            continue
+        for e in events:
+            if not isinstance(e, dict) or e.get("name") not in mapping:
+                continue
+            for participant, who in ((1, e.get("playerOne")), (2, e.get("playerTwo"))):
+                pid = (who or {}).get("playerId")
+                if pid is None:
+                    continue
+                team = (e.get("team") or {}).get("teamId")
+                t = e.get("matchTime")
+                want[(sid(key, "mlr"), e.get("eventId"), participant)] = (
+                    sid(pid, "mlr"), sid(team, "mlr"), mapping[e["name"]], 1.0,
+                    None if t is None else float(t), _count(e.get("homeTeamScore")), _count(e.get("awayTeamScore")),
+                )
+    got = {
+        (r["game_id"], r["event_id"], r["participant"]): (
+            r["athlete_id"], r["team_id"], r["action"], r["action_count"], r["game_time"], r["team_score"],
+            r["opposition_score"],
+        )
+        for r in timeline.player_timeline_events(Catalog(spark, root)).collect()
+    }
+    assert got == want
