@@ -290,7 +290,9 @@ class MatchModel:
             "team_id",
             "athlete_id",
             "player_number",
-            "position",
+            # Rosters hold canonical positions only; sage labels have no
+            # ontology column, so they are unknown here (athletes keep them).
+            F.when(F.col("provider") == "sage", F.lit(None).cast("string")).otherwise(F.col("position")).alias("position"),
             "position_group",
             is_sub.alias("is_substitute"),
             F.col("provider").alias("data_source"),
