@@ -274,3 +274,59 @@ def test_player_timeline_events_against_python(spark, landed):
         for r in timeline.player_timeline_events(Catalog(spark, root)).collect()
     }
     assert got == want
+
+
+def _as_double(v):
+    if v is None:
+        return None
+    try:
+        return float(str(v).strip())
+    except ValueError:
+        return None
+
+
+def test_team_action_facts_against_python(spark, landed):
+    root, current = landed
+    mapping = {p: {} for p in ("mlr", "urc", "sage", "pulse")}
+    for r in sorted(pq.read_table(f"{root}/action_ontology.parquet").to_pylist(), key=lambda r: r["ontology_id"]):
+        for p in mapping:
+            raw, action = r[p], r["action"]
+            if raw and raw.strip() and action and action.strip():
+                mapping[p][raw] = action
+    model = MatchModel(Catalog(spark, root), ("mlr", "urc", "sage", "pulse"), DEFAULT.mlr)
+    loaded = {r["game_id"] for r in model.games().collect()}
+
+    def stats_of(provider, key, doc):
+        """(team source id, [(raw, value)...]) per side, in document order."""
+        if provider == "mlr":
+            return [(t.get("teamId"), [(m.get("name"), m.get("value")) for m in t.get("metrics") or []])
+                    for t in doc.get("teams") or []]
+        if provider == "urc":
+            return [(s.get("id"), list((s.get("stats") or {}).items()))
+                    for s in (doc.get("homeTeam") or {}, doc.get("awayTeam") or {})]
+        if provider == "sage":
+            teams, extra = doc.get("teams") or {}, doc.get("extra") or {}
+            return [((teams.get(s) or {}).get("guid"), list((extra.get(s) or {}).items())) for s in ("teamA", "teamB")]
+        teams = (doc.get("match") or {}).get("teams") or []
+        stats = doc.get("teamStats") or []
+        return [((teams[i] if i < len(teams) else {}).get("id"), list(((stats[i] or {}).get("stats") or {}).items()))
+                for i in range(len(stats))]
+
+    patterns = {
+        "mlr": r"^mlr/[0-9]{4}/([^/]+)/match_report\.json$",
+        "urc": r"^urc/[0-9]{4}/(.+)\.json$",
+        "sage": r"^sage/(.+)_team_stats\.json$",
+        "pulse": r"^pulse/[0-9]{4}/(.+)\.json$",
+    }
+    want = {}
+    for provider, pattern in patterns.items():
+        for key, f in _by_key(current, pattern).items():
+            if sid(key, provider) not in loaded:
+                continue
+            doc = _unwrap(_doc(f["body"]) or {})
+            for team, stats in stats_of(provider, key, doc):
+                for raw, value in stats:
+                    if raw in mapping[provider]:
+                        want[(sid(key, provider), sid(team, provider), mapping[provider][raw])] = _as_double(value)
+    got = {(r["game_id"], r["team_id"], r["action"]): r["action_count"] for r in model.team_actions().collect()}
+    assert got == want

@@ -270,14 +270,19 @@ class MatchModel:
             "athlete_id", "source_id", "first_name", "last_name", "name", "team_id", "position", "data_source"
         )
 
-    def memberships(self) -> DataFrame:
+    def membership_rows(self) -> DataFrame:
+        """Distinct team and athlete pairs with their provider (ids are
+        salted by provider, so a pair belongs to one provider)."""
         return (
             self.player_rows()
             .filter(F.col("athlete_id").isNotNull() & F.col("team_id").isNotNull())
-            .select("team_id", "athlete_id")
+            .select("team_id", "athlete_id", F.col("provider").alias("data_source"))
             .distinct()
         )
 
+    def memberships(self) -> DataFrame:
+        return self.membership_rows().select("team_id", "athlete_id")
+
     def roster_rows(self) -> DataFrame:
         p = self.player_rows().filter(F.col("athlete_id").isNotNull())
         is_sub = (
@@ -309,18 +314,23 @@ class MatchModel:
         )
 
     # ------------------------------------------------------------ facts
-    def team_actions(self) -> DataFrame:
-        """Team stats as canonical action rows; null values are kept."""
+    def team_action_rows(self) -> DataFrame:
+        """Team stats as canonical action rows with their provider; null
+        values are kept."""
         t = map_actions(self.frames.team_stats, self.actions)
         rows = t.select(
             "game_id",
             _sid("team_src").alias("team_id"),
             "action",
             to_double(F.col("value")).alias("action_count"),
+            F.col("provider").alias("data_source"),
             "stat_pos",
         )
         return latest_by(rows, ["game_id", "team_id", "action"], [F.col("stat_pos").desc()]).drop("stat_pos")
 
+    def team_actions(self) -> DataFrame:
+        return self.team_action_rows().select("game_id", "team_id", "action", "action_count")
+
     def player_actions(self) -> DataFrame:
         """Player stats as canonical action counts. mlr keeps nulls and rounds
         half-even to 2 places; other providers drop null or non-numeric values."""
@@ -370,8 +380,8 @@ class MatchModel:
                 ("athletes", self.athlete_rows()),
             ],
             [
-                ("team_actions", self._with_source(self.team_actions())),
-                ("teams_athletes", self._with_source_of_team(self.memberships())),
+                ("team_actions", self.team_action_rows()),
+                ("teams_athletes", self.membership_rows()),
                 ("game_roster", self.roster_rows()),
                 ("sports_action", self.player_actions()),
             ],
@@ -405,11 +415,3 @@ class MatchModel:
             )
         store.write("quarantined_games", self.quarantine())
         return {"games_seasons": store.read("games_seasons")}
-
-    def _with_source(self, df: DataFrame) -> DataFrame:
-        g = self.game_rows().select("game_id", F.col("provider").alias("data_source"))
-        return df.join(g, "game_id", "inner")
-
-    def _with_source_of_team(self, df: DataFrame) -> DataFrame:
-        t = self.team_rows().select("team_id", "data_source")
-        return df.join(t, "team_id", "inner")

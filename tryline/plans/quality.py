@@ -22,9 +22,9 @@ def model_tables(model: MatchModel) -> dict[str, DataFrame]:
         "leagues": model.league_table(),
         "teams": model.team_rows(),
         "games_seasons": games,
-        "team_actions": model._with_source(model.team_actions()),
+        "team_actions": model.team_action_rows(),
         "athletes": model.athlete_rows(),
-        "teams_athletes": model._with_source_of_team(model.memberships()),
+        "teams_athletes": model.membership_rows(),
         "game_roster": model.roster_rows(),
         "sports_action": model.player_actions(),
     }
