@@ -330,3 +330,71 @@ def test_team_action_facts_against_python(spark, landed):
                         want[(sid(key, provider), sid(team, provider), mapping[provider][raw])] = _as_double(value)
     got = {(r["game_id"], r["team_id"], r["action"]): r["action_count"] for r in model.team_actions().collect()}
     assert got == want
+
+
+def test_player_action_facts_against_python(spark, landed):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    root, current = landed
+    mapping = {p: {} for p in ("mlr", "urc", "sage", "pulse")}
+    for r in sorted(pq.read_table(f"{root}/action_ontology.parquet").to_pylist(), key=lambda r: r["ontology_id"]):
+        for p in mapping:
+            raw, action = r[p], r["action"]
+            if raw and raw.strip() and action and action.strip():
+                mapping[p][raw] = action
+    model = MatchModel(Catalog(spark, root), ("mlr", "urc", "sage", "pulse"), DEFAULT.mlr)
+    loaded = {r["game_id"] for r in model.games().collect()}
+
+    def players_of(provider, key):
+        """(team source id, player source id, [(raw, value)...]) in document order."""
+        if provider == "mlr":
+            doc = _doc(reports[key]["body"]) or {}
+            return [(t.get("teamId"), p.get("playerId"), [(m.get("name"), m.get("value")) for m in p.get("metrics") or []])
+                    for t in doc.get("teams") or [] for p in t.get("players") or []]
+        if provider == "urc":
+            doc = _unwrap(_doc(urc[key]["body"]) or {})
+            return [(s.get("id"), p.get("id"), list((p.get("stats") or {}).items()))
+                    for s in (doc.get("homeTeam") or {}, doc.get("awayTeam") or {}) for p in s.get("players") or []]
+        if provider == "sage":
+            teams = (_unwrap(_doc(sage_teams[key]["body"]) or {}).get("teams")) or {}
+            if key not in sage_players:
+                return []
+            doc = _unwrap(_doc(sage_players[key]["body"]) or {})
+            lists = ((doc.get("playerStats") or {}).get("playerStatistics")) or {}
+            return [((teams.get(s) or {}).get("guid"), (p.get("player") or {}).get("guid"),
+                     [(x.get("label"), x.get("value")) for x in p.get("stats") or []])
+                    for s in ("teamA", "teamB") for p in lists.get(s) or []]
+        doc = _doc(pulse[key]["body"]) or {}
+        teams = (doc.get("match") or {}).get("teams") or []
+        out = []
+        for i, ts in enumerate(doc.get("teamStats") or []):
+            team = (teams[i] if i < len(teams) else {}).get("id")
+            for p in (ts or {}).get("playerStats") or []:
+                out.append((team, (p.get("player") or {}).get("id"), list((p.get("stats") or {}).items())))
+        return out
+
+    reports = _by_key(current, r"^mlr/[0-9]{4}/([^/]+)/match_report\.json$")
+    urc = _by_key(current, r"^urc/[0-9]{4}/(.+)\.json$")
+    sage_teams = _by_key(current, r"^sage/(.+)_team_stats\.json$")
+    sage_players = _by_key(current, r"^sage/(.+)_player_stats\.json$")
+    pulse = _by_key(current, r"^pulse/[0-9]{4}/(.+)\.json$")
+    keys = {"mlr": reports, "urc": urc, "sage": sage_teams, "pulse": pulse}
+    want = {}
+    for provider, files in keys.items():
+        for key in files:
+            if sid(key, provider) not in loaded:
+                continue
+            for team, player, stats in players_of(provider, key):
+                for raw, value in stats:
+                    if raw not in mapping[provider]:
+                        continue
+                    v = _as_double(value)
+                    if provider == "mlr":
+                        v = None if v is None else float(Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
+                    elif v is None:
+                        continue
+                    k = (sid(key, provider), sid(team, provider), sid(player, provider), mapping[provider][raw])
+                    want[k] = (v, provider)
+    got = {(r["game_id"], r["team_id"], r["athlete_id"], r["action"]): (r["action_count"], r["data_source"])
+           for r in model.player_actions().collect()}
+    assert got == want
