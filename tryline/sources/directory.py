@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tryline.sources import schemas
 from tryline.sources.documents import parse_document
 
+
 def as_long(c: str):
     return F.col(c).try_cast("bigint")
 
