@@ -199,7 +199,7 @@ def mlr_file_manifest(feed_files: DataFrame) -> DataFrame:
     """
     pattern = r"^mlr/([0-9]{4})/([^/]+)/([^/]+)\.json$"
     paths = (
-        feed_files.filter(F.col("path").startswith("mlr/"))
+        feed_files.filter((F.col("provider") == "mlr") & F.col("path").startswith("mlr/"))
         .select("path")
         .filter(F.col("path").rlike(pattern))
         .distinct()
@@ -259,3 +259,17 @@ SELECT provider, game_key, competition_id, league_name, sport_id,
 FROM (SELECT *, row_number() OVER (PARTITION BY provider, game_key ORDER BY entry_id DESC) AS newest
       FROM feed_manifest) WHERE newest = 1
 """
+
+# SQL of ``mlr_file_manifest`` over a table named ``feed_files``.
+_MLR_PATH = r"^mlr/([0-9]{4})/([^/]+)/([^/]+)\.json$"
+MLR_FILE_MANIFEST_SQL = f"""
+WITH p AS (SELECT DISTINCT path FROM feed_files
+           WHERE provider = 'mlr' AND regexp_matches(path, '{_MLR_PATH}'))
+SELECT regexp_extract(path, '{_MLR_PATH}', 2) AS game_key,
+       min(CAST(regexp_extract(path, '{_MLR_PATH}', 1) AS INTEGER)) AS year,
+""" + ",\n".join(
+    f"       max(CASE WHEN regexp_extract(path, '{_MLR_PATH}', 3) = '{k}' THEN path END) AS {k}"
+    for k in MLR_GAME_KINDS
+) + """
+FROM p GROUP BY 1
+"""
