@@ -394,3 +394,16 @@ TIMELINE_NULLS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, 100.0 * count_if({c} IS NULL) / nullif(count(*), 0) AS null_pct FROM timeline_events"
     for c in _TIMELINE_COLUMNS
 )
+
+# SQL of ``game_status_mapping`` over ``feed_files`` and ``status_map``.
+GAME_STATUS_MAPPING_SQL = """
+WITH cur AS (
+    SELECT * FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+res AS (
+    SELECT split_part(path, '/', 3) AS game_key, body, landed_at, file_id FROM cur
+    WHERE provider = 'mlr' AND kind = 'results' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY split_part(path, '/', 3) ORDER BY landed_at DESC, file_id DESC) = 1)
+SELECT game_key, json_extract_string(body, '$.status') AS raw_status, s.status, s.abbreviation
+FROM res LEFT JOIN status_map s ON s.provider_status = json_extract_string(body, '$.status')
+"""
