@@ -407,3 +407,24 @@ res AS (
 SELECT game_key, json_extract_string(body, '$.status') AS raw_status, s.status, s.abbreviation
 FROM res LEFT JOIN status_map s ON s.provider_status = json_extract_string(body, '$.status')
 """
+
+# SQL of ``enriched_events`` over ``timeline_events`` and ``feed_files``.
+ENRICHED_EVENTS_SQL = f"""
+WITH cur AS (
+    SELECT * FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+res AS (
+    SELECT split_part(path, '/', 3) AS game_key, body FROM cur
+    WHERE provider = 'mlr' AND kind = 'results' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY split_part(path, '/', 3) ORDER BY landed_at DESC, file_id DESC) = 1),
+sides AS (
+    SELECT game_key, json_extract_string(body, '$.homeTeamId') AS home_id,
+           json_extract_string(body, '$.awayTeamId') AS away_id,
+           from_json(json_extract(body, '$.teams'), '[{{"teamId": "VARCHAR", "name": "VARCHAR"}}]') AS teams
+    FROM res)
+SELECT ev.game_key, ev.event_id,
+       list_filter(s.teams, lambda t: t.teamId = s.home_id)[1].name AS team_name,
+       list_filter(s.teams, lambda t: t.teamId = s.away_id)[1].name AS opponent_name,
+       ev.team.name AS acting_team
+FROM ({_UNIQUE_EVENTS_SQL}) ev LEFT JOIN sides s USING (game_key)
+"""
