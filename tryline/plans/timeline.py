@@ -428,3 +428,37 @@ SELECT ev.game_key, ev.event_id,
        ev.team.name AS acting_team
 FROM ({_UNIQUE_EVENTS_SQL}) ev LEFT JOIN sides s USING (game_key)
 """
+
+# SQL of ``snapshot_metrics`` over ``feed_files``.
+_SNAPSHOT_METRICS_TYPE = (
+    '[{"teamId": "VARCHAR", "name": "VARCHAR", '
+    '"metrics": [{"name": "VARCHAR", "metricId": "VARCHAR", "value": "VARCHAR"}]}]'
+)
+SNAPSHOT_METRICS_SQL = f"""
+WITH cur AS (
+    SELECT * FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+snaps AS (
+    SELECT regexp_replace(split_part(path, '/', -1), '\\.json$', '') AS stem, landed_at, file_id,
+           from_json(json_extract(body, '$.teams'), '{_SNAPSHOT_METRICS_TYPE}') AS teams
+    FROM cur
+    WHERE provider = 'mlr' AND kind = 'snapshot' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+named AS (
+    SELECT regexp_extract(stem, '{SNAPSHOT_NAME}', 1) AS game_key,
+           TRY_CAST(regexp_extract(stem, '{SNAPSHOT_NAME}', 2) || ' ' || regexp_extract(stem, '{SNAPSHOT_NAME}', 3)
+                    || ':' || regexp_extract(stem, '{SNAPSHOT_NAME}', 4) || ':'
+                    || regexp_extract(stem, '{SNAPSHOT_NAME}', 5) AS TIMESTAMP) AS timestamp,
+           landed_at, file_id, teams
+    FROM snaps),
+t AS (SELECT game_key, timestamp, landed_at, file_id, unnest(teams) AS team,
+             generate_subscripts(teams, 1) AS team_pos FROM named),
+m AS (SELECT game_key, timestamp, landed_at, file_id, team_pos, team.teamId AS team_src, team.name AS team_name,
+             unnest(team.metrics) AS metric, generate_subscripts(team.metrics, 1) AS metric_pos FROM t)
+SELECT {stable_id_sql("game_key", "'mlr'")} AS game_id, {stable_id_sql("team_src", "'mlr'")} AS team_id,
+       timestamp, metric.name AS action, TRY_CAST(metric.value AS DOUBLE) AS action_total, team_name,
+       metric.metricId AS metric_id
+FROM m
+QUALIFY row_number() OVER (
+    PARTITION BY game_id, team_id, timestamp, action
+    ORDER BY landed_at DESC, file_id DESC, team_pos DESC, metric_pos DESC) = 1
+"""
