@@ -462,3 +462,35 @@ QUALIFY row_number() OVER (
     PARTITION BY game_id, team_id, timestamp, action
     ORDER BY landed_at DESC, file_id DESC, team_pos DESC, metric_pos DESC) = 1
 """
+
+# SQL of ``known_raw_actions`` over ``feed_files`` and ``action_ontology``.
+_REPORT_TYPE = (
+    '[{"teamId": "VARCHAR", "players": [{"playerId": "VARCHAR", '
+    '"metrics": [{"name": "VARCHAR", "value": "VARCHAR"}]}]}]'
+)
+KNOWN_RAW_ACTIONS_SQL = f"""
+WITH cur AS (
+    SELECT * FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+rep AS (
+    SELECT split_part(path, '/', 3) AS game_key,
+           from_json(json_extract(body, '$.teams'), '{_REPORT_TYPE}') AS teams
+    FROM cur
+    WHERE provider = 'mlr' AND kind = 'match_report' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY split_part(path, '/', 3) ORDER BY landed_at DESC, file_id DESC) = 1),
+t AS (SELECT game_key, unnest(teams) AS team, generate_subscripts(teams, 1) AS team_pos FROM rep),
+p AS (SELECT game_key, team_pos, team.teamId AS team_src, unnest(team.players) AS player,
+             generate_subscripts(team.players, 1) AS player_pos FROM t),
+m AS (SELECT game_key, team_pos, team_src, player_pos, player.playerId AS player_src,
+             unnest(player.metrics) AS metric, generate_subscripts(player.metrics, 1) AS stat_pos FROM p),
+known AS (
+    SELECT DISTINCT mlr AS raw_action FROM action_ontology
+    WHERE mlr IS NOT NULL AND trim(mlr) <> '' AND action IS NOT NULL AND trim(action) <> '')
+SELECT {stable_id_sql("game_key", "'mlr'")} AS game_id, {stable_id_sql("team_src", "'mlr'")} AS team_id,
+       {stable_id_sql("player_src", "'mlr'")} AS athlete_id, metric.name AS raw_action,
+       round_even(TRY_CAST(metric.value AS DOUBLE), 2) AS action_count
+FROM m JOIN known ON metric.name = known.raw_action
+QUALIFY row_number() OVER (
+    PARTITION BY game_id, team_id, athlete_id, raw_action
+    ORDER BY team_pos DESC, player_pos DESC, stat_pos DESC) = 1
+"""
