@@ -494,3 +494,40 @@ QUALIFY row_number() OVER (
     PARTITION BY game_id, team_id, athlete_id, raw_action
     ORDER BY team_pos DESC, player_pos DESC, stat_pos DESC) = 1
 """
+
+# SQL of ``team_timeline_events`` over ``feed_files`` and ``action_ontology``.
+_TIMELINE_TYPE = '[{"eventId": "VARCHAR", "name": "VARCHAR", "matchTime": "VARCHAR", "team": {"teamId": "VARCHAR"}}]'
+_RESULTS_TEAMS_TYPE = '[{"teamId": "VARCHAR", "score": "VARCHAR"}]'
+TEAM_TIMELINE_EVENTS_SQL = f"""
+WITH cur AS (
+    SELECT * FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+tl AS (
+    SELECT split_part(path, '/', 3) AS game_key, from_json(body, '{_TIMELINE_TYPE}') AS events
+    FROM cur
+    WHERE provider = 'mlr' AND kind = 'match_timeline' AND json_valid(body) AND json_type(body) = 'ARRAY'
+    QUALIFY row_number() OVER (PARTITION BY split_part(path, '/', 3) ORDER BY landed_at DESC, file_id DESC) = 1),
+res AS (
+    SELECT split_part(path, '/', 3) AS game_key, json_extract_string(body, '$.homeTeamId') AS home_id,
+           json_extract_string(body, '$.awayTeamId') AS away_id,
+           from_json(json_extract(body, '$.teams'), '{_RESULTS_TEAMS_TYPE}') AS teams
+    FROM cur
+    WHERE provider = 'mlr' AND kind = 'results' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY split_part(path, '/', 3) ORDER BY landed_at DESC, file_id DESC) = 1),
+sides AS (
+    SELECT game_key,
+           CAST(trunc(TRY_CAST(list_filter(teams, lambda t: t.teamId = home_id)[1].score AS DOUBLE)) AS BIGINT) AS home_score,
+           CAST(trunc(TRY_CAST(list_filter(teams, lambda t: t.teamId = away_id)[1].score AS DOUBLE)) AS BIGINT) AS away_score
+    FROM res),
+pbp AS (
+    SELECT mlr AS raw, action FROM action_ontology
+    WHERE type = 'pbp' AND mlr IS NOT NULL AND trim(mlr) <> '' AND action IS NOT NULL AND trim(action) <> ''
+    QUALIFY row_number() OVER (PARTITION BY mlr ORDER BY ontology_id DESC) = 1),
+e AS (SELECT game_key, unnest(events) AS ev, generate_subscripts(events, 1) AS pos FROM tl)
+SELECT {stable_id_sql("game_key", "'mlr'")} AS game_id, ev.eventId AS event_id,
+       {stable_id_sql("ev.team.teamId", "'mlr'")} AS team_id, pbp.action,
+       TRY_CAST(ev.matchTime AS DOUBLE) AS game_time, home_score AS team_score, away_score AS opposition_score
+FROM e JOIN pbp ON ev.name = pbp.raw JOIN sides USING (game_key)
+WHERE ev IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY game_id, event_id ORDER BY pos DESC) = 1
+"""
