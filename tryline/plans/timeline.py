@@ -531,3 +531,37 @@ FROM e JOIN pbp ON ev.name = pbp.raw JOIN sides USING (game_key)
 WHERE ev IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY game_id, event_id ORDER BY pos DESC) = 1
 """
+
+# SQL of ``player_timeline_events`` over ``feed_files`` and ``action_ontology``.
+_PLAYER_TIMELINE_TYPE = (
+    '[{"eventId": "VARCHAR", "name": "VARCHAR", "matchTime": "VARCHAR", "homeTeamScore": "VARCHAR", '
+    '"awayTeamScore": "VARCHAR", "team": {"teamId": "VARCHAR"}, "playerOne": {"playerId": "VARCHAR"}, '
+    '"playerTwo": {"playerId": "VARCHAR"}}]'
+)
+PLAYER_TIMELINE_EVENTS_SQL = f"""
+WITH cur AS (
+    SELECT * FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+tl AS (
+    SELECT split_part(path, '/', 3) AS game_key, from_json(body, '{_PLAYER_TIMELINE_TYPE}') AS events
+    FROM cur
+    WHERE provider = 'mlr' AND kind = 'match_timeline' AND json_valid(body) AND json_type(body) = 'ARRAY'
+    QUALIFY row_number() OVER (PARTITION BY split_part(path, '/', 3) ORDER BY landed_at DESC, file_id DESC) = 1),
+pbp AS (
+    SELECT mlr AS raw, action FROM action_ontology
+    WHERE type = 'pbp' AND mlr IS NOT NULL AND trim(mlr) <> '' AND action IS NOT NULL AND trim(action) <> ''
+    QUALIFY row_number() OVER (PARTITION BY mlr ORDER BY ontology_id DESC) = 1),
+e AS (SELECT game_key, unnest(events) AS ev, generate_subscripts(events, 1) AS pos FROM tl),
+parts AS (
+    SELECT game_key, ev, pos, 1 AS participant, ev.playerOne.playerId AS player_src FROM e
+    UNION ALL
+    SELECT game_key, ev, pos, 2 AS participant, ev.playerTwo.playerId AS player_src FROM e)
+SELECT {stable_id_sql("game_key", "'mlr'")} AS game_id, ev.eventId AS event_id,
+       {stable_id_sql("player_src", "'mlr'")} AS athlete_id, {stable_id_sql("ev.team.teamId", "'mlr'")} AS team_id,
+       participant, pbp.action, 1.0 AS action_count, TRY_CAST(ev.matchTime AS DOUBLE) AS game_time,
+       CAST(trunc(TRY_CAST(ev.homeTeamScore AS DOUBLE)) AS BIGINT) AS team_score,
+       CAST(trunc(TRY_CAST(ev.awayTeamScore AS DOUBLE)) AS BIGINT) AS opposition_score
+FROM parts JOIN pbp ON ev.name = pbp.raw
+WHERE ev IS NOT NULL AND player_src IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY game_id, event_id, participant ORDER BY pos DESC) = 1
+"""
