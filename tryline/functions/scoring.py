@@ -60,8 +60,8 @@ def tier_points(n, impact) -> Column:
 
 # Abramowitz and Stegun 26.2.17 constants for the standard normal CDF
 # (absolute error below 7.5e-8).
-_AS_P = 0.2316419
-_AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+AS_P = 0.2316419
+AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
 def normal_cdf(x) -> Column:
@@ -69,10 +69,10 @@ def normal_cdf(x) -> Column:
     26.2.17), since Spark SQL has no ``erf``."""
     x = _col(x)
     ax = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(_AS_P) * ax)
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(AS_P) * ax)
     poly = t * (
-        F.lit(_AS_B[0])
-        + t * (F.lit(_AS_B[1]) + t * (F.lit(_AS_B[2]) + t * (F.lit(_AS_B[3]) + t * F.lit(_AS_B[4]))))
+        F.lit(AS_B[0])
+        + t * (F.lit(AS_B[1]) + t * (F.lit(AS_B[2]) + t * (F.lit(AS_B[3]) + t * F.lit(AS_B[4]))))
     )
     upper_tail = F.exp(-ax * ax / 2.0) / F.lit(math.sqrt(2.0 * math.pi)) * poly
     return F.when(x.isNull(), None).when(x >= 0, F.lit(1.0) - upper_tail).otherwise(upper_tail)
