@@ -88,3 +88,50 @@ def recent_form(games: DataFrame, n: int = 5) -> DataFrame:
             F.transform(F.array_sort(F.collect_list(F.struct("rank", "letter"))), lambda x: x["letter"]), ""
         ).alias("form")
     )
+
+
+# Reference SQL (DuckDB) of the views above over a SQL query of game rows.
+def _sides_sql(games_sql: str) -> str:
+    return f"""
+WITH g AS ({games_sql}),
+s AS (
+    SELECT team_id AS side_team_id, game_id, kickoff_time, team_score, opposition_score,
+           team_score AS points_for, opposition_score AS points_against, true AS is_home FROM g
+    UNION ALL
+    SELECT opposition_team_id, game_id, kickoff_time, team_score, opposition_score,
+           opposition_score, team_score, false FROM g)"""
+
+
+def head_to_head_sql(games_sql: str) -> str:
+    return f"""
+SELECT team_id, opposition_team_id, count_if(team_score > opposition_score) AS home_wins,
+       count_if(team_score < opposition_score) AS away_wins, count_if(team_score = opposition_score) AS draws
+FROM ({games_sql}) GROUP BY team_id, opposition_team_id
+"""
+
+
+def recent_form_sql(games_sql: str, n: int = 5) -> str:
+    return f"""{_sides_sql(games_sql)},
+r AS (
+    SELECT side_team_id AS team_id,
+           CASE WHEN team_score > opposition_score THEN 'W' WHEN team_score < opposition_score THEN 'L' ELSE 'D' END AS letter,
+           row_number() OVER (PARTITION BY side_team_id ORDER BY kickoff_time DESC NULLS LAST, game_id DESC) AS rn
+    FROM s)
+SELECT team_id, string_agg(letter, '' ORDER BY rn) AS form FROM r WHERE rn <= {n} GROUP BY team_id
+"""
+
+
+def team_appearances_sql(games_sql: str) -> str:
+    return f"""{_sides_sql(games_sql)}
+SELECT side_team_id AS team_id, game_id, is_home, kickoff_time FROM s
+"""
+
+
+def team_game_outcomes_sql(games_sql: str) -> str:
+    return f"""{_sides_sql(games_sql)}
+SELECT side_team_id AS team_id, game_id,
+       CASE WHEN points_for IS NULL OR points_against IS NULL THEN NULL
+            WHEN points_for > points_against THEN 'W' WHEN points_for < points_against THEN 'L' ELSE 'D' END AS outcome,
+       points_for, points_against
+FROM s
+"""

@@ -415,3 +415,94 @@ class MatchModel:
             )
         store.write("quarantined_games", self.quarantine())
         return {"games_seasons": store.read("games_seasons")}
+
+
+def loaded_games_sql() -> str:
+    """SQL (DuckDB) of the loaded game rows of all four providers over
+    ``feed_files``, ``feed_manifest`` and ``status_map``, for reference
+    queries that start from the games."""
+    from tryline.functions.ids import stable_id_sql as sid
+
+    def cur(provider: str, kind: str, key: str) -> str:
+        return f"""(SELECT {key} AS game_key, body FROM cur
+            WHERE provider = '{provider}' AND kind = '{kind}'
+            QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landed_at DESC, file_id DESC, path DESC) = 1)"""
+
+    valid = "json_valid(body) AND json_type(body) = 'OBJECT'"
+    data = "CASE WHEN json_exists(body, '$.data') THEN json_extract(body, '$.data') ELSE json(body) END"
+    stem = "regexp_replace(split_part(path, '/', -1), '\\.json$', '')"
+    score = "CAST(trunc(TRY_CAST({} AS DOUBLE)) AS BIGINT)"
+    teams = "from_json(json_extract(body, '$.teams'), '[{\"teamId\": \"VARCHAR\", \"score\": \"VARCHAR\"}]')"
+    return f"""
+WITH cur AS (
+    SELECT * FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+manifest AS (
+    SELECT * FROM feed_manifest
+    QUALIFY row_number() OVER (PARTITION BY provider, game_key ORDER BY entry_id DESC) = 1),
+mlr_keys AS (
+    SELECT DISTINCT regexp_extract(path, '^mlr/[0-9]{{4}}/([^/]+)/', 1) AS game_key FROM cur
+    WHERE provider = 'mlr' AND regexp_matches(path, '^mlr/[0-9]{{4}}/[^/]+/(results|match_report|match_timeline|live_match_timeline)\\.json$')),
+mlr_res AS {cur('mlr', 'results', "split_part(path, '/', 3)")},
+mlr_rep AS {cur('mlr', 'match_report', "split_part(path, '/', 3)")},
+mlr AS (
+    SELECT k.game_key, r.body, {teams.replace('body', 'r.body')} AS teams
+    FROM mlr_keys k JOIN mlr_res r USING (game_key) JOIN mlr_rep m USING (game_key)
+    WHERE json_valid(r.body) AND json_type(r.body) = 'OBJECT' AND json_valid(m.body) AND json_type(m.body) = 'OBJECT'),
+urc AS (
+    SELECT m.game_key, m.competition_name, {data.replace('body', 'd.body')} AS doc
+    FROM manifest m JOIN {cur('urc', 'match', stem)} d USING (game_key)
+    WHERE m.provider = 'urc' AND json_valid(d.body) AND json_type(d.body) = 'OBJECT'),
+sage AS (
+    SELECT m.game_key, m.competition_name, m.game_start_date, {data.replace('body', 't.body')} AS doc,
+           CASE WHEN json_valid(p.body) AND json_type(p.body) = 'OBJECT'
+                THEN json_extract_string({data.replace('body', 'p.body')}, '$.season.guid') END AS season
+    FROM manifest m JOIN {cur('sage', 'team_stats', "regexp_replace(" + stem + ", '_team_stats$', '')")} t USING (game_key)
+    LEFT JOIN {cur('sage', 'player_stats', "regexp_replace(" + stem + ", '_player_stats$', '')")} p USING (game_key)
+    WHERE m.provider = 'sage' AND json_valid(t.body) AND json_type(t.body) = 'OBJECT'),
+pulse AS (
+    SELECT m.game_key, m.competition_name, m.source_league_id, json(d.body) AS doc
+    FROM manifest m JOIN {cur('pulse', 'match', stem)} d USING (game_key)
+    WHERE m.provider = 'pulse' AND json_valid(d.body) AND json_type(d.body) = 'OBJECT')
+SELECT {sid('game_key', "'mlr'")} AS game_id,
+       {sid("json_extract_string(body, '$.homeTeamId')", "'mlr'")} AS team_id,
+       {sid("json_extract_string(body, '$.awayTeamId')", "'mlr'")} AS opposition_team_id,
+       {score.format("list_filter(teams, lambda t: t.teamId = json_extract_string(body, '$.homeTeamId'))[1].score")} AS team_score,
+       {score.format("list_filter(teams, lambda t: t.teamId = json_extract_string(body, '$.awayTeamId'))[1].score")} AS opposition_score,
+       json_extract_string(body, '$.venueName') AS venue,
+       TRY_CAST(json_extract_string(body, '$.dateString') || ' ' || json_extract_string(body, '$.timeString') AS TIMESTAMP) AS kickoff_time,
+       json_extract_string(body, '$.seriesName') AS competition_name,
+       {sid("json_extract_string(body, '$.seasonId')", "'mlr'")} AS league_id,
+       json_extract_string(body, '$.roundNumber') AS round,
+       (SELECT status FROM status_map WHERE provider_status = json_extract_string(body, '$.status')) AS game_status
+FROM mlr
+UNION ALL
+SELECT {sid('game_key', "'urc'")}, {sid("json_extract_string(doc, '$.homeTeam.id')", "'urc'")},
+       {sid("json_extract_string(doc, '$.awayTeam.id')", "'urc'")},
+       {score.format("json_extract_string(doc, '$.homeTeam.score')")}, {score.format("json_extract_string(doc, '$.awayTeam.score')")},
+       json_extract_string(doc, '$.venue.name'), TRY_CAST(json_extract_string(doc, '$.date') AS TIMESTAMP), competition_name,
+       {sid("json_extract_string(doc, '$.season')", "'urc'")}, json_extract_string(doc, '$.round'),
+       json_extract_string(doc, '$.status')
+FROM urc
+UNION ALL
+SELECT {sid('game_key', "'sage'")}, {sid("json_extract_string(doc, '$.teams.teamA.guid')", "'sage'")},
+       {sid("json_extract_string(doc, '$.teams.teamB.guid')", "'sage'")},
+       {score.format("json_extract_string(doc, '$.extra.teamA.Score')")}, {score.format("json_extract_string(doc, '$.extra.teamB.Score')")},
+       NULL, TRY_CAST(trim(regexp_replace(game_start_date, '[“”‘’"'']', '', 'g')) AS TIMESTAMP), competition_name,
+       {sid('season', "'sage'")}, NULL, 'Full Time'
+FROM sage
+UNION ALL
+SELECT {sid('game_key', "'pulse'")}, {sid("json_extract_string(doc, '$.match.teams[0].id')", "'pulse'")},
+       {sid("json_extract_string(doc, '$.match.teams[1].id')", "'pulse'")},
+       {score.format("json_extract_string(doc, '$.teamStats[0].stats.Points')")},
+       {score.format("json_extract_string(doc, '$.teamStats[1].stats.Points')")},
+       concat_ws(' ', json_extract_string(doc, '$.match.venue.name'), json_extract_string(doc, '$.match.venue.city'),
+                 json_extract_string(doc, '$.match.venue.country')),
+       epoch_ms(TRY_CAST(json_extract_string(doc, '$.match.events[0].start.millis') AS BIGINT)), competition_name,
+       {sid('source_league_id', "'pulse'")}, json_extract_string(doc, '$.round'), 'Complete'
+FROM pulse
+"""
+
+
+# Reference SQL of the game-based views, over the loaded games.
+MATCH_GAMES_SQL = loaded_games_sql()

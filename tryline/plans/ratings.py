@@ -176,3 +176,11 @@ def unmapped_positions(model: MatchModel) -> DataFrame:
     return missing.groupBy("provider", F.col("position_label").alias("raw_position")).agg(
         F.count(F.lit(1)).alias("players")
     )
+
+
+def recent_games_sql(games_sql: str, as_of: str, days: int = 30) -> str:
+    """Reference SQL (DuckDB) of ``recent_games`` over a SQL query of game rows."""
+    return f"""
+SELECT game_id, kickoff_time, team_id, opposition_team_id FROM ({games_sql})
+WHERE kickoff_time BETWEEN TIMESTAMP '{as_of}' - INTERVAL {int(days)} DAY AND TIMESTAMP '{as_of}'
+"""
