@@ -30,3 +30,12 @@ def load_reference_tables(catalog: Catalog, store: KeyedStore | None = None) ->
         ["sport_id", "competition_id", "coefficient"],
     )
     return store.upsert("power_ranking_coefficients", thresholds, ["sport_id", "action_name", "position"])
+
+
+# SQL of the returned threshold table over ``rating_thresholds``.
+THRESHOLD_TABLE_SQL = """
+SELECT sport_id, action_name, position, impact, pr_0_10, pr_10_25, pr_25_50, pr_50_90, pr_90_100,
+       pr_1, pr_2, pr_3, pr_4, pr_5
+FROM rating_thresholds
+QUALIFY row_number() OVER (PARTITION BY sport_id, action_name, position ORDER BY threshold_id DESC) = 1
+"""
