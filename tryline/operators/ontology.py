@@ -97,3 +97,12 @@ def map_status(df: DataFrame, status_map: DataFrame, raw_col: str = "raw_status"
     lk = latest_by(status_map, ["provider_status"], [F.col("status").desc(), F.col("abbreviation").desc()])
     lk = lk.select(F.col("provider_status").alias(raw_col), "status", "abbreviation")
     return df.join(lk, raw_col, "left")
+
+
+def provider_ontology_sql(provider: str) -> str:
+    """Reference SQL (DuckDB) of ``provider_ontology`` over ``action_ontology``."""
+    return f"""
+SELECT {provider} AS raw, action, type FROM action_ontology
+WHERE {provider} IS NOT NULL AND trim({provider}) <> '' AND action IS NOT NULL AND trim(action) <> ''
+QUALIFY row_number() OVER (PARTITION BY {provider} ORDER BY ontology_id DESC) = 1
+"""
