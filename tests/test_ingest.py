@@ -17,6 +17,11 @@ from tryline.settings import DEFAULT
 from tryline.sources.tables import Catalog
 
 
+# Unmapped raw stat names seen by the facts checks, per data set:
+# (provider, raw) -> [team entries, player entries].
+UNMAPPED: dict = {}
+
+
 def sid(x, provider):
     return None if x is None else str(uuid.uuid5(uuid.NAMESPACE_DNS, f"{x}{provider}"))
 
@@ -328,6 +333,8 @@ def test_team_action_facts_against_python(spark, landed):
                 for raw, value in stats:
                     if raw in mapping[provider]:
                         want[(sid(key, provider), sid(team, provider), mapping[provider][raw])] = _as_double(value)
+                    else:
+                        UNMAPPED.setdefault(root, {}).setdefault((provider, raw), [0, 0])[0] += 1
     got = {(r["game_id"], r["team_id"], r["action"]): r["action_count"] for r in model.team_actions().collect()}
     assert got == want
 
@@ -387,6 +394,7 @@ def test_player_action_facts_against_python(spark, landed):
             for team, player, stats in players_of(provider, key):
                 for raw, value in stats:
                     if raw not in mapping[provider]:
+                        UNMAPPED.setdefault(root, {}).setdefault((provider, raw), [0, 0])[1] += 1
                         continue
                     v = _as_double(value)
                     if provider == "mlr":
@@ -398,3 +406,21 @@ def test_player_action_facts_against_python(spark, landed):
     got = {(r["game_id"], r["team_id"], r["athlete_id"], r["action"]): (r["action_count"], r["data_source"])
            for r in model.player_actions().collect()}
     assert got == want
+
+
+def test_unmapped_actions_against_python(spark, landed):
+    """Runs after both facts checks, which count the unmapped names."""
+    from tryline.operators.ontology import unmapped_actions
+    from pyspark.sql import functions as F
+
+    root, _ = landed
+    counts = UNMAPPED.get(root)
+    if counts is None:
+        pytest.skip("the facts checks did not run for this data set")
+    want = {k: t + p for k, (t, p) in counts.items()}
+    model = MatchModel(Catalog(spark, root), ("mlr", "urc", "sage", "pulse"), DEFAULT.mlr)
+    f = model.frames
+    stats = f.team_stats.select("provider", "raw").unionByName(f.player_stats.select("provider", "raw"))
+    got = {(r["provider"], r["raw"]): r["n"] for r in
+           unmapped_actions(stats, model.actions).groupBy("provider", "raw").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want
