@@ -44,3 +44,12 @@ def test_patch_column_skips_empty_keys_and_values(spark):
     target = spark.createDataFrame([("1", "a", "x"), ("2", "b", "y")], "k string, img string, other string")
     updates = spark.createDataFrame([("1", ""), ("", "zzz"), ("2", "new"), (None, "q")], "k string, img string")
     assert _rows(patch_column(target, updates, "k", "img")) == [("1", "a", "x"), ("2", "new", "y")]
+
+
+def test_repeated_upserts_change_nothing(spark):
+    """Null keys match each other, and of clashing rows the same one stays."""
+    rows = spark.createDataFrame([("g1", None, 1), ("g1", "t", 2), ("g2", "t", 5), ("g2", "t", 3)], "game string, team string, n int")
+    table = None
+    for _ in range(3):
+        table = upsert(table, rows, ["game", "team"])
+        assert sorted(map(tuple, table.collect()), key=str) == sorted([("g1", None, 1), ("g1", "t", 2), ("g2", "t", 3)], key=str)

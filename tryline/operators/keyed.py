@@ -10,13 +10,27 @@ from tryline.sources.documents import latest_by
 
 
 def latest_by_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
-    """One row per key. ``order`` sorts best first; without one, rows must
-    already be unique per key (identical copies collapse)."""
+    """One row per key. ``order`` sorts best first; without one, the smallest
+    row by its other columns in turn stays, so a rerun picks the same."""
     if order is None:
-        return df.dropDuplicates(keys) if df.columns != keys else df.distinct()
+        order = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys] or [F.lit(1)]
     return latest_by(df, keys, order)
 
 
+def _join_updates(target: DataFrame, updates: DataFrame, keys: list[str], value_cols: list[str], how: str) -> DataFrame:
+    """Join updates on all keys, where a null key equals a null key. Their
+    columns are named ``__k_`` and ``__u_``; ``__matched`` marks them."""
+    u = updates.select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys],
+        *[F.col(c).alias(f"__u_{c}") for c in value_cols],
+        F.lit(True).alias("__matched"),
+    )
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    return target.join(u, same, how)
+
+
 def upsert(
     target: DataFrame | None,
     updates: DataFrame,
@@ -34,14 +48,11 @@ def upsert(
     if target is None:
         return updates
     value_cols = [c for c in updates.columns if c not in keys]
-    u = updates.select(
-        *keys, *[F.col(c).alias(f"__u_{c}") for c in value_cols], F.lit(True).alias("__matched")
-    )
-    joined = target.join(u, keys, "full")
+    joined = _join_updates(target, updates, keys, value_cols, "full")
     out = []
     for c in target.columns:
         if c in keys:
-            out.append(F.col(c))
+            out.append(F.coalesce(F.col(c), F.col(f"__k_{c}")).alias(c))
         elif c in value_cols:
             out.append(F.when(F.col("__matched"), F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c))
         else:
@@ -54,10 +65,7 @@ def update_matched(target: DataFrame, updates: DataFrame, keys: list[str], order
     """Update target rows that have an update (nulls included); never insert."""
     updates = latest_by_key(updates, keys, order)
     value_cols = [c for c in updates.columns if c not in keys and c in target.columns]
-    u = updates.select(
-        *keys, *[F.col(c).alias(f"__u_{c}") for c in value_cols], F.lit(True).alias("__matched")
-    )
-    joined = target.join(u, keys, "left")
+    joined = _join_updates(target, updates, keys, value_cols, "left")
     return joined.select(
         *[
             F.when(F.col("__matched"), F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c)
