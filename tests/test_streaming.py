@@ -8,11 +8,14 @@ import pytest
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tryline.plans import timeline, winprob
 from tryline.settings import DEFAULT
 from tryline.sources.tables import Catalog
-from tryline.streaming.live import live_events_stream, snapshot_files, snapshot_stream, win_probability_stream
+from tryline.sinks.buckets import BucketedTable
+from tryline.streaming.games import GameStream
+from tryline.streaming.live import live_events_stream, rejected_snapshot_stream, snapshot_files, snapshot_stream, win_probability_stream
 from tryline.sources.documents import FILE_COLUMNS
 
 EVENT_SCHEMA = (
@@ -145,3 +148,56 @@ def test_snapshot_stream_equals_batch(spark, tmp_path, sf_small):
     want = timeline.snapshot_metrics(Catalog(spark, sf_small))
     cols = timeline.SNAPSHOT_COLUMNS
     assert _sorted(stream.table("snapshot_metrics"), cols) == _sorted(want, cols)
+
+
+def test_a_failed_batch_is_repeated_without_loss(spark, tmp_path, monkeypatch):
+    """A batch stops after each publish step in turn; its retry makes up for it."""
+    schema = StructType.fromDDL("game string, event int, at timestamp")
+    t0 = dt.datetime(2024, 5, 1)
+    batches = [[("g1", 1, t0), ("g2", 1, t0)], [("g1", 2, t0 + dt.timedelta(days=3))], [("g2", 2, t0 + dt.timedelta(days=3)), ("g3", 1, t0 + dt.timedelta(days=9))]]
+    publish = BucketedTable._publish
+
+    def results(fail_at):
+        def counts(state):
+            return state.groupBy(F.col("game").alias("_game"), "game").agg(F.count("*").alias("n"))
+
+        stream = GameStream(spark, f"{tmp_path}/{fail_at}", schema, ["game", "event"], [F.col("at")], F.col("game"), {"counts": counts}, 2, "at", "1 day")
+        done = 0
+
+        def failing(self, pointers):
+            nonlocal done
+            done += 1
+            if done == fail_at:
+                raise OSError("made-up failure between two tables")
+            publish(self, pointers)
+
+        monkeypatch.setattr(BucketedTable, "_publish", failing)
+        for number, rows in enumerate(batches):
+            batch = spark.createDataFrame(rows, schema)
+            try:
+                stream.process(batch, number)
+            except OSError:
+                stream.process(batch, number)
+        kept = stream.state.read().unionByName(stream.archive.read())
+        return sorted(map(tuple, stream.table("counts").collect())), sorted(map(tuple, kept.select("game", "event").collect()))
+
+    whole = results(0)
+    assert whole[0] == [("g1", 2), ("g2", 2), ("g3", 1)]
+    for step in range(1, 10):
+        assert results(step) == whole, step
+
+
+def test_rejected_snapshots_are_judged_by_landing(spark, tmp_path):
+    """File names and bodies are made up, some broken on purpose."""
+    t0 = dt.datetime(2024, 5, 1)
+    good = "mlr/snapshots/2024/g1_2024-05-01T12-00-00.json"
+    rows = [
+        (1, good, '{"teams": ', None), (2, good, '{"teams": []}', None), (3, good, "", None), (4, good, "{} x", None), (5, good, "[]", None),
+        (6, "mlr/snapshots/2024/g1_2024-05-41_12-00-00.json", "{}", None), (7, "mlr/snapshots/2024/g1.json", "{}", None), (8, "mlr/snapshots/2024/g1_2024-05-01_12-00-00.json", "{}", None),
+    ]
+    files = spark.createDataFrame([(i, p, "mlr", "snapshot", t0, b) for i, p, b, _ in rows], "file_id long, path string, provider string, kind string, landed_at timestamp, body string")
+    stream = rejected_snapshot_stream(spark, str(tmp_path), files.schema, 2)
+    stream.process(files.where("file_id < 5"), 0)
+    stream.process(files.where("file_id >= 5"), 1)
+    got = {r.file_id: r.reason for r in stream.table("rejected_snapshots").collect()}
+    assert got == {1: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "invalid_name", 7: "invalid_name"}

@@ -85,8 +85,9 @@ class BucketedTable:
             stream.close()
         return json.loads(text)
 
-    def _publish(self, batch_id: int, pointers: dict[str, str]) -> None:
-        name = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}.json"
+    def _publish(self, pointers: dict[str, str]) -> None:
+        # Numbered by publication: a repeated batch comes after its first try.
+        name = f"{self.next_id():012d}-{uuid.uuid4().hex[:8]}.json"
         fs, p = self._fs(f"{self.root}/_pointers/{name}")
         out = fs.create(p, False)
         try:
@@ -126,4 +127,4 @@ class BucketedTable:
                 pointers[str(b)] = folder
             else:
                 pointers.pop(str(b), None)
-        self._publish(batch_id, pointers)
+        self._publish(pointers)

@@ -102,7 +102,6 @@ class GameStream:
         batch_games = batch.select(self.game_key.alias("_g")).distinct()
         archived = self.archive.read(touched).withColumn("_g", self.game_key)
         revived = archived.join(batch_games, "_g", "left_semi").drop("_g")
-        kept_archive = archived.join(batch_games, "_g", "left_anti").drop("_g")
         merged = latest_by(
             self.state.read(touched).unionByName(revived).unionByName(batch), self.state_key, self.state_order
         )
@@ -117,10 +116,13 @@ class GameStream:
                 done = last.filter(F.col("_last") < horizon).select("_g")
                 finished = merged.join(done, "_g", "left_semi")
                 active = merged.join(done, "_g", "left_anti")
-        self.state.replace(batch_id, active.drop("_g"), touched, self._bucket())
+        # The archive comes first: if the batch fails in between, its retry
+        # finds finished games in both tables and archives them again.
         if self.event_time and self.expire_after:
+            kept_archive = archived.join(merged.select("_g").distinct(), "_g", "left_anti").drop("_g")
             moved = kept_archive if finished is None else kept_archive.unionByName(finished.drop("_g"))
             self.archive.replace(batch_id, moved, touched, self._bucket())
+        self.state.replace(batch_id, active.drop("_g"), touched, self._bucket())
 
         games = merged.select(F.col("_g").alias("_game")).distinct()
         state = merged.drop("_g")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tryline.functions.ids import stable_id
+from tryline.functions.text import file_stem, parse_start
 from tryline.plans import timeline, winprob
-from tryline.sources.documents import decode, game_key, latest_by
+from tryline.sources.documents import complete_json, decode, game_key, latest_by
 from tryline.streaming.games import GameStream
 
 
@@ -142,6 +143,25 @@ def snapshot_stream(
     )
 
 
+def rejected_snapshot_stream(spark: SparkSession, root: str, file_schema: StructType, buckets: int = 64) -> GameStream:
+    """Every landing of a snapshot file that cannot be loaded
+    (``rejected_snapshots``), judged by itself: the body is not one complete
+    JSON object, or the name lacks a game or a real date and time."""
+    stem = file_stem("path")
+    at = F.regexp_extract(stem, r"^[^_]+_(\d{4}-\d{2}-\d{2})[T_](\d{2}-\d{2}-\d{2})$", 1)
+    clock = F.replace(F.regexp_extract(stem, r"[T_](\d{2}-\d{2}-\d{2})$", 1), F.lit("-"), F.lit(":"))
+    named = (at != "") & parse_start(F.concat_ws(" ", at, clock)).isNotNull() & F.col("path").endswith(".json")
+    reason = F.when(~complete_json("body"), "invalid_json").when(~F.coalesce(named, F.lit(False)), "invalid_name")
+
+    def rejected(state: DataFrame) -> DataFrame:
+        rows = state.select(F.col("file_id").cast("string").alias("_game"), "file_id", "path", "landed_at", reason.alias("reason"))
+        return rows.where("reason IS NOT NULL")
+
+    return GameStream(
+        spark, root, file_schema, ["file_id"], [F.col("landed_at").desc()], F.col("file_id").cast("string"), {"rejected_snapshots": rejected}, buckets
+    )
+
+
 def snapshot_files(files: DataFrame) -> DataFrame:
     """The snapshot files of a (streaming) feed-file source."""
     return files.filter((F.col("provider") == "mlr") & (F.col("kind") == "snapshot"))
