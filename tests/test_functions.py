@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tryline.functions.ids import stable_id
 from tryline.functions.scoring import normal_cdf, outcome, tier_points
 from tryline.functions.splines import basis_at
-from tryline.functions.text import action_label, parse_numbers
+from tryline.functions.text import action_label, parse_numbers, parse_start, to_double
 
 
 def test_stable_id_matches_uuid5(spark):
@@ -91,3 +91,12 @@ def test_spline_basis_partition_of_unity_inside():
     assert sum(basis_at(1.0)) < 1.0
     # Only triple end knots: the basis vanishes at both ends.
     assert all(v == 0.0 for v in basis_at(80.0))
+
+
+def test_only_numbers_and_full_start_times_parse(spark):
+    values = ["10", " -2.5e1 ", "3.", "10d", "0x1p3", "NaN", "Infinity", "-", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.select(to_double("v")).collect()] == [10.0, -25.0, 3.0, None, None, None, None, None, None, None]
+    starts = ["2024-05-01 18:30:00", "2024", "2024-05-01", "2024-13-01 00:00:00", None]
+    df = spark.createDataFrame([(v,) for v in starts], "v string")
+    assert [str(r[0]) for r in df.select(parse_start("v")).collect()] == ["2024-05-01 18:30:00", "None", "None", "None", "None"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 
 from tryline.sources import schemas
-from tryline.sources.documents import FeedDocuments
+from tryline.sources.documents import FeedDocuments, complete_json
 from tryline.sources.files import feed_files_from_folder, read_documents, read_lookup, read_manifest
 
 
@@ -91,3 +91,12 @@ def test_landing_folder_gives_same_games_as_table(spark, tmp_path, sf_small):
     want = MatchModel(table, providers, DEFAULT.mlr).games()
     got = MatchModel(FolderCatalog(spark, sf_small), providers, DEFAULT.mlr).games()
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_a_document_is_one_complete_value(spark):
+    bodies = {'{"a": 1}': True, '\n{"teams": "none"} ': True, '{"a": 1} more': False, '{"a": 1}{"a": 2}': False, '{"a": 1},{"a": 2}': False, '{"a": ': False, "": False, "[1]": False}
+    df = spark.createDataFrame([(b,) for b in [*bodies, None]], "body string")
+    assert dict(df.select("body", complete_json("body")).collect()) == {**bodies, None: False}
+    lists = {"[1, 2]": True, "[1] 2": False, "[1][2]": False, "{}": False}
+    df = spark.createDataFrame([(b,) for b in lists], "body string")
+    assert dict(df.select("body", complete_json("body", True)).collect()) == lists

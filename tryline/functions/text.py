@@ -16,7 +16,8 @@ def to_double(value) -> Column:
     Blank text, ``-`` and anything that is not a number give null instead of
     failing the job.
     """
-    return _col(value).cast("string").try_cast("double")
+    text = _col(value).cast("string")
+    return F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def clean_quoted(value) -> Column:
@@ -30,6 +31,13 @@ def parse_timestamp_ntz(value) -> Column:
     return _col(value).try_cast("timestamp_ntz")
 
 
+def parse_start(value) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text, and no other form, into a timestamp
+    without time zone."""
+    text = _col(value)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), parse_timestamp_ntz(text))
+
+
 def millis_to_timestamp_ntz(millis) -> Column:
     """Epoch milliseconds as a UTC wall-clock timestamp without time zone,
     independent of the session time zone."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tryline.functions.text import clean_quoted, file_stem, parse_timestamp_ntz
+from tryline.functions.text import clean_quoted, file_stem, parse_start
 from tryline.session import run_concurrently, stage
 from tryline.sources import schemas
 
@@ -73,24 +73,26 @@ def game_key(path: Column | str = "path", provider: Column | str = "provider", k
     )
 
 
+def complete_json(body: Column | str, top_level_array: bool = False) -> Column:
+    """Whether ``body`` is one complete JSON object (or array) and no more.
+
+    As the only element of an array around it, it is a valid array of length
+    one; truncated text, text after the value and a second value are not.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    opened = F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith("[" if top_level_array else "{")
+    return F.coalesce(alone & opened, F.lit(False))
+
+
 def parse_document(body: Column | str, schema_ddl: str, top_level_array: bool) -> tuple[Column, Column]:
     """Decode ``body`` with a declared schema.
 
-    Returns ``(document, valid)``. ``valid`` is false for empty, truncated or
-    otherwise unparsable text, and for a document of the wrong top-level shape.
+    Returns ``(document, valid)``. ``valid`` is false unless the text is one
+    complete JSON value with the expected top level; fields of another type
+    than declared are null.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    if top_level_array:
-        doc = F.from_json(body, schema_ddl)
-        valid = doc.isNotNull() & F.ltrim(body).startswith("[")
-        return doc, F.coalesce(valid, F.lit(False))
-    parsed = F.from_json(
-        body,
-        f"{schema_ddl}, _corrupt_record string",
-        {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"},
-    )
-    valid = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-    return parsed.dropFields("_corrupt_record"), F.coalesce(valid, F.lit(False))
+    return F.from_json(body, schema_ddl), complete_json(body, top_level_array)
 
 
 def decode(current: DataFrame, provider: str, kind: str) -> DataFrame:
@@ -98,25 +100,16 @@ def decode(current: DataFrame, provider: str, kind: str) -> DataFrame:
     ``doc`` and a ``valid`` flag; invalid files keep a null ``doc``.
 
     The text is parsed in a projection of its own, so the parser appears once
-    in the plan; objects keep the parser's ``_corrupt_record`` field (null for
-    valid documents) rather than rebuilding the whole struct without it.
+    in the plan.
     """
     schema_ddl, is_array = DOCUMENT_SCHEMAS[(provider, kind)]
     files = current.filter((F.col("provider") == provider) & (F.col("kind") == kind))
     base = ["path", "file_id", "provider", "kind", "landed_at", game_key().alias("game_key")]
-    if is_array:
-        parsed = files.select(*base, F.ltrim("body").startswith("[").alias("_array"),
-                              F.from_json("body", schema_ddl).alias("_doc"))
-        valid = F.coalesce(F.col("_doc").isNotNull() & F.col("_array"), F.lit(False))
-    else:
-        parsed = files.select(*base, F.from_json(
-            "body", f"{schema_ddl}, _corrupt_record string",
-            {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"},
-        ).alias("_doc"))
-        valid = F.coalesce(F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull(), F.lit(False))
+    doc, valid = parse_document("body", schema_ddl, is_array)
+    parsed = files.select(*base, valid.alias("valid"), doc.alias("_doc"))
     return parsed.select(
         "path", "file_id", "provider", "kind", "landed_at", "game_key",
-        valid.alias("valid"), F.when(valid, F.col("_doc")).alias("doc"),
+        "valid", F.when(F.col("valid"), F.col("_doc")).alias("doc"),
     )
 
 
@@ -160,21 +153,19 @@ class FeedDocuments:
 
 
 def document_flags(current: DataFrame) -> DataFrame:
-    """One row per current path: game key, validity against the provider's
-    declared schema, whether the top level is a ``data`` envelope, and the
+    """One row per current path: game key, whether the
+    body is one complete JSON value, whether the top level is a ``data`` envelope, and the
     UTF-8 size of the body."""
     valid = F.lit(False)
-    for (provider, kind), (schema_ddl, is_array) in DOCUMENT_SCHEMAS.items():
-        _, ok = parse_document("body", schema_ddl, is_array)
-        valid = F.when((F.col("provider") == provider) & (F.col("kind") == kind), ok).otherwise(valid)
-    complete = F.expr("json_object_keys(body)").isNotNull() | F.expr("json_array_length(body)").isNotNull()
+    for (provider, kind), (_, is_array) in DOCUMENT_SCHEMAS.items():
+        valid = F.when((F.col("provider") == provider) & (F.col("kind") == kind), complete_json("body", is_array)).otherwise(valid)
     keys = F.expr("json_object_keys(body)")
     return current.select(
         "path",
         "provider",
         "kind",
         game_key().alias("game_key"),
-        (valid & complete).alias("valid"),
+        valid.alias("valid"),
         F.coalesce(F.array_contains(keys, "data"), F.lit(False)).alias("envelope"),
         F.octet_length("body").cast("bigint").alias("n_bytes"),
     )
@@ -235,7 +226,7 @@ def manifest_games(feed_manifest: DataFrame) -> DataFrame:
         "sport_name",
         F.col("season_start").try_cast("date").alias("season_start"),
         F.col("season_end").try_cast("date").alias("season_end"),
-        parse_timestamp_ntz(clean_quoted("game_start_date")).alias("game_start"),
+        parse_start(clean_quoted("game_start_date")).alias("game_start"),
         F.col("league_start").try_cast("date").alias("league_start"),
         F.col("league_end").try_cast("date").alias("league_end"),
         "source_season_id",
