@@ -30,8 +30,12 @@ def _model(spark: SparkSession, root: str, providers=PROVIDERS, settings: Settin
     return MatchModel(_catalog(spark, root), providers, settings.mlr)
 
 
-def _store(spark: SparkSession, name: str) -> KeyedStore:
-    return KeyedStore(spark, run_path(spark, name))
+def _folder(spark: SparkSession, name: str, settings: Settings) -> str:
+    return f"{settings.store.rstrip('/')}/{name}" if settings.store else run_path(spark, name)
+
+
+def _store(spark: SparkSession, name: str, settings: Settings = DEFAULT) -> KeyedStore:
+    return KeyedStore(spark, _folder(spark, name, settings))
 
 
 # ------------------------------------------------------------------ files and manifests
@@ -212,10 +216,16 @@ def team_game_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return sides.team_game_outcomes(_model(spark, root).games())
 
 
-def latest_game_odds(spark: SparkSession, root: str) -> DataFrame:
-    """Current odds per game, written as the keyed odds table."""
+def latest_game_odds(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Current odds per game, upserted into the keyed odds table; an update
+    older than the stored one changes nothing."""
     odds = fixtures.latest_game_odds(_catalog(spark, root).game_odds).drop("odds_id", "data_source")
-    return _store(spark, "game-odds").write("game_odds", odds)
+    columns, store = odds.columns, _store(spark, "game-odds", settings)
+    stored = store.read("game_odds")
+    if stored is not None:
+        known = stored.select("game_id", F.col("updated_at").alias("stored_at"))
+        odds = odds.join(known, "game_id", "left").where("stored_at IS NULL OR updated_at >= stored_at").select(*columns)
+    return store.upsert("game_odds", odds, ["game_id"]).select(*columns)
 
 
 def fixture_context(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +344,7 @@ def ingest_and_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT
     tables; returns the stored ratings."""
     cat = _catalog(spark, root)
     model = MatchModel(cat, PROVIDERS, settings.mlr)
-    store = _store(spark, "ingest-and-rate")
+    store = _store(spark, "ingest-and-rate", settings)
     model.write(store)
     ranks = ratings.power_rankings(model, cat.rating_thresholds, settings.as_of, settings.look_back_days)
     store.write("rating_rejects", ratings.rating_rejects(model, cat.rating_thresholds))
@@ -536,21 +546,17 @@ def win_probability_batch(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return run_path(spark, name)
-
-
 def _event_stream(spark: SparkSession, root: str) -> DataFrame:
     return _catalog(spark, root).stream("timeline_events")
 
 
-def stream_live_events(spark: SparkSession, root: str) -> DataFrame:
+def stream_live_events(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stream the live event feed into the play-by-play fact table (keyed by
     athlete, game, team and time); returns the table once the available
     events are in."""
     from tryline.streaming.live import live_events_stream
 
-    out = _stream_root(spark, "stream-live-events")
+    out = _folder(spark, "stream-live-events", settings)
     events = _event_stream(spark, root)
     stream = live_events_stream(spark, out, events.schema)
     stream.run(events, f"{out}/checkpoint").awaitTermination()
@@ -561,7 +567,7 @@ def _win_probability_stream(spark: SparkSession, root: str, settings: Settings =
     from tryline.streaming.live import win_probability_stream
 
     cat = _catalog(spark, root)
-    out = _stream_root(spark, "stream-win-probability")
+    out = _folder(spark, "stream-win-probability", settings)
     events = _event_stream(spark, root)
     sides = timeline.results_sides(cat).select("game_key", "home_team_id", "away_team_id", "home_name", "away_name")
     stream = win_probability_stream(
@@ -572,30 +578,43 @@ def _win_probability_stream(spark: SparkSession, root: str, settings: Settings =
     return stream
 
 
-def stream_win_probability(spark: SparkSession, root: str) -> DataFrame:
+def stream_win_probability(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stream the live event feed into per-event win probabilities; returns
     them once the available events are in."""
-    return _win_probability_stream(spark, root).table("win_probability").select(
+    return _win_probability_stream(spark, root, settings).table("win_probability").select(
         "game_key", "event_id", "game_time", "home_prob", "away_prob"
     )
 
 
-def stream_live_odds(spark: SparkSession, root: str) -> DataFrame:
+def stream_live_odds(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stream the live event feed into the live odds table, one row per game
     with its latest event's probabilities."""
-    return _win_probability_stream(spark, root).table("live_odds").select(
+    return _win_probability_stream(spark, root, settings).table("live_odds").select(
         "game_key", "game_time", "team_name", "opponent_name", "home_prob", "away_prob"
     )
 
 
-def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def stream_snapshots(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stream landed snapshot files into the cumulative team-metric table;
     unreadable files go to the stream's quarantine table."""
     from tryline.streaming.live import snapshot_files, snapshot_stream
 
     cat = _catalog(spark, root)
-    out = _stream_root(spark, "stream-snapshots")
+    out = _folder(spark, "stream-snapshots", settings)
     files = snapshot_files(cat.stream("feed_files")).select(*documents.FILE_COLUMNS)
     stream = snapshot_stream(spark, out, files.schema)
     stream.run(files, f"{out}/checkpoint").awaitTermination()
     return stream.table("snapshot_metrics")
+
+
+def stream_quarantined_snapshots(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stream landed snapshot files, load the readable ones, and return every
+    landing that was set aside, with the reason."""
+    from tryline.streaming.live import rejected_snapshot_stream, snapshot_files
+
+    stream_snapshots(spark, root, settings)
+    out = _folder(spark, "stream-quarantined-snapshots", settings)
+    files = snapshot_files(_catalog(spark, root).stream("feed_files")).select(*documents.FILE_COLUMNS)
+    stream = rejected_snapshot_stream(spark, out, files.schema)
+    stream.run(files, f"{out}/checkpoint").awaitTermination()
+    return stream.table("rejected_snapshots")

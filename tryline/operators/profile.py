@@ -72,15 +72,6 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
     return long.select("column_name", repeats.alias("repeats"), (repeats > 0).alias("has_repeats"))
 
 
-def _frequency(values: DataFrame, column: str) -> DataFrame:
-    """(v, c, below): the count of each distinct value and how many values
-    sort before it. The distinct values of a rating are few, so the running
-    total runs over a small table."""
-    freq = values.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    return freq.withColumn("below", F.coalesce(F.sum("c").over(w), F.lit(0)))
-
-
 def frequency_table(values: DataFrame, column: str) -> DataFrame:
     """(v, c, below, n): each distinct value, its count, how many values sort
     before it and the total. Ratings have few distinct values, so the running

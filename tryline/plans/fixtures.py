@@ -142,12 +142,10 @@ def fixture_documents(cards: DataFrame) -> DataFrame:
 
 
 def bulk_lines(documents: DataFrame) -> DataFrame:
-    """Bulk-index NDJSON: an action line then the document, per document."""
+    """Bulk-index NDJSON: one row per document with its action line and its
+    document line, which thus always stay together."""
     action = F.to_json(F.struct(F.struct(F.col("index").alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
-    return documents.select(F.inline(F.array(
-        F.struct(F.col("doc_id"), F.lit(0).alias("line"), action.alias("value")),
-        F.struct(F.col("doc_id"), F.lit(1).alias("line"), F.col("document").alias("value")),
-    ))).orderBy("doc_id", "line").select("value")
+    return documents.select(F.concat_ws("\n", action, "document").alias("value"))
 
 
 def latest_prices(price_updates: DataFrame) -> DataFrame:

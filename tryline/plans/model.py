@@ -414,6 +414,8 @@ class MatchModel:
                 ]
             )
         store.write("quarantined_games", self.quarantine())
+        if self.frames.partial is not None:  # games loaded without their players
+            store.write("partial_games", self.frames.partial)
         return {"games_seasons": store.read("games_seasons")}
 
 

@@ -55,13 +55,7 @@ def write_reports(profiles: DataFrame, path: str) -> None:
     """One headed CSV report per table and provider."""
     (
         profiles.select(
-            F.col("table_name").alias("Table"),
-            F.col("column_name").alias("Fieldname"),
-            F.col("data_source").alias("Data Source"),
-            F.col("datatype").alias("Datatype"),
-            F.col("is_key").alias("Key"),
-            F.col("null_pct").alias("Percentage Null values"),
-            F.col("repeats").alias("Repeats"),
+            "table_name", "column_name", "data_source", "datatype", "is_key", "null_pct", "repeats",
             # Spark names are case-insensitive, so the folder columns need
             # names of their own.
             F.col("table_name").alias("report_table"),

@@ -44,13 +44,16 @@ def _rated_roster(model: MatchModel, games: DataFrame) -> DataFrame:
     """Roster rows of the given games with the home team's sport."""
     home_sport = model.team_rows().select(F.col("team_id").alias("home_team_id"), "sport_id")
     g = games.select("game_id", F.col("team_id").alias("home_team_id")).join(home_sport, "home_team_id", "left")
-    return model.rosters().join(g.select("game_id", "sport_id"), "game_id", "inner")
+    # The semi-join goes below the rosters' windows: only these games are ranked.
+    rosters = model.rosters().join(games.select("game_id"), "game_id", "left_semi")
+    return rosters.join(g.select("game_id", "sport_id"), "game_id", "inner")
 
 
-def _counts(model: MatchModel) -> DataFrame:
-    """An athlete's count of each action in a game, ignoring the team; when
+def _counts(model: MatchModel, games: DataFrame) -> DataFrame:
+    """An athlete's count of each action in one of ``games``, ignoring the team; when
     several teams list it, the smallest team id's row is used."""
     facts = model.player_actions().select("game_id", "athlete_id", "team_id", "action", "action_count")
+    facts = facts.join(games.select("game_id"), "game_id", "left_semi")
     one = latest_by(facts, ["game_id", "athlete_id", "action"], [F.col("team_id").asc()])
     return one.select("game_id", "athlete_id", F.col("action").alias("action_name"), F.col("action_count").alias("n"))
 
@@ -62,7 +65,7 @@ def rating_grid(model: MatchModel, rating_thresholds: DataFrame, games: DataFram
     games = games if games is not None else model.games()
     roster = _rated_roster(model, games).filter(F.col("position").isNotNull())
     grid = roster.join(threshold_table(rating_thresholds), ["sport_id", "position"], "inner")
-    grid = grid.join(_counts(model), ["game_id", "athlete_id", "action_name"], "left")
+    grid = grid.join(_counts(model, games), ["game_id", "athlete_id", "action_name"], "left")
     return grid.select(
         "game_id", "athlete_id", "team_id", "action_name", "impact",
         F.coalesce(F.col("n"), F.lit(0.0)).alias("n"),

@@ -29,6 +29,9 @@ class Settings:
     histogram_bins: int = 20
     prior: float = 0.4
     image_base_url: str = "https://assets.example.test"
+    #: Folder in which jobs keep their tables and streams their progress from
+    #: run to run; without one each run starts from nothing in a new folder.
+    store: str | None = None
 
 
 DEFAULT = Settings()
