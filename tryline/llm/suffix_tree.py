@@ -106,7 +106,7 @@ class SuffixTree:
         seen, mass = np.bincount(context, counts, size), np.bincount(context, np.exp(expected), size)
         number = np.bincount(context, minlength=size)
         left = np.maximum(total - seen, 0)
-        gain = np.bincount(context, counts * (np.log(counts / total[context]) - expected), size)
+        gain = np.bincount(context, counts * (np.log(counts / total[context]) - expected), size).astype(float)
         gain += np.where(left > 0, left * np.log(np.maximum(left, 1) / total / np.maximum(1 - mass, 1e-9)), 0)
         # Two parts of a code: the model's entries cost what they must save.
         self.kept.append((number > 0) & (gain > 0.5 * np.log(max(self.tokens, 2)) * (number + 1)))
