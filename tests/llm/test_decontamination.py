@@ -46,7 +46,7 @@ def test_equals_plain_search(spark, monkeypatch, block):
 def test_cut_leaves_the_rest(spark):
     docs = spark.createDataFrame([(1, "Keep é this. One two THREE four! And this"), (2, None), (3, "clean")], "doc_id int, text string")
     items = spark.createDataFrame([("i", "one two three four")], "item_id string, text string")
-    cut = decontamination.cut_leaks(decontamination.find_leaks(docs, items))
+    cut = decontamination.cut_leaks(docs, items)
     assert sorted(map(tuple, cut.collect())) == [(1, "Keep é this. ! And this"), (2, None), (3, "clean")]
 
 

@@ -27,7 +27,8 @@ WINDOW_WORDS = 10
 #: Characters of benchmark text that one pass searches for.
 BLOCK_CHARS = 16 << 20
 
-SPANS = "array<struct<word:int,words:int,byte:int,bytes:int>>"
+#: The columns that a search adds.
+LEAKS = {"n_words": "bigint", "leak_spans": "array<struct<word:int,words:int,byte:int,bytes:int>>", "leak_items": "array<string>"}
 
 
 class Phrases:
@@ -134,6 +135,19 @@ def marked(batch: pa.RecordBatch, text: str, phrases: Phrases, powers: Powers) -
     return pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *own.values()], [*rest, *own])
 
 
+def _cut(batch: pa.RecordBatch, text: str) -> pa.RecordBatch:
+    """The batch without the words of its spans and without the leak columns."""
+    texts = batch.column(text).to_pylist()
+    for row, spans in enumerate(batch.column("leak_spans").to_pylist()):
+        if spans:
+            raw = texts[row].encode()
+            ends = [0, *(s["byte"] + s["bytes"] for s in spans)]
+            starts = [*(s["byte"] for s in spans), len(raw)]
+            texts[row] = b"".join(raw[a:b] for a, b in zip(ends, starts)).decode()
+    names = [c for c in batch.schema.names if c not in LEAKS]
+    return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text else batch.column(c) for c in names], names)
+
+
 def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, list]]:
     """The benchmark, block by block; the driver holds one block at a time."""
     ids, texts, size = [], [], 0
@@ -147,6 +161,29 @@ def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, l
     yield ids, texts
 
 
+def _searched(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str, window: int, cut: bool) -> DataFrame:
+    """One pass over the documents for each block of items; the last can cut."""
+    context = docs.sparkSession.sparkContext
+    rest = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
+    blocks = _blocks(items, item_id, item_text)
+    block, first = next(blocks), True
+    while block:
+        following = next(blocks, None)
+        docs = docs if first else stage(docs, "leaks")
+        phrases, last = context.broadcast(Phrases(*block, window)), cut and not following
+
+        def search(batches: Iterator[pa.RecordBatch], phrases=phrases, last=last) -> Iterator[pa.RecordBatch]:
+            powers = Powers()
+            for batch in batches:
+                for part in slices(batch, text):
+                    found = marked(part, text, phrases.value, powers)
+                    yield _cut(found, text) if last else found
+
+        docs = docs.mapInArrow(search, ", ".join(rest if last else [*rest, *(f"{k} {v}" for k, v in LEAKS.items())]))
+        block, first = following, False
+    return docs
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """Documents with the benchmark passages that they hold.
 
@@ -158,40 +195,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     and repeated documents each count on their own. Without items or documents
     the columns are empty.
     """
-    docs = docs.drop("n_words", "leak_spans", "leak_items")
-    context = docs.sparkSession.sparkContext
-    for number, (ids, texts) in enumerate(_blocks(items, item_id, item_text)):
-        docs = stage(docs, "leaks") if number else docs
-        phrases = context.broadcast(Phrases(ids, texts, window))
-
-        def search(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            powers = Powers()
-            for batch in batches:
-                for part in slices(batch, text):
-                    yield marked(part, text, phrases.value, powers)
+    return _searched(docs.drop(*LEAKS), items, text, item_id, item_text, window, cut=False)
 
-        rest = docs.drop("n_words", "leak_spans", "leak_items").schema.fields
-        schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "n_words bigint", f"leak_spans {SPANS}", "leak_items array<string>"])
-        docs = docs.mapInArrow(search, schema)
-    return docs
 
+def cut_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+    """Documents without the benchmark passages that ``find_leaks`` finds.
 
-def cut_leaks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Take the spans that ``find_leaks`` marked out of the texts and drop its
-    columns. Texts without spans, null ones too, stay as they are."""
-    kept = docs.drop("n_words", "leak_spans", "leak_items")
-    names = kept.columns
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text).to_pylist()
-            for row, spans in enumerate(batch.column("leak_spans").to_pylist()):
-                if spans:
-                    raw = texts[row].encode()
-                    ends = [0, *(s["byte"] + s["bytes"] for s in spans)]
-                    starts = [*(s["byte"] for s in spans), len(raw)]
-                    texts[row] = b"".join(raw[a:b] for a, b in zip(ends, starts)).decode()
-            columns = [pa.array(texts, pa.string()) if c == text else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    return docs.mapInArrow(cut, kept.schema)
+    All rows and columns stay (but for columns with the names that it adds).
+    Texts without passages, null ones too, stay as they are.
+    """
+    return _searched(docs.drop(*LEAKS), items, text, item_id, item_text, window, cut=True)

@@ -31,7 +31,9 @@ from tryline.llm.words import NOT_SPACE, Powers, Words, slices
 from tryline.session import stage
 
 #: Words whose tokens a task remembers; beyond that it starts over.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
+#: Words in one call of the tokenizer, whose results take far more memory than their ids.
+ENCODED_AT_ONCE = 4096
 
 #: A filling: (length, times) pairs in their order within the sequence.
 Filling = tuple[tuple[int, int], ...]
@@ -56,9 +58,11 @@ class WordTokens:
             self.known.clear()
         new = [k for k, code in enumerate(codes) if code not in self.known]
         data = words.data.tobytes()
-        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-        encoded = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-        self.known.update((codes[k], np.array(e.ids, "<u4").tobytes()) for k, e in zip(new, encoded))
+        starts, ends = words.starts[first].tolist(), words.ends[first].tolist()
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at : at + ENCODED_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([data[starts[k] : ends[k]].decode() for k in some], add_special_tokens=False)
+            self.known.update((codes[k], np.array(e.ids, "<u4").tobytes()) for k, e in zip(some, encoded))
         ids = [self.known[code] for code in codes]
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
         starts, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are worked on in slices of about this many bytes; a longer text is a
-# slice of its own.
-SLICE_BYTES = 4 << 20
+# Texts are worked on in slices of about this many bytes, which take some fifty
+# times as much memory; a longer text is a slice of its own.
+SLICE_BYTES = 1 << 20
 
 _WEIGHT = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _WEIGHT.copy()
