@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from tryline.operators.sides import head_to_head, recent_form, team_appearances
+from tryline.operators.sides import head_to_head, head_to_head_any_venue, recent_form, team_appearances
 
 
 def _games(spark):
@@ -55,3 +55,12 @@ def test_team_appearances_both_sides(spark):
     rows, games = _games(spark)
     got = team_appearances(games).count()
     assert got == 2 * len(rows)
+
+
+def test_own_side_form_and_meetings_at_any_venue(spark):
+    _, games = _games(spark)
+    form = {r["team_id"]: r["form"] for r in recent_form(games, 3, own_side=True).collect()}
+    assert form == {"A": "WLL", "B": "WLD", "C": "WD", "D": "LL"}
+    met = {(r[0], r[1]): tuple(r[2:]) for r in head_to_head_any_venue(games).collect()}
+    assert met[("A", "B")] == (2, 1, 1) and met[("B", "A")] == (1, 2, 1)
+    assert met[("A", "C")] == (0, 1, 0) and met[("D", "A")] == (0, 2, 0)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id
 from tryline.operators import sides
-from tryline.plans import fixtures, images, quality, ratings, reference, timeline, winprob
+from tryline.plans import fixtures, images, quality, ratings, reference, seasons, timeline, winprob
 from tryline.plans.feeds import PROVIDERS
-from tryline.plans.model import GAME_COLUMNS, MatchModel
+from tryline.plans.model import GAME_COLUMNS, MatchModel, StoredModel
 from tryline.session import run_path
 from tryline.settings import DEFAULT, Settings
 from tryline.sinks.store import KeyedStore
@@ -168,19 +168,24 @@ def provider_ontology(spark: SparkSession, root: str, provider: str = "mlr") ->
 
 
 def unmapped_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Raw stat names the ontology does not map, with occurrence counts."""
+    """Raw stat names in valid documents that the ontology does not map, with
+    occurrence counts."""
     model = _model(spark, root)
-    f = model.frames
+    f = model.document_frames
     stats = f.team_stats.select("provider", "raw").unionByName(f.player_stats.select("provider", "raw"))
     return _unmapped(stats, model.actions).groupBy("provider", "raw").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def stable_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Deterministic id of every source athlete, team and game per provider."""
-    f = _model(spark, root).frames
+    """Deterministic id of every athlete, team and game that valid documents
+    name, per provider."""
+    f = _model(spark, root).document_frames
     src = (
         f.players.select("provider", F.lit("athlete").alias("kind"), F.col("player_src").alias("source_id"))
         .unionByName(f.sides.select("provider", F.lit("team").alias("kind"), F.col("team_src").alias("source_id")))
+        # A report without its results file names teams only beside their stats.
+        .unionByName(f.team_stats.select("provider", F.lit("team").alias("kind"), F.col("team_src").alias("source_id")))
+        .unionByName(f.players.select("provider", F.lit("team").alias("kind"), F.col("team_src").alias("source_id")))
         .unionByName(f.games.select("provider", F.lit("game").alias("kind"), F.col("game_key").alias("source_id")))
         .filter(F.col("source_id").isNotNull())
         .distinct()
@@ -275,6 +280,20 @@ def squad_value(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
     )
 
 
+# ------------------------------------------------------------------ seasons
+
+
+def league_standings(spark: SparkSession, root: str) -> DataFrame:
+    """League table of every season with each team's results and form."""
+    return seasons.league_standings(_model(spark, root).games(), _catalog(spark, root).status_map)
+
+
+def athlete_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Season totals, rates per 80 minutes and league ranks of players."""
+    model = _model(spark, root).prepare("games", "player_stats")
+    return seasons.athlete_season_stats(model.games(), model.player_actions())
+
+
 # ------------------------------------------------------------------ ratings
 
 
@@ -336,7 +355,8 @@ def rating_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def unmapped_positions(spark: SparkSession, root: str) -> DataFrame:
     """Raw positions and shirt numbers the position ontology lacks."""
-    return ratings.unmapped_positions(_model(spark, root))
+    model = _model(spark, root)
+    return ratings.unmapped_positions(model, model.document_frames.players)
 
 
 def ingest_and_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -346,7 +366,7 @@ def ingest_and_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT
     model = MatchModel(cat, PROVIDERS, settings.mlr)
     store = _store(spark, "ingest-and-rate", settings)
     model.write(store)
-    ranks = ratings.power_rankings(model, cat.rating_thresholds, settings.as_of, settings.look_back_days)
+    ranks = ratings.power_rankings(StoredModel(model, store), cat.rating_thresholds, settings.as_of, settings.look_back_days)
     store.write("rating_rejects", ratings.rating_rejects(model, cat.rating_thresholds))
     return store.upsert("athlete_match_power_rankings", ranks, ["athlete_id", "game_id"])
 
@@ -400,13 +420,15 @@ def patch_athlete_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_asset_sync(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Write the image plan and the updated teams and athletes; returns the
-    stored plan."""
+    """Write the image plan, and the teams and athletes with the public URLs of
+    their images; returns the stored plan."""
     model = _model(spark, root)
     store = _store(spark, "image-sync")
-    store.write("teams", images.update_team_images(model))
-    store.write("athletes", images.patch_athlete_images(model))
-    return store.write("image_asset_plan", images.image_asset_plan(model, settings.image_base_url))
+    plan = store.write("image_asset_plan", images.image_asset_plan(model, settings.image_base_url))
+    teams, athletes = images.with_public_urls(model.team_rows(), model.athlete_rows(), plan)
+    store.write("teams", teams)
+    store.write("athletes", athletes)
+    return plan
 
 
 def team_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -439,6 +461,11 @@ def snapshot_metrics(spark: SparkSession, root: str) -> DataFrame:
     return timeline.snapshot_metrics(_catalog(spark, root))
 
 
+def reconcile_live_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Official, live and snapshot scores of each game, and whether they differ."""
+    return timeline.reconcile_live_scores(_catalog(spark, root))
+
+
 def ordered_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Live events numbered in match order."""
     return timeline.ordered_timeline(_catalog(spark, root).timeline_events)

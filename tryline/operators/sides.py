@@ -70,16 +70,30 @@ def head_to_head(games: DataFrame) -> DataFrame:
     )
 
 
-def recent_form(games: DataFrame, n: int = 5) -> DataFrame:
+def head_to_head_any_venue(games: DataFrame) -> DataFrame:
+    """Wins, losses and draws of each team against each opponent, at home and
+    away together; games with a null score count in none."""
+    own, other = F.col("points_for"), F.col("points_against")
+    return both_sides(games).groupBy(
+        F.col("side_team_id").alias("team_id"), F.col("side_opponent_id").alias("opposition_team_id")
+    ).agg(
+        F.count_if(own > other).alias("wins"),
+        F.count_if(own < other).alias("losses"),
+        F.count_if(own == other).alias("draws"),
+    )
+
+
+def recent_form(games: DataFrame, n: int = 5, own_side: bool = False) -> DataFrame:
     """Each team's last ``n`` games (kickoff, then game id, newest first) as
-    a W/L/D string, always scored from the home side's scores; a null score
-    gives D. ``row_number() <= n`` is planned as a window group limit, so
+    a W/L/D string, scored from the home side or, with ``own_side``, from the
+    team's own; a null score gives D. ``row_number() <= n`` is planned as a window group limit, so
     each map task forwards at most ``n`` rows per team to the shuffle."""
+    scores = ("points_for", "points_against") if own_side else ("team_score", "opposition_score")
     s = both_sides(games).select(
         F.col("side_team_id").alias("team_id"),
         "game_id",
         "kickoff_time",
-        outcome("team_score", "opposition_score").alias("letter"),
+        outcome(*scores).alias("letter"),
     )
     w = Window.partitionBy("team_id").orderBy(F.col("kickoff_time").desc_nulls_last(), F.col("game_id").desc())
     top = s.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)

@@ -34,6 +34,7 @@ from tryline.functions.text import (
 from tryline.sources.documents import (
     MLR_GAME_KINDS,
     FeedDocuments,
+    game_key,
     latest_by,
     manifest_games,
 )
@@ -193,6 +194,13 @@ def _reason(required_valid: list[Column]) -> Column:
     return F.when(missing, "missing_file").when(invalid, "invalid_json")
 
 
+def _readable(valid: list[Column], whole_games: bool) -> Column:
+    """Whether all of a game's files are valid or, unless only whole games
+    count, at least one is."""
+    known = F.array(*[F.coalesce(v, F.lit(False)) for v in valid])
+    return F.forall(known, lambda v: v) if whole_games else F.exists(known, lambda v: v)
+
+
 def _sides(loaded: DataFrame, home: Column, away: Column, provider: str) -> DataFrame:
     """Two rows per game from home and away side structs with fields
     (team_src, name, abbreviation, score, image_url, on_dark_image_url,
@@ -223,7 +231,7 @@ def _side(team_src, name, abbreviation, score, image=None, dark=None, light=None
 # ---------------------------------------------------------------- mlr
 
 
-def normalise_mlr(current: FeedDocuments, settings: MlrSettings) -> FeedFrames:
+def normalise_mlr(current: FeedDocuments, settings: MlrSettings, whole_games: bool = True) -> FeedFrames:
     """mlr: a game needs valid ``results`` and ``match_report`` files.
 
     Sides are found by ``homeTeamId``/``awayTeamId`` whatever the order of the
@@ -256,7 +264,8 @@ def normalise_mlr(current: FeedDocuments, settings: MlrSettings) -> FeedFrames:
     r = F.col("r")
     home = F.get(F.filter(r.teams, lambda t: t.teamId == r.homeTeamId), 0)
     away = F.get(F.filter(r.teams, lambda t: t.teamId == r.awayTeamId), 0)
-    loaded = games_in.filter(reason.isNull()).select(
+    readable = _readable([F.col("results_valid"), F.col("report_valid")], whole_games)
+    loaded = games_in.filter(readable).select(
         "game_key",
         "year",
         "m",
@@ -480,7 +489,7 @@ def normalise_urc(current: FeedDocuments, manifest: DataFrame) -> FeedFrames:
 # ---------------------------------------------------------------- sage
 
 
-def normalise_sage(current: FeedDocuments, manifest: DataFrame) -> FeedFrames:
+def normalise_sage(current: FeedDocuments, manifest: DataFrame, whole_games: bool = True) -> FeedFrames:
     """sage: a manifest row and a valid ``<key>_team_stats.json``. ``teamA``
     is home. Scores are the ``Score`` entries, truncated to integers; the
     kickoff comes from the manifest. A missing or invalid player file only
@@ -496,9 +505,10 @@ def normalise_sage(current: FeedDocuments, manifest: DataFrame) -> FeedFrames:
     quarantine = games_in.filter(reason.isNotNull()).select(
         F.lit("sage").alias("provider"), "game_key", reason.alias("reason")
     )
+    needed = ["team_valid"] if whole_games else ["team_valid", "player_valid"]
     loaded = (
-        games_in.filter(reason.isNull())
-        .join(player_files, "game_key", "left")
+        games_in.join(player_files, "game_key", "left")
+        .filter(_readable([F.col(c) for c in needed], whole_games))
         .select(
             "*",
             stable_id("game_key", "sage").alias("game_id"),
@@ -726,25 +736,39 @@ def normalise_pulse(current: FeedDocuments, manifest: DataFrame) -> FeedFrames:
 # ---------------------------------------------------------------- all
 
 
+def _with_unlisted(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """The manifest with an otherwise empty row for each game it lacks."""
+    kinds = [k for p, of_provider in PROVIDER_KINDS.items() if p != "mlr" for _, k in of_provider]
+    files = files.filter((F.col("provider") != "mlr") & F.col("kind").isin(*kinds))
+    landed = files.select("provider", game_key().alias("game_key")).filter("game_key IS NOT NULL").distinct()
+    return manifest.unionByName(landed.join(manifest, ["provider", "game_key"], "left_anti"), allowMissingColumns=True)
+
+
 def normalise(
     current: FeedDocuments,
     feed_manifest: DataFrame | None,
     providers: tuple[str, ...] = PROVIDERS,
     mlr: MlrSettings = MlrSettings(),
+    whole_games: bool = True,
 ) -> FeedFrames:
     """Decode the current landing of every feed file and project the chosen
-    providers onto the common frames."""
+    providers onto the common frames.
+
+    With ``whole_games`` false every valid document counts, also when another
+    file of its game or its manifest entry is missing."""
     manifest = manifest_games(feed_manifest) if feed_manifest is not None else None
+    if manifest is not None and not whole_games:
+        manifest = _with_unlisted(manifest, current.files)
     parts = {}
     current.prefetch([k for p in providers for k in PROVIDER_KINDS.get(p, [])])
     frames = None
     for provider in providers:
         if provider == "mlr":
-            part = normalise_mlr(current, mlr)
+            part = normalise_mlr(current, mlr, whole_games)
         elif provider == "urc":
             part = normalise_urc(current, manifest)
         elif provider == "sage":
-            part = normalise_sage(current, manifest)
+            part = normalise_sage(current, manifest, whole_games)
         elif provider == "pulse":
             part = normalise_pulse(current, manifest)
         else:

@@ -46,6 +46,19 @@ def image_asset_plan(model: MatchModel, base_url: str, prefix: str = "logos") ->
     )
 
 
+def with_public_urls(teams: DataFrame, athletes: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Teams and athletes with the public URLs of their planned images. A
+    team's column without a planned image becomes null; an athlete without
+    one keeps the old value."""
+    urls = plan.filter(F.col("entity_kind") == "team").groupBy(F.col("entity_id").alias("team_id")).agg(
+        *[F.max(F.when(F.col("variant") == variant, F.col("public_url"))).alias(column) for variant, column in VARIANTS]
+    )
+    players = plan.filter(F.col("entity_kind") == "player").select(
+        F.col("entity_id").alias("athlete_id"), F.col("public_url").alias("image_url")
+    )
+    return update_matched(teams, urls, ["team_id"]), patch_column(athletes, players, "athlete_id", "image_url")
+
+
 def team_image_updates(model: MatchModel) -> DataFrame:
     """Per urc team: image URLs from its latest game by kickoff."""
     return model.team_rows().filter(F.col("data_source") == "urc").select(

@@ -77,6 +77,13 @@ class MatchModel:
         manifest = self.catalog.feed_manifest if any(p != "mlr" for p in self.providers) else None
         return normalise(self.catalog.documents, manifest, self.providers, self.mlr).staged()
 
+    @cached_property
+    def document_frames(self) -> FeedFrames:
+        """The frames of every valid document, also of games that can't be
+        loaded."""
+        manifest = self.catalog.feed_manifest if any(p != "mlr" for p in self.providers) else None
+        return normalise(self.catalog.documents, manifest, self.providers, self.mlr, whole_games=False).staged()
+
     def prepare(self, *names: str) -> "MatchModel":
         """Stage the named frames together (independent jobs) before a plan
         that reads several of them."""
@@ -354,6 +361,17 @@ class MatchModel:
             [F.col("team_pos").desc(), F.col("player_pos").desc(), F.col("stat_pos").desc()],
         ).drop("team_pos", "player_pos", "stat_pos")
 
+    def play_by_play_rows(self) -> DataFrame:
+        """Participants of mapped mlr timeline events."""
+        from tryline.plans.timeline import player_timeline_events
+
+        return player_timeline_events(self.catalog).select(
+            "athlete_id", "game_id", "team_id",
+            F.col("event_time").alias("timestamp"),
+            "game_time", "action", "action_count", "team_score", "opposition_score",
+            F.lit("mlr").alias("data_source"),
+        ).filter(F.col("athlete_id").isNotNull())
+
     # ------------------------------------------------------------ writing
     def write(self, store: KeyedStore, include_pbp: bool = True) -> dict[str, DataFrame]:
         """Upsert every table, parents before children, each provider into
@@ -364,8 +382,6 @@ class MatchModel:
         before games and athletes, before facts and rosters) are written
         together as independent jobs; a level starts when the one above it is
         stored."""
-        from tryline.plans.timeline import player_timeline_events
-
         self.frames.prefetch()
         parents = [
             ("organizations", self.organizations()),
@@ -387,13 +403,7 @@ class MatchModel:
             ],
         ]
         if include_pbp and "mlr" in self.providers:
-            pbp = player_timeline_events(self.catalog).select(
-                "athlete_id", "game_id", "team_id",
-                F.col("event_time").alias("timestamp"),
-                "game_time", "action", "action_count", "team_score", "opposition_score",
-                F.lit("mlr").alias("data_source"),
-            ).filter(F.col("athlete_id").isNotNull())
-            levels[-1].append(("sports_action_pbp", pbp))
+            levels[-1].append(("sports_action_pbp", self.play_by_play_rows()))
         # Each table is computed once, then each provider's part is read
         # back by partition and upserted on its own.
         tables = [t for level in levels for t in level]
@@ -419,6 +429,38 @@ class MatchModel:
         return {"games_seasons": store.read("games_seasons")}
 
 
+class StoredModel(MatchModel):
+    """The match model as a store keeps it, with the games of earlier loads.
+    A table that no load has written yet is derived from the feeds."""
+
+    def __init__(self, loaded: MatchModel, store: KeyedStore):
+        super().__init__(loaded.catalog, loaded.providers, loaded.mlr)
+        self.loaded, self.store = loaded, store
+
+    @property
+    def frames(self) -> FeedFrames:
+        return self.loaded.frames
+
+    def prepare(self, *names: str) -> "StoredModel":
+        return self
+
+    def _stored(self, table: str, derived: DataFrame) -> DataFrame:
+        stored = self.store.read(table)
+        return derived if stored is None else stored.select(*derived.columns)
+
+    def games(self) -> DataFrame:
+        return self._stored("games_seasons", super().games())
+
+    def team_rows(self) -> DataFrame:
+        return self._stored("teams", super().team_rows())
+
+    def rosters(self) -> DataFrame:
+        return self._stored("game_roster", super().rosters())
+
+    def player_actions(self) -> DataFrame:
+        return self._stored("sports_action", super().player_actions())
+
+
 def loaded_games_sql() -> str:
     """SQL (DuckDB) of the loaded game rows of all four providers over
     ``feed_files``, ``feed_manifest`` and ``status_map``, for reference

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tryline.operators.keyed import latest_by_key
 from tryline.operators.profile import column_profile, coverage_share, duplicate_counts, null_percentages
 from tryline.plans.model import TABLE_KEYS, MatchModel
 
@@ -12,13 +13,18 @@ PROFILE_COLUMNS = ["table_name", "column_name", "datatype", "is_key", "null_pct"
 
 
 def model_tables(model: MatchModel) -> dict[str, DataFrame]:
-    """The loaded model's tables by name, each with a ``data_source`` column."""
+    """The loaded model's tables by name. All but those that providers share
+    (sports and competitions) have a ``data_source`` column."""
     games = model.game_rows().select(
         "game_id", "team_id", "opposition_team_id", "team_score", "opposition_score", "venue",
         "kickoff_time", "competition_name", "league_id", "round", "game_status",
         F.col("provider").alias("data_source"),
     )
-    return {
+    tables = {
+        "organizations": model.organizations(),
+        "sports": model.sports(),
+        "competitions": model.competitions(),
+        "seasons": model.seasons(),
         "leagues": model.league_table(),
         "teams": model.team_rows(),
         "games_seasons": games,
@@ -28,6 +34,10 @@ def model_tables(model: MatchModel) -> dict[str, DataFrame]:
         "game_roster": model.roster_rows(),
         "sports_action": model.player_actions(),
     }
+    if "mlr" in model.providers:
+        key = TABLE_KEYS["sports_action_pbp"]
+        tables["sports_action_pbp"] = latest_by_key(model.play_by_play_rows(), key)
+    return tables
 
 
 def table_profiles(model: MatchModel, keys: dict[str, list[str]] | None = None) -> DataFrame:
@@ -42,10 +52,13 @@ def table_profiles(model: MatchModel, keys: dict[str, list[str]] | None = None)
 
 
 def provider_profiles(model: MatchModel, keys: dict[str, list[str]] | None = None) -> DataFrame:
-    """The same profile per table and provider, as saved in the reports."""
+    """The same profile per table and provider, as saved in the reports.
+    Tables without a provider are reported under ``shared``."""
     keys = keys or TABLE_KEYS
     out = None
     for name, df in model_tables(model).items():
+        if "data_source" not in df.columns:
+            df = df.withColumn("data_source", F.lit("shared"))
         prof = column_profile(df, keys.get(name, []), by="data_source").select(F.lit(name).alias("table_name"), "*")
         out = prof if out is None else out.unionByName(prof)
     return out
@@ -87,7 +100,7 @@ def image_coverage(model: MatchModel) -> DataFrame:
 def distinct_athletes_approx(model: MatchModel, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct source players per provider and season year from
     roster entries, with a HyperLogLog++ sketch (relative error ``rsd``)."""
-    p = model.frames.players.filter(F.col("player_src").isNotNull())
+    p = model.document_frames.players.filter(F.col("player_src").isNotNull())
     return p.groupBy(F.col("provider"), F.year("season_start").alias("year")).agg(
         F.approx_count_distinct("player_src", rsd).alias("athletes")
     )

@@ -132,7 +132,7 @@ def rating_rejects(model: MatchModel, rating_thresholds: DataFrame) -> DataFrame
         F.concat_ws("/", "sport_id", "action_name", "position", "impact").alias("detail"),
         "reason",
     )
-    positions = unmapped_positions(model).select(
+    positions = unmapped_positions(model, model.frames.players).select(
         F.lit("roster").alias("source"),
         F.col("provider").alias("item"),
         F.col("raw_position").alias("detail"),
@@ -170,10 +170,10 @@ def rating_quantiles_approx(model: MatchModel, rankings: DataFrame, probs=QUANTI
     return agg.select("sport_id", "n", F.inline(pairs)).select("sport_id", "p", "value", "n")
 
 
-def unmapped_positions(model: MatchModel) -> DataFrame:
+def unmapped_positions(model: MatchModel, players: DataFrame) -> DataFrame:
     """Roster entries whose raw position label (mlr: shirt number text) the
     position ontology does not know, counted per provider and label."""
-    players = model.frames.players.filter(F.col("provider").isin("mlr", "urc", "pulse"))
+    players = players.filter(F.col("provider").isin("mlr", "urc", "pulse"))
     lookup = model.positions.select("provider", F.col("label").alias("position_label"))
     missing = players.join(lookup, ["provider", "position_label"], "left_anti")
     return missing.groupBy("provider", F.col("position_label").alias("raw_position")).agg(

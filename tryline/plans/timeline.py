@@ -269,6 +269,49 @@ def snapshot_metrics(catalog: Catalog) -> DataFrame:
     return latest_by(rows, SNAPSHOT_KEY, snapshot_order()).select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_scores(snapshots: DataFrame) -> DataFrame:
+    """Home and away score in the latest snapshot of each game."""
+    stem = file_stem(F.col("path"))
+    rows = snapshots.filter(F.col("valid") & stem.rlike(SNAPSHOT_NAME)).select(
+        F.regexp_extract(stem, SNAPSHOT_NAME, 1).alias("game_key"),
+        snapshot_time(stem).alias("timestamp"), "landed_at", "file_id", "doc.teams",
+    )
+    newest = [F.col("timestamp").desc_nulls_last(), F.col("landed_at").desc(), F.col("file_id").desc()]
+
+    def score(home: bool) -> Column:
+        side = F.get(F.filter("teams", lambda t: t.isHomeTeam.try_cast("boolean") == F.lit(home)), 0)
+        return to_double(side.score).try_cast("long")
+
+    return latest_by(rows, ["game_key"], newest).select(
+        "game_key", score(True).alias("snapshot_home"), score(False).alias("snapshot_away")
+    )
+
+
+def reconcile_live_scores(catalog: Catalog) -> DataFrame:
+    """The official score of each game beside the running score of its newest
+    live event and of its latest snapshot; a missing score is null.
+
+    ``disagrees`` tells whether any two known scores of one side differ.
+    """
+    official = results_sides(catalog).select(
+        "game_key", F.col("home_score").alias("official_home"), F.col("away_score").alias("official_away")
+    )
+    live = latest_live_event(catalog.timeline_events).select(
+        "game_key", F.col("home_team_score").alias("live_home"), F.col("away_team_score").alias("live_away")
+    )
+    snapshots = snapshot_scores(catalog.documents.decoded("mlr", "snapshot"))
+    # Each source has one row per game, so the rows are merged by one grouping.
+    sources = official.unionByName(live, allowMissingColumns=True).unionByName(snapshots, allowMissingColumns=True)
+    scores = [c for c in sources.columns if c != "game_key"]
+    games = sources.filter(F.col("game_key").isNotNull()).groupBy("game_key").agg(*[F.max(c).alias(c) for c in scores])
+
+    def differ(side: str) -> Column:
+        known = [F.col(c) for c in scores if c.endswith(side)]
+        return F.coalesce(F.greatest(*known) != F.least(*known), F.lit(False))
+
+    return games.select("*", (differ("_home") | differ("_away")).alias("disagrees"))
+
+
 def enriched_events(catalog: Catalog) -> DataFrame:
     """Unique live events with the home, away and acting team names."""
     ev = unique_events(catalog.timeline_events).select("game_key", "event_id", F.col("team.name").alias("acting_team"))
