@@ -608,3 +608,37 @@ FROM parts JOIN pbp ON ev.name = pbp.raw
 WHERE ev IS NOT NULL AND player_src IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY game_id, event_id, participant ORDER BY pos DESC) = 1
 """
+
+# SQL of ``reconcile_live_scores`` over ``feed_files`` and ``timeline_events``.
+RECONCILE_LIVE_SCORES_SQL = f"""
+WITH cur AS (
+    SELECT *, regexp_replace(split_part(path, '/', -1), '\\.json$', '') AS stem FROM feed_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY landed_at DESC, file_id DESC) = 1),
+valid AS (SELECT * FROM cur WHERE provider = 'mlr' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+results AS (
+    SELECT split_part(path, '/', 3) AS game_key, json_extract_string(body, '$.homeTeamId') AS home_id,
+           json_extract_string(body, '$.awayTeamId') AS away_id,
+           from_json(json_extract(body, '$.teams'), '{_RESULTS_TEAMS_TYPE}') AS teams
+    FROM valid WHERE kind = 'results'
+    QUALIFY row_number() OVER (PARTITION BY split_part(path, '/', 3) ORDER BY landed_at DESC, file_id DESC) = 1),
+snapshots AS (
+    SELECT regexp_extract(stem, '{SNAPSHOT_NAME}', 1) AS game_key,
+           from_json(json_extract(body, '$.teams'), '[{{"isHomeTeam": "BOOLEAN", "score": "VARCHAR"}}]') AS teams
+    FROM valid WHERE kind = 'snapshot' AND regexp_matches(stem, '{SNAPSHOT_NAME}')
+    QUALIFY row_number() OVER (
+        PARTITION BY regexp_extract(stem, '{SNAPSHOT_NAME}', 1)
+        ORDER BY replace(replace(right(stem, 19), 'T', '_'), ':', '-') DESC, landed_at DESC, file_id DESC) = 1),
+live AS ({LATEST_LIVE_EVENT_SQL}),
+s AS (
+    SELECT game_key,
+           CAST(trunc(TRY_CAST(list_filter(r.teams, lambda t: t.teamId = r.home_id)[1].score AS DOUBLE)) AS BIGINT) AS official_home,
+           CAST(trunc(TRY_CAST(list_filter(r.teams, lambda t: t.teamId = r.away_id)[1].score AS DOUBLE)) AS BIGINT) AS official_away,
+           live.home_team_score AS live_home, live.away_team_score AS live_away,
+           CAST(trunc(TRY_CAST(list_filter(n.teams, lambda t: t.isHomeTeam)[1].score AS DOUBLE)) AS BIGINT) AS snapshot_home,
+           CAST(trunc(TRY_CAST(list_filter(n.teams, lambda t: NOT t.isHomeTeam)[1].score AS DOUBLE)) AS BIGINT) AS snapshot_away
+    FROM results r FULL JOIN live USING (game_key) FULL JOIN snapshots n USING (game_key))
+SELECT *, coalesce(official_home <> live_home, false) OR coalesce(official_home <> snapshot_home, false)
+          OR coalesce(live_home <> snapshot_home, false) OR coalesce(official_away <> live_away, false)
+          OR coalesce(official_away <> snapshot_away, false) OR coalesce(live_away <> snapshot_away, false) AS disagrees
+FROM s WHERE game_key IS NOT NULL
+"""
