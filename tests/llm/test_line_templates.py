@@ -19,5 +19,16 @@ def test_templates_with_fields_are_dropped(spark):
     assert len(got) == len(rows) and sum(doc == 5 for doc, _, _ in got) == 2
 
 
+def test_frequent_field_values_stay_fields(spark):
+    """Each name is in far more lines than make a template, each pair of names in few."""
+    rows = [(k, f"This post by user{chr(97 + k % 20)} was moved to user{chr(97 + k // 20 % 20)} by the forum team") for k in range(2000)]
+    # A rarer template and unlike lines in the same leaf.
+    rows += [(5000 + k, f"This post by mistake has gone to folder{chr(97 + k % 20)} of all old posts") for k in range(40)]
+    rows += [(6000 + k, "This post by " + " ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}{c}" for c in "abcdefghi")) for k in range(300)]
+    got = {r.doc_id: r.dropped_lines for r in drop_template_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert {k for k in got if k < 6000 and not got[k]} == {0, 5000}
+    assert not any(got[k] for k in got if k >= 6000)
+
+
 def test_empty_table(spark):
     assert drop_template_lines(spark.createDataFrame([], "doc_id int, text string")).count() == 0

@@ -1,8 +1,10 @@
 """Drop boilerplate lines that many documents share up to variable fields.
 
 Lines are parsed like log messages, by a tree of fixed depth: the number of
-tokens, then the leading tokens. Within a leaf a token is constant if many
-lines have it at its place; all others are variable fields. Lines with the same
+tokens, then the leading tokens. Within a leaf, a template's constants are
+about equally frequent at their places and its fields' values are rarer, so a
+token is constant if it is frequent next to the other tokens of its line. That
+holds for any number of lines and of templates in a leaf. Lines with the same
 constants are one template, and a template that enough documents hold is
 boilerplate: only the first of them keeps it. Everything is DataFrame functions.
 """
@@ -16,10 +18,13 @@ from tryline.session import stage
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
-#: Documents that make a template boilerplate, and lines that make a token constant.
+#: Documents that make a template boilerplate, and least lines that share a constant.
 MIN_DOCUMENTS = 10
 #: Least share of constant tokens in a template.
 MIN_CONSTANT = 0.7
+#: A constant is in more than this share of the lines that have the line's
+#: MIN_CONSTANT most frequent tokens; two values of a field can't both be.
+MIN_LINES = 0.5
 
 
 def _key(text: str, doc_id: str) -> list[Column]:
@@ -44,16 +49,23 @@ def template_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     wordings = lines.groupBy("leaf", "wording").agg(F.count("*").alias("lines"), F.any_value("line").alias("line"))
     tokens = wordings.select("leaf", "wording", "lines", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    constants = tokens.groupBy("leaf", "at", "token").agg(F.sum("lines").alias("seen")).where(F.col("seen") >= min_documents).drop("seen")
-    known = tokens.join(constants.withColumn("constant", F.lit(1)), ["leaf", "at", "token"], "left")
-    # A template is named by its leaf and the sum of its constants' hashes.
-    mark = F.when(F.col("constant") == 1, F.shiftright(F.xxhash64("at", "token"), 20))
-    templates = (
+    frequent = tokens.groupBy("leaf", "at", "token").agg(F.sum("lines").alias("seen")).where(F.col("seen") >= min_documents)
+    known = tokens.join(frequent, ["leaf", "at", "token"], "left")
+    mark = F.when(F.col("seen").isNotNull(), F.struct("seen", F.shiftright(F.xxhash64("at", "token"), 20).alias("mark")))
+    ranked = (
         known.groupBy("leaf", "wording")
-        .agg(F.coalesce(F.sum(mark), F.lit(0)).alias("constants"), (F.count("constant") / F.count("*")).alias("share"))
-        .where(F.col("share") >= MIN_CONSTANT)
-        .select("leaf", "wording", F.xxhash64("leaf", "constants").alias("template"))
+        .agg(F.sort_array(F.collect_list(mark), asc=False).alias("marks"), F.ceil(MIN_CONSTANT * F.count("*")).cast("int").alias("least"))
+        .where(F.size("marks") >= F.col("least"))
+        .withColumn("usual", F.element_at("marks", F.col("least"))["seen"])
+    )
+    # A template is named by its leaf and the sum of its constants' hashes.
+    constants = F.aggregate(
+        "marks",
+        F.struct("usual", F.lit(0).cast("long").alias("sum")),  # evaluates "usual" once for each line
+        lambda n, m: F.struct(n["usual"].alias("usual"), (n["sum"] + F.when(m["seen"] > MIN_LINES * n["usual"], m["mark"]).otherwise(0)).alias("sum")),
+        lambda n: n["sum"],
     )
+    templates = ranked.select("leaf", "wording", F.xxhash64("leaf", constants).alias("template"))
     found = lines.join(templates, ["leaf", "wording"]).select("doc", "place", "template")
     recurring = (
         found.groupBy("template", "doc").agg(F.lit(1).alias("one"))
