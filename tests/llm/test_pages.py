@@ -24,3 +24,10 @@ def test_templates_of_a_host_are_deleted(spark):
     got = sorted((r.page_id, r.text) for r in extract_text(pages).collect())
     assert got == sorted([*((k, f"Text number {k}") for k in range(8)), (3, "Text number 3"), (20, "Other\nFollow us on all networks"), (21, ""), (22, "")])
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_templates_do_not_depend_on_the_size_of_the_host(spark):
+    bar = "<div><p>Open on Sundays</p></div>"
+    rows = [(k, f"http://x.example/{k}", f"<p>Text number {k}</p>{bar if k < 6 else ''}") for k in range(200)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {k: f"Text number {k}" for k in range(200)}

@@ -4,7 +4,7 @@ A small tree walk finds a page's text blocks and the elements around them.
 Menus, footers, forms and the like go by their tag, class or id. What a site
 repeats without saying so is found by counting: every container element is
 hashed with all it holds, the hashes are counted for each host, and containers
-that recur on many of the host's pages are deleted as site template.
+that recur on several of the host's pages are deleted as site template.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from tryline.llm.urls import with_host_and_path
 
-#: A container on at least this many pages of a host, and this share of them, is template.
+#: A container on at least this many pages of a host is template, however large the host.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.05
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z][^<>]*\Z|[^<]+|<""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -134,9 +133,7 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url") -> Data
 
     seen = keyed.select("host", "page_hash", page).mapInArrow(parse, result.select("host", "page_hash", "blocks").schema)
     containers = seen.select("host", "page_hash", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("container")).distinct()
-    size = keyed.select("host", "page_hash").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    often = containers.groupBy("host", "container").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    templates = often.join(size, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).select("host", "container")
+    templates = containers.groupBy("host", "container").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
     found = containers.join(templates, ["host", "container"]).groupBy("host", "page_hash").agg(F.collect_set("container").alias("templates"))
 
     own = F.filter("blocks", lambda block: ~F.coalesce(F.arrays_overlap(block["around"], "templates"), F.lit(False)))
