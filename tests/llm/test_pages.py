@@ -31,3 +31,14 @@ def test_templates_do_not_depend_on_the_size_of_the_host(spark):
     rows = [(k, f"http://x.example/{k}", f"<p>Text number {k}</p>{bar if k < 6 else ''}") for k in range(200)]
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {k: f"Text number {k}" for k in range(200)}
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    bar = "<div><p>Follow us on all networks</p></div>"
+    body = "<div id=content><p>The harbour was quiet that morning.</p><p>Two boats had left before dawn, and nobody knew where they went.</p></div>"
+    text = "The harbour was quiet that morning.\nTwo boats had left before dawn, and nobody knew where they went."
+    rows = [(k, f"http://x.example/{k}", f"<html><head><title>Title {k}</title></head><body>{bar}{body}</body></html>") for k in range(6)]
+    rows += [(10 + k, f"http://y.example/{k}", f"<article><h1>Title {k}</h1>{body}</article>") for k in range(6)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert got == {k: text for k in range(6)} | {10 + k: f"Title {k}\n{text}" for k in range(6)}

@@ -4,7 +4,8 @@ A small tree walk finds a page's text blocks and the elements around them.
 Menus, footers, forms and the like go by their tag, class or id. What a site
 repeats without saying so is found by counting: every container element is
 hashed with all it holds, the hashes are counted for each host, and containers
-that recur on several of the host's pages are deleted as site template.
+that recur on several of the host's pages are deleted as site template. One that
+holds most of what is left of a page is its article, of which the host has copies.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tryline.llm.urls import with_host_and_path
 
 #: A container on at least this many pages of a host is template, however large the host.
 TEMPLATE_PAGES = 5
+#: A container with more than this share of a page's remaining text is its article.
+ARTICLE_SHARE = 0.75
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z][^<>]*\Z|[^<]+|<""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -110,6 +113,31 @@ def text_blocks(page: str) -> list[tuple[str, list[int]]]:
     return [(body, around) for body, around, article in blocks if article or not inside]
 
 
+def without_templates(blocks: list[tuple[str, list[int]]], often: dict[int, int]) -> list[str]:
+    """The text blocks outside site templates. ``often``: on how many pages of
+    the host each recurring container is.
+
+    The most frequent containers go first, then the smallest, and none that
+    holds most of the text left by then. A container that recurs only as part
+    of a larger one shares its fate.
+    """
+    held: dict[int, set[int]] = {}
+    for k, (_, around) in enumerate(blocks):
+        outermost = {often[c]: c for c in around if c in often}  # from the inside out
+        for container in outermost.values():
+            held.setdefault(container, set()).add(k)
+    left = dict(enumerate(len(body) for body, _ in blocks))
+    total = sum(left.values())
+    for container in sorted(held, key=lambda c: (-often[c], sum(len(blocks[k][0]) for k in held[c]), c)):
+        own = [k for k in held[container] if k in left]
+        size = sum(left[k] for k in own)
+        if size <= ARTICLE_SHARE * total:
+            total -= size
+            for k in own:
+                del left[k]
+    return [blocks[k][0] for k in left]
+
+
 def extract_text(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
     """Add ``text``: the main text blocks, joined by newlines.
 
@@ -134,9 +162,16 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url") -> Data
     seen = keyed.select("host", "page_hash", page).mapInArrow(parse, result.select("host", "page_hash", "blocks").schema)
     containers = seen.select("host", "page_hash", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("container")).distinct()
     templates = containers.groupBy("host", "container").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    found = containers.join(templates, ["host", "container"]).groupBy("host", "page_hash").agg(F.collect_set("container").alias("templates"))
+    found = containers.join(templates, ["host", "container"]).groupBy("host", "page_hash").agg(F.collect_list(F.struct("container", "n")).alias("templates"))
 
-    own = F.filter("blocks", lambda block: ~F.coalesce(F.arrays_overlap(block["around"], "templates"), F.lit(False)))
-    return parsed.join(found.hint("shuffle_hash"), ["host", "page_hash"], "left").select(
-        *(c for c in result.columns if c not in ("host", "page_hash", "blocks")), F.array_join(F.transform(own, lambda block: block["body"]), "\n").alias("text")
-    )
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for blocks, often in zip(batch.column("blocks").to_pylist(), batch.column("templates").to_pylist()):
+                own = [(b["body"], b["around"]) for b in blocks]
+                texts.append("\n".join(without_templates(own, {t["container"]: t["n"] for t in often or []})))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(texts, pa.string())], [*columns, "text"])
+
+    columns = [c for c in result.columns if c not in ("host", "page_hash", "blocks")]
+    joined = parsed.join(found.hint("shuffle_hash"), ["host", "page_hash"], "left").select(*columns, "blocks", "templates")
+    return joined.mapInArrow(cleaned, result.select(*columns).withColumn("text", F.lit("").cast("string")).schema)
