@@ -42,3 +42,17 @@ def test_thresholds_follow_the_source(spark):
     assert {*range(200), *range(1000, 1200), 9002, 9004} <= kept
     assert not kept & {9001, 9005, 9006}
     assert quality.keep_good(docs.limit(0)).count() == 0 and quality.keep_good(docs).columns == docs.columns
+
+
+def test_limits_follow_the_spread_and_doubled_words_go(spark):
+    """Made-up words: of one length in one source, of many lengths in another."""
+    rng = random.Random(7)
+
+    def text(letters):
+        return " ".join("".join(rng.choices("abcdefgh", k=letters)) for _ in range(40))
+
+    rows = [(k, text(5), "en", "even") for k in range(200)] + [(1000 + k, text(rng.randint(4, 8)), "en", "mixed") for k in range(200)]
+    doubled = " ".join(w for w in text(5).split()[:8] for _ in range(5))
+    rows += [(9001, text(10), "en", "even"), (9002, text(10), "en", "mixed"), (9003, doubled, "en", "even"), (9004, doubled, "en", "mixed")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {*range(200), *range(1000, 1200), 9002}

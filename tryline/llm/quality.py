@@ -20,17 +20,19 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-#: Ratio: the least distance between a group's median and its limit. Ratios
-#: that hardly vary in a group would else reject harmless documents.
+#: Ratio: the least distance between a group's upper quartile and its limit,
+#: for groups in which the ratio hardly varies: they would else reject harmless
+#: documents.
 RATIOS = {
     "symbols_per_word": 0.25,
     "marks_per_word": 0.25,
-    "capitals_per_letter": 0.4,
-    "letters_per_word": 6.0,
+    "capitals_per_letter": 0.04,
+    "letters_per_word": 1.0,
     "dup_lines_per_line": 0.5,
+    "doubles_per_word": 0.07,
 }
 #: The limit lies this many quartile distances beyond the upper quartile.
-REACH = 6.0
+REACH = 10.0
 #: Documents that a sketch needs behind it to set a threshold.
 MIN_GROUP = 100
 
@@ -84,10 +86,16 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, found).otherwise(0)
 
 
+def _doubles(words: Column) -> Column:
+    """Words that equal the one before."""
+    return F.size(F.filter(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: a == b), lambda same: same))
+
+
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts that the rules use (columns of their names are replaced):
     ``n_words``, ``word_chars``, ``n_repeat_words`` (words in 8-word windows
-    found twice or more), ``n_lines`` (with a word), ``n_dup_lines`` (those
+    found twice or more), ``n_doubles`` (words that equal the one before),
+    ``n_lines`` (with a word), ``n_dup_lines`` (those
     that equal an earlier one), ``n_symbols``, ``n_marks`` and ``n_capitals``.
     They are zero for null and empty texts."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -95,15 +103,15 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     of_words = _let(
         words,
-        lambda w: F.struct(F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"), _repeated_words(w).alias("n_repeat_words")),
+        lambda w: F.struct(F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"), _repeated_words(w).alias("n_repeat_words"), _doubles(w).alias("n_doubles")),
     )
     of_lines = _let(lines, lambda own: F.struct(F.size(own).alias("n_lines"), (F.size(own) - F.size(F.array_distinct(own))).alias("n_dup_lines")))
     characters = F.struct(*(_count(body, c).alias(name) for name, c in (("n_symbols", SYMBOLS), ("n_marks", MARKS), ("n_capitals", r"\p{Lu}"))))
-    names = ["n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols", "n_marks", "n_capitals"]
+    names = ["n_words", "word_chars", "n_repeat_words", "n_doubles", "n_lines", "n_dup_lines", "n_symbols", "n_marks", "n_capitals"]
     docs = docs.drop(*names)
     # A generator runs once for each row, however many of its columns are used.
     counts = docs.select("*", F.inline(F.array(F.struct(of_words.alias("w"), of_lines.alias("l"), characters.alias("c")))))
-    return counts.select(*docs.columns, *(F.col(f"{part}.{n}").cast("long").alias(n) for part, own in (("w", names[:3]), ("l", names[3:5]), ("c", names[5:])) for n in own))
+    return counts.select(*docs.columns, *(F.col(f"{part}.{n}").cast("long").alias(n) for part, own in (("w", names[:4]), ("l", names[4:6]), ("c", names[6:])) for n in own))
 
 
 def with_ratios(counts: DataFrame) -> DataFrame:
@@ -116,6 +124,7 @@ def with_ratios(counts: DataFrame) -> DataFrame:
             "capitals_per_letter": F.col("n_capitals") / letters,
             "letters_per_word": F.col("word_chars") / words,
             "dup_lines_per_line": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+            "doubles_per_word": F.col("n_doubles") / words,
         }
     )
 
@@ -138,9 +147,8 @@ def thresholds(rows: DataFrame, lang: str = "lang", source: str = "source") -> D
 
     def limit(ratio: str, least: float) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(ratio)).when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{ratio}")).otherwise(F.col(f"all_{ratio}"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
-        # Measured below the median: junk pushes the upper half up.
-        return middle + F.greatest(REACH * (middle - low), F.lit(least))
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        return high + F.greatest(REACH * (high - low), F.lit(least))
 
     return wide.select(lang, source, *(limit(r, least).alias(f"max_{r}") for r, least in RATIOS.items()))
 
