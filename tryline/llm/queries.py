@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables, one function each.
 
 Every function takes the session and the folder of the tables ``documents``
-(doc_id, text, lang, source), ``pages`` (page_id, url, html) and ``benchmark``
+(doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html) and ``benchmark``
 (item_id, text).
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tryline.llm import decontamination, line_templates, packing, pages, quality, sharding, simhash, suffix_tree, urls, warc
+from tryline.llm import collocations, decontamination, divergence, line_templates, packing, pages, quality, sharding, simhash, suffix_tree, toxicity, urls, warc
 from tryline.session import stage
 
 URL_RULES = [
@@ -26,6 +26,10 @@ URL_RULES = [
 NEAR_BITS, SHINGLE_WORDS = 2, 3
 #: One document in five is held out from language-model training.
 FOLDS, HELD_OUT = 5, 1
+#: One document in three is held out from learning what is toxic.
+TOXIC_FOLDS = 3
+#: Scores from this on count as toxic.
+TOXIC_SCORE = 0.7
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
 #: Date stated in archive records; the pages table has no fetch times.
@@ -112,3 +116,21 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document's tokens go in training sequences."""
     docs = _table(spark, sf_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, keep_ids=False)
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from labels of two thirds."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", suffix_tree.in_fold("doc_id", TOXIC_FOLDS, HELD_OUT).alias("held_out"))
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.fit(docs.where("not held_out").join(labels, "doc_id")))
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"), "toxic_passages")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the sources of each language differ in the terms they use."""
+    return divergence.source_divergence(_table(spark, sf_dir, "documents"))
