@@ -141,7 +141,8 @@ class ToxicityModel:
 
     def probability(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
         slope, start = self.logistic
-        return 1 / (1 + np.exp(-np.clip(slope * self.significance(best, words) + start, -500, 500)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-slope * self.significance(best, words) - start))
 
 
 def _highest(found: list[list[tuple[int, int, float]]]) -> np.ndarray:
