@@ -3,9 +3,10 @@
 Frequent phrases are found by partitioning (SON). The corpus is read as a few
 shards, and each is mined completely at its share of the minimum count: a
 phrase that is frequent overall is frequent in at least one shard. The union
-of the shards' phrases is then counted exactly over the whole corpus. A
-phrase's parts are as frequent as the phrase, so longer phrases are built from
-pairs that are frequent in some shard.
+of the shards' phrases, less those that can't reach the minimum even with all
+that other shards may have missed, is then counted exactly over the whole
+corpus. A phrase's parts are as frequent as the phrase, so longer phrases are
+built from pairs that are left.
 
 The union is passed on as a bitmap of fixed size, which may also let other
 phrases through; the exact count drops them.
@@ -28,7 +29,7 @@ from tryline.session import stage
 
 #: Shards that are mined on their own; more of them would lower the count
 #: that a phrase needs in one of them.
-SHARDS = 6
+SHARDS = 4
 #: Words in the longest phrase.
 LONGEST = 4
 #: A phrase goes if a longer one around it has this share of its occurrences.
@@ -40,6 +41,12 @@ IN_WORD = bytes_outside([(0x09, 0x0D), (0x20, 0x20), *((ord(c), ord(c)) for c in
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The part of phrase keys that shards count by. Phrases that share it are
+    counted together until the exact count, which costs work, not phrases."""
+    return keys >> np.uint64(32)
+
+
 def _phrases(part: pa.RecordBatch, text: str, powers: Powers, known: dict[int, np.ndarray]) -> tuple[Words, dict[int, tuple[np.ndarray, np.ndarray]]]:
     """For each length the last words of a slice's phrases and the phrases'
     keys. ``known`` holds a filter for each length that was mined before."""
@@ -58,7 +65,7 @@ def _phrases(part: pa.RecordBatch, text: str, powers: Powers, known: dict[int, n
             usable = follows & usable & np.concatenate(([False], usable[:-1]))
         ends = np.flatnonzero(usable)
         if length in known:
-            ends = ends[may_hold(known[length], key[ends])]
+            ends = ends[may_hold(known[length], _short(key[ends]))]
             usable = np.zeros(len(row), bool)
             usable[ends] = True
         found[length] = ends, key[ends]
@@ -70,23 +77,20 @@ def _mined(docs: DataFrame, text: str, lengths: list[int], known: dict[int, np.n
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, powers, tally = TaskContext.get().partitionId() % SHARDS, Powers(), Tally()
-
-        def taken() -> pa.RecordBatch:
-            keys, counts = tally.take()
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), shard, np.int32)), keys, counts], ["shard", "key", "count"])
-
+        shard, powers, tally = np.uint64(TaskContext.get().partitionId() % SHARDS << 32), Powers(), Tally()
         for batch in batches:
             for part in slices(batch, text):
                 found = _phrases(part, text, powers, shared.value)[1]
                 for length in lengths:
-                    tally.add(found[length][1])
+                    tally.add(_short(found[length][1]) | shard)
                 if tally.full():
-                    yield taken()
-        yield taken()
+                    yield pa.RecordBatch.from_arrays(list(tally.take()), ["key", "count"])
+        yield pa.RecordBatch.from_arrays(list(tally.take()), ["key", "count"])
 
-    counts = docs.mapInArrow(run, "shard int, key bigint, count bigint").groupBy("shard", "key").agg(F.sum("count").alias("count"))
-    return key_filter(counts.where(F.col("count") >= -(-least // SHARDS)).select("key"))
+    local = -(-least // SHARDS)
+    counts = docs.mapInArrow(run, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= local)
+    union = counts.groupBy((F.col("key") % (1 << 32)).alias("key")).agg(F.sum("count").alias("count"), F.count("*").alias("shards"))
+    return key_filter(union.where(F.col("count") + (SHARDS - F.col("shards")) * (local - 1) >= least).select("key"))
 
 
 def frequent_phrases(docs: DataFrame, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
