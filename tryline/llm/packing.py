@@ -30,8 +30,9 @@ from tryline.llm.numbering import numbered
 from tryline.llm.words import NOT_SPACE, Powers, Words, slices
 from tryline.session import stage
 
-#: Words whose tokens a task remembers; beyond that it starts over.
-REMEMBERED_WORDS = 600_000
+#: Words whose tokens a task remembers, about 30 bytes each; beyond that it
+#: forgets those it has met once.
+REMEMBERED_WORDS = 1_500_000
 #: Words in one call of the tokenizer, whose results take far more memory than their ids.
 ENCODED_AT_ONCE = 4096
 
@@ -40,42 +41,87 @@ Filling = tuple[tuple[int, int], ...]
 
 
 class WordTokens:
-    """Token ids of texts; each distinct word is encoded once and remembered."""
+    """Token ids of texts; each distinct word is encoded once and remembered.
+
+    What is known of the words lies in arrays sorted by the words' codes:
+    where a word's ids start in ``ids``, their number, and how often it was met.
+    """
 
     def __init__(self, tokenizer: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[int, bytes] = {}
+        # No word holds a line break, so it can stand between words.
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self.border = self.tokenizer.token_to_id("\n")
+        self.codes, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.sizes, self.met = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids, self.used = np.zeros(1 << 16, "<u4"), 0
         self.powers = Powers()
 
+    def _encoded(self, data: bytes, starts: list[int], ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
+        text = b"\n".join([data[a:b] for a, b in zip(starts, ends)]).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        borders = np.concatenate(([-1], np.flatnonzero(ids == self.border), [len(ids)]))
+        return ids[ids != self.border], np.diff(borders) - 1
+
+    def _learn(self, codes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Remember new words, given by ascending codes."""
+        parts = [self._encoded(data, starts[k : k + ENCODED_AT_ONCE].tolist(), ends[k : k + ENCODED_AT_ONCE].tolist()) for k in range(0, len(codes), ENCODED_AT_ONCE)]
+        ids, sizes = (np.concatenate(own) for own in zip(*parts))
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids[: self.used], np.zeros(max(len(ids), self.used // 2), "<u4")))
+        self.ids[self.used : self.used + len(ids)] = ids
+        first = self.used + np.cumsum(sizes) - sizes
+        self.used += len(ids)
+        at = np.searchsorted(self.codes, codes)
+        for name, own in (("codes", codes), ("starts", first), ("sizes", sizes), ("met", np.zeros(len(codes)))):
+            setattr(self, name, np.insert(getattr(self, name), at, own))
+
+    def _forget(self) -> None:
+        kept = self.met > 1
+        if kept.sum() > REMEMBERED_WORDS // 2:  # even these are too many
+            kept = self.met > np.median(self.met[kept])
+        self.codes, self.starts, self.sizes, self.met = (x[kept] for x in (self.codes, self.starts, self.sizes, self.met // 2))
+        self.ids, self.starts = _runs(self.ids, self.starts, self.sizes), np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        self.used = len(self.ids)
+
     def of(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and their borders."""
         words = Words(texts, NOT_SPACE, self.powers, fold=False)
         codes, first, which = np.unique(words.codes, return_index=True, return_inverse=True)
-        codes = codes.tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [k for k, code in enumerate(codes) if code not in self.known]
-        data = words.data.tobytes()
-        starts, ends = words.starts[first].tolist(), words.ends[first].tolist()
-        for at in range(0, len(new), ENCODED_AT_ONCE):
-            some = new[at : at + ENCODED_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast([data[starts[k] : ends[k]].decode() for k in some], add_special_tokens=False)
-            self.known.update((codes[k], np.array(e.ids, "<u4").tobytes()) for k, e in zip(some, encoded))
-        ids = [self.known[code] for code in codes]
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        starts, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        if len(self.codes) > REMEMBERED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.codes, codes)
+        new = np.ones(len(codes), bool)
+        inside = at < len(self.codes)
+        new[inside] = self.codes[at[inside]] != codes[inside]
+        if new.any():
+            self._learn(codes[new], words.data.tobytes(), words.starts[first[new]], words.ends[first[new]])
+            at = np.searchsorted(self.codes, codes)
+        self.met[at] += 1
+        starts, sizes = self.starts[at][which], self.sizes[at][which].astype(np.int64)
         # Each text's end token takes one place after its words.
         row = np.repeat(np.arange(len(texts)), words.counts)
         places = np.cumsum(sizes) - sizes + row
         borders = np.concatenate(([0], np.cumsum(sizes)))[words.rows] + np.arange(len(texts) + 1)
         out = np.full(borders[-1], end, "<u4")
-        step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        out[np.repeat(places, sizes) + step] = np.frombuffer(b"".join(ids), "<u4")[np.repeat(starts, sizes) + step]
+        out[np.repeat(places, sizes) + _steps(sizes)] = _runs(self.ids, starts, sizes)
         return out, borders
 
 
+def _steps(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... within each run of the given sizes."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with these starts and sizes, one after another."""
+    return values[np.repeat(starts, sizes) + _steps(sizes)]
+
+
 @lru_cache(maxsize=1)
 def _word_tokens(tokenizer: str) -> WordTokens:
     """Kept between the tasks of a Python worker: most words are known by then."""
