@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id
 from tryline.operators import sides
-from tryline.plans import fixtures, images, quality, ratings, reference, seasons, timeline, winprob
+from tryline.plans import fixtures, images, incremental, quality, ratings, reference, seasons, timeline, winprob
 from tryline.plans.feeds import PROVIDERS
 from tryline.plans.model import GAME_COLUMNS, MatchModel, StoredModel
-from tryline.session import run_path
+from tryline.session import run_path, temporary_runs
 from tryline.settings import DEFAULT, Settings
 from tryline.sinks.store import KeyedStore
 from tryline.sources import directory, documents
@@ -22,6 +22,9 @@ from tryline.operators.ontology import provider_ontology as _provider_ontology
 from tryline.operators.ontology import unmapped_actions as _unmapped
 
 
+CHANGED_GAMES = "game_id string, data_source string, team_score bigint, opposition_score bigint, game_status string, change string"
+
+
 def _catalog(spark: SparkSession, root: str) -> Catalog:
     return Catalog(spark, root)
 
@@ -69,9 +72,9 @@ def quarantined_games(spark: SparkSession, root: str) -> DataFrame:
     """Games that cannot be loaded with the first failing reason: the load
     sets them aside, loads the remaining games and writes the list next to
     the loaded tables."""
-    model = _model(spark, root)
     store = _store(spark, "quarantine")
-    model.write(store)
+    with temporary_runs(spark):
+        _model(spark, root).write(store)
     return store.read("quarantined_games")
 
 
@@ -79,9 +82,9 @@ def quarantined_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, root: str, providers, name: str) -> DataFrame:
-    model = _model(spark, root, providers)
     store = _store(spark, name)
-    return model.write(store)["games_seasons"].select(*GAME_COLUMNS)
+    with temporary_runs(spark):
+        return _model(spark, root, providers).write(store)["games_seasons"].select(*GAME_COLUMNS)
 
 
 def ingest_mlr_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -109,11 +112,30 @@ def ingest_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, PROVIDERS, "ingest-all")
 
 
+def incremental_feed_load(
+    spark: SparkSession, root: str, since: str = "2025-01-01 00:00:00", settings: Settings = DEFAULT
+) -> DataFrame:
+    """Load the files that landed after the last run into the tables it kept,
+    and tell which games are new or changed. Without an earlier run, one up to
+    ``since`` comes first."""
+    cat, store = _catalog(spark, root), _store(spark, "feeds", settings)
+    if incremental.loaded_until(store) is None:
+        incremental.load_landings(cat, store, settings.mlr, until=since)
+    before = store.read("games_seasons")
+    incremental.load_landings(cat, store, settings.mlr)
+    after = store.read("games_seasons")
+    if after is None:  # no file has ever landed
+        return spark.createDataFrame([], CHANGED_GAMES)
+    return incremental.changed_games(before, after).select(
+        "game_id", "data_source", "team_score", "opposition_score", "game_status", "change"
+    )
+
+
 def load_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Rows offered and written per table and provider in a full load."""
-    model = _model(spark, root)
     store = _store(spark, "load-metrics")
-    model.write(store)
+    with temporary_runs(spark):
+        _model(spark, root).write(store)
     rows = [(m["table_name"], m["part"], m["offered"], m["written"]) for m in store.metrics]
     df = spark.createDataFrame(rows, "table_name string, data_source string, offered bigint, written bigint")
     return df.withColumn("success_ratio", F.try_divide(F.col("written").cast("double"), F.col("offered")))
@@ -365,10 +387,11 @@ def ingest_and_rate(spark: SparkSession, root: str, settings: Settings = DEFAULT
     cat = _catalog(spark, root)
     model = MatchModel(cat, PROVIDERS, settings.mlr)
     store = _store(spark, "ingest-and-rate", settings)
-    model.write(store)
-    ranks = ratings.power_rankings(StoredModel(model, store), cat.rating_thresholds, settings.as_of, settings.look_back_days)
-    store.write("rating_rejects", ratings.rating_rejects(model, cat.rating_thresholds))
-    return store.upsert("athlete_match_power_rankings", ranks, ["athlete_id", "game_id"])
+    with temporary_runs(spark):
+        model.write(store)
+        ranks = ratings.power_rankings(StoredModel(model, store), cat.rating_thresholds, settings.as_of, settings.look_back_days)
+        store.write("rating_rejects", ratings.rating_rejects(model, cat.rating_thresholds))
+        return store.upsert("athlete_match_power_rankings", ranks, ["athlete_id", "game_id"])
 
 
 # ------------------------------------------------------------------ quality

@@ -8,6 +8,8 @@ facts. ``write`` upserts them, parents first, into a :class:`KeyedStore`.
 
 from __future__ import annotations
 
+from copy import copy
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -51,6 +53,14 @@ TABLE_KEYS = {
 }
 
 
+#: Tables that a load replaces game by game; the others are upserted by key.
+GAME_TABLES = ("games_seasons", "team_actions", "game_roster", "sports_action")
+#: The game that an entity's row comes from.
+ORIGIN = ["kickoff_time", "game_key"]
+#: Stands for an unknown kickoff, which is older than any other.
+FIRST_KICKOFF = datetime(1, 1, 1)
+
+
 def _sid(src: str, provider: str = "provider"):
     return stable_id(F.col(src), F.col(provider))
 
@@ -71,6 +81,11 @@ class MatchModel:
         self.catalog = catalog
         self.providers = providers
         self.mlr = mlr
+        #: Columns of ORIGIN that entity rows carry: none but while storing.
+        self.origin: list[str] = []
+
+    def _without_origin(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*(c for c in ORIGIN if c not in self.origin))
 
     @cached_property
     def frames(self) -> FeedFrames:
@@ -142,7 +157,7 @@ class MatchModel:
             "kickoff_time",
             "game_key",
         )
-        return latest_by(rows, ["league_id"], _newest_first()).drop("kickoff_time", "game_key")
+        return self._without_origin(latest_by(rows, ["league_id"], _newest_first()))
 
     def dimensions(self) -> DataFrame:
         return self.leagues().select(
@@ -159,6 +174,7 @@ class MatchModel:
             F.lit(True).alias("games_supported"),
             "data_source",
             "competition_id",
+            *self.origin,
         )
         return latest_by(rows, ["id"], [F.col("start_date").desc_nulls_last(), F.col("name").desc()])
 
@@ -172,6 +188,7 @@ class MatchModel:
             "source_season_id",
             "source_league_id",
             "data_source",
+            *self.origin,
         )
 
     def competitions(self) -> DataFrame:
@@ -184,12 +201,12 @@ class MatchModel:
             "kickoff_time",
             "game_key",
         )
-        return latest_by(rows, ["id"], _newest_first()).drop("kickoff_time", "game_key")
+        return self._without_origin(latest_by(rows, ["id"], _newest_first()))
 
     def sports(self) -> DataFrame:
         g = self.game_rows().filter(F.col("sport_id").isNotNull())
         rows = g.select(F.col("sport_id").alias("id"), F.col("sport_name").alias("name"), "kickoff_time", "game_key")
-        return latest_by(rows, ["id"], _newest_first()).select("id", "name", F.lit(True).alias("games_supported"))
+        return latest_by(rows, ["id"], _newest_first()).select("id", "name", F.lit(True).alias("games_supported"), *self.origin)
 
     def organizations(self) -> DataFrame:
         g = self.game_rows().filter(F.col("organization_id").isNotNull())
@@ -200,7 +217,7 @@ class MatchModel:
             "kickoff_time",
             "game_key",
         )
-        return latest_by(rows, ["id"], _newest_first()).drop("kickoff_time", "game_key")
+        return self._without_origin(latest_by(rows, ["id"], _newest_first()))
 
     # ------------------------------------------------------------ teams
     def team_rows(self) -> DataFrame:
@@ -222,6 +239,7 @@ class MatchModel:
             "image_url",
             "on_dark_image_url",
             "on_light_image_url",
+            *self.origin,
         )
 
     def teams(self) -> DataFrame:
@@ -268,9 +286,8 @@ class MatchModel:
             "team_pos",
             "player_pos",
         )
-        return latest_by(rows, ["athlete_id"], _newest_first("team_pos", "player_pos")).drop(
-            "kickoff_time", "game_key", "team_pos", "player_pos"
-        )
+        newest = latest_by(rows, ["athlete_id"], _newest_first("team_pos", "player_pos"))
+        return self._without_origin(newest.drop("team_pos", "player_pos"))
 
     def athletes(self) -> DataFrame:
         return self.athlete_rows().select(
@@ -373,39 +390,62 @@ class MatchModel:
         ).filter(F.col("athlete_id").isNotNull())
 
     # ------------------------------------------------------------ writing
+    def _stored_form(self) -> "MatchModel":
+        """This model with the origin of each entity's row, by which a later
+        load of an older game knows not to overwrite it."""
+        other = copy(self)
+        other.origin = ORIGIN
+        return other
+
+    def _upsert(self, store: KeyedStore, name: str, rows: DataFrame, part: str | None = None) -> None:
+        """Upsert rows, leaving those alone that come from a later game."""
+        stored = store.read(name)
+        if stored is not None and "game_key" in rows.columns:
+            known = stored.select(*TABLE_KEYS[name], F.struct(F.coalesce("kickoff_time", F.lit(FIRST_KICKOFF)), "game_key").alias("stored_origin"))
+            own = F.struct(F.coalesce("kickoff_time", F.lit(FIRST_KICKOFF)), "game_key")
+            newer = F.col("stored_origin").isNull() | (own >= F.col("stored_origin")) | (F.col("game_key") == F.col("stored_origin.game_key"))
+            rows = rows.join(known, TABLE_KEYS[name], "left").filter(newer).select(*rows.columns)
+        store.upsert(name, rows, TABLE_KEYS[name], part=part)
+
     def write(self, store: KeyedStore, include_pbp: bool = True) -> dict[str, DataFrame]:
-        """Upsert every table, parents before children, each provider into
-        its own part. Returns the stored games table and writes the
-        quarantine list.
-
-        Tables of one level of the hierarchy (sports before leagues and teams,
-        before games and athletes, before facts and rosters) are written
-        together as independent jobs; a level starts when the one above it is
-        stored."""
+        """Store every table, parents before children, each provider in its own
+        part. Returns the stored games table and writes the quarantine list.
+
+        Organizations, teams, athletes and the like are upserted by key; what
+        belongs to a game replaces all that was stored of it. Tables of one
+        level of the hierarchy (sports before leagues and teams, before games
+        and athletes, before facts and rosters) are written together as
+        independent jobs; a level starts when the one above it is stored."""
         self.frames.prefetch()
+        own = self._stored_form()
         parents = [
-            ("organizations", self.organizations()),
-            ("sports", self.sports()),
-            ("competitions", self.competitions()),
+            ("organizations", own.organizations()),
+            ("sports", own.sports()),
+            ("competitions", own.competitions()),
         ]
-        run_concurrently([lambda n=n, df=df: store.upsert(n, df, TABLE_KEYS[n]) for n, df in parents])
+        run_concurrently([lambda n=n, df=df: self._upsert(store, n, df) for n, df in parents])
+        season = F.coalesce(F.year("season_start"), F.lit(0)).alias("season")
+        games = stage(self.game_rows().select(*GAME_COLUMNS, F.col("provider").alias("data_source"), season), "loaded-games")
+        seasons = games.select("game_id", "season")
+        stored = store.read("games_seasons")
+        listed = games.select("game_id", "season", "data_source")
+        if stored is not None:  # a game's season may have been corrected
+            earlier = stored.join(games.select("game_id"), "game_id", "left_semi").select(*listed.columns)
+            listed = stage(listed.union(earlier).distinct(), "listed-games")
         levels = [
-            [("seasons", self.seasons()), ("leagues", self.league_table()), ("teams", self.team_rows())],
+            [("seasons", own.seasons()), ("leagues", own.league_table()), ("teams", own.team_rows())],
+            [("games_seasons", games), ("athletes", own.athlete_rows())],
             [
-                ("games_seasons", self.game_rows().select(*GAME_COLUMNS, F.col("provider").alias("data_source"))),
-                ("athletes", self.athlete_rows()),
-            ],
-            [
-                ("team_actions", self.team_action_rows()),
+                ("team_actions", self.team_action_rows().join(seasons, "game_id")),
                 ("teams_athletes", self.membership_rows()),
-                ("game_roster", self.roster_rows()),
-                ("sports_action", self.player_actions()),
+                ("game_roster", self.roster_rows().join(seasons, "game_id")),
+                ("sports_action", self.player_actions().join(seasons, "game_id")),
             ],
         ]
         if include_pbp and "mlr" in self.providers:
             levels[-1].append(("sports_action_pbp", self.play_by_play_rows()))
         # Each table is computed once, then each provider's part is read
-        # back by partition and upserted on its own.
+        # back by partition and stored on its own.
         tables = [t for level in levels for t in level]
         staged = dict(
             zip(
@@ -413,16 +453,16 @@ class MatchModel:
                 run_concurrently([lambda n=n, df=df: stage(df, f"table-{n}", ["data_source"]) for n, df in tables]),
             )
         )
+
+        def keep(name: str, provider: str) -> None:
+            mine = F.col("data_source") == provider
+            if name in GAME_TABLES:
+                store.replace_games(name, staged[name].filter(mine), listed.filter(mine), part=provider)
+            else:
+                self._upsert(store, name, staged[name].filter(mine), part=provider)
+
         for level in levels:
-            run_concurrently(
-                [
-                    lambda n=n, p=p: store.upsert(
-                        n, staged[n].filter(F.col("data_source") == p), TABLE_KEYS[n], part=p
-                    )
-                    for n, _ in level
-                    for p in self.providers
-                ]
-            )
+            run_concurrently([lambda n=n, p=p: keep(n, p) for n, _ in level for p in self.providers])
         store.write("quarantined_games", self.quarantine())
         if self.frames.partial is not None:  # games loaded without their players
             store.write("partial_games", self.frames.partial)

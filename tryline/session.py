@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,9 +52,30 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), *parts)
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one run's output."""
-    return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_runs(spark: SparkSession) -> Iterator[None]:
+    """Remove the run folders that the block makes when it ends. DataFrames
+    over them can't be read any more, so results have to be stored elsewhere."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -90,5 +114,5 @@ def run_concurrently(tasks: list, workers: int = 4) -> list:
     if len(tasks) <= 1 or workers <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(copy_context().run, t) for t in tasks]
         return [f.result() for f in futures]

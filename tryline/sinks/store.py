@@ -22,6 +22,8 @@ from tryline.operators.keyed import latest_by_key, upsert
 from tryline.sinks.buckets import BucketedTable, bucket_of
 
 SHARED = "_shared"
+#: Hash buckets of one season in tables that are replaced by game.
+SEASON_BUCKETS = 16
 
 
 class KeyedStore:
@@ -125,6 +127,27 @@ class KeyedStore:
         self.metrics.append({"table_name": name, "part": part or SHARED, "offered": counts[0], "written": counts[1]})
         return table.read() if table.exists() else self.spark.createDataFrame([], merged.schema)
 
+    def replace_games(self, name: str, rows: DataFrame, games: DataFrame, part: str | None = None) -> None:
+        """Make ``rows`` all that part of a table holds of some games.
+
+        ``games`` lists their ``game_id`` with each ``season`` (a year) that
+        the games have or had, ``rows`` carry both columns. The table is split
+        by season first, so that other seasons' files stay as they are.
+        """
+        table = BucketedTable(self.spark, self._part_dir(name, part))
+        bucket = F.col("season") * SEASON_BUCKETS + bucket_of("game_id", SEASON_BUCKETS)
+        touched = sorted(r[0] for r in games.select(bucket.alias("b")).distinct().collect())  # SEASON_BUCKETS a season
+        count = 0
+        if touched:
+            counted = Observation(f"rows_{name}_{part or SHARED}_{uuid.uuid4().hex[:8]}")
+            rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
+            if table.exists():
+                kept = table.read(touched).join(games.select("game_id"), "game_id", "left_anti")
+                rows = rows.unionByName(kept, allowMissingColumns=True)
+            table.replace(table.next_id(), rows, touched, bucket)
+            count = int(counted.get.get("rows", 0))
+        self.metrics.append({"table_name": name, "part": part or SHARED, "offered": count, "written": count})
+
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
         """Plain insert: the new rows go to a folder of their own, so an
         append writes only what it adds; readers union every finished one."""

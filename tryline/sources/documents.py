@@ -76,13 +76,18 @@ def game_key(path: Column | str = "path", provider: Column | str = "provider", k
 def complete_json(body: Column | str, top_level_array: bool = False) -> Column:
     """Whether ``body`` is one complete JSON object (or array) and no more.
 
-    As the only element of an array around it, it is a valid array of length
-    one; truncated text, text after the value and a second value are not.
+    Two readings have to agree: as the only element of an array around it, it
+    makes an array of length one, which text after the value, a second value
+    and truncated text do not; and as the field of an object it passes the
+    strict parser, which refuses single quotes, raw line breaks in strings and
+    brackets that close too early.
     """
     body = F.col(body) if isinstance(body, str) else body
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    as_field = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "broken string", strict)
     opened = F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith("[" if top_level_array else "{")
-    return F.coalesce(alone & opened, F.lit(False))
+    return F.coalesce(alone & opened & as_field["broken"].isNull(), F.lit(False))
 
 
 def parse_document(body: Column | str, schema_ddl: str, top_level_array: bool) -> tuple[Column, Column]:

@@ -32,6 +32,12 @@ class Catalog:
             self._cache[name] = self.spark.read.parquet(self.path(name))
         return self._cache[name]
 
+    def replaced(self, name: str, table: DataFrame) -> "Catalog":
+        """The same tables but for one."""
+        other = Catalog(self.spark, self.root)
+        other._cache = {**self._cache, name: table}
+        return other
+
     def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
         """Table ``name`` as a file stream with the table's schema. A table
         stored as one file is streamed from its folder with a file-name
