@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id
 from tryline.operators import sides
-from tryline.plans import fixtures, images, incremental, quality, ratings, reference, seasons, timeline, winprob
+from tryline.plans import (
+    fixtures, images, incremental, quality, ratings, reference, refits, seasons, strength, timeline, winprob,
+)
 from tryline.plans.feeds import PROVIDERS
 from tryline.plans.model import GAME_COLUMNS, MatchModel, StoredModel
 from tryline.session import run_path, temporary_runs
@@ -17,6 +19,7 @@ from tryline.settings import DEFAULT, Settings
 from tryline.sinks.store import KeyedStore
 from tryline.sources import directory, documents
 from tryline.sources.coefficients import model_coefficient_vectors as _vectors
+from tryline.sources.coefficients import read_coefficient_folder
 from tryline.sources.tables import Catalog
 from tryline.operators.ontology import provider_ontology as _provider_ontology
 from tryline.operators.ontology import unmapped_actions as _unmapped
@@ -60,6 +63,15 @@ def build_feed_manifest(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, "mlr-manifest").write("mlr_manifest", manifest)
 
 
+def list_landed_files(spark: SparkSession, root: str, prefix: str = "", suffix: str = ".json") -> DataFrame:
+    """Put every current file into storage and list what lies there."""
+    folder = _folder(spark, "landed-files", DEFAULT)
+    written = documents.store_files(documents.latest_feed_files(_catalog(spark, root).feed_files), folder)
+    if not written:
+        return spark.createDataFrame([], "path string, n_bytes bigint")
+    return documents.list_files(spark, folder, prefix, suffix)
+
+
 def manifest_games(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned endpoint manifest."""
     m = documents.manifest_games(_catalog(spark, root).feed_manifest)
@@ -302,9 +314,50 @@ def squad_value(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
     )
 
 
+def squad_value_at_kickoff(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Value of each team's listed players at the prices known at kickoff."""
+    model = _model(spark, root).prepare("games", "players")
+    return fixtures.squad_value_at_kickoff(model.games(), model.rosters(), _catalog(spark, root).price_updates, settings.squad_size)
+
+
 # ------------------------------------------------------------------ seasons
 
 
+def _provider_games(model: MatchModel) -> DataFrame:
+    return model.game_rows().select(*GAME_COLUMNS, F.col("provider").alias("data_source"))
+
+
+def _counted_results(model: MatchModel) -> DataFrame:
+    games = _provider_games(model)
+    return strength.counted_results(games, seasons.finished_games(games, model.catalog.status_map))
+
+
+def team_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's rating in points, from all results of its provider."""
+    return strength.team_strength(_counted_results(_model(spark, root)))
+
+
+def forecast_games(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of every game from the results known before its month."""
+    model = _model(spark, root)
+    return strength.forecast_games(_provider_games(model), _counted_results(model))
+
+
+def action_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of every player action with subtotals by provider, league, team
+    and position."""
+    model = _model(spark, root).prepare("games", "players", "player_stats")
+    return seasons.action_totals(model.player_actions(), model.games(), model.rosters())
+
+
+def active_athletes(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Different players of each provider's games in the last ``days`` days,
+    from stored daily summaries."""
+    model = _model(spark, root).prepare("games", "players")
+    daily = seasons.daily_athletes(_provider_games(model), model.rosters())
+    return seasons.active_athletes(_store(spark, "active-athletes").write("daily_athletes", daily), days)
+
+
 def league_standings(spark: SparkSession, root: str) -> DataFrame:
     """League table of every season with each team's results and form."""
     return seasons.league_standings(_model(spark, root).games(), _catalog(spark, root).status_map)
@@ -324,6 +377,18 @@ def load_reference_tables(spark: SparkSession, root: str) -> DataFrame:
     return reference.load_reference_tables(_catalog(spark, root), _store(spark, "reference"))
 
 
+def refresh_rating_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the rating cut-offs from all games and put them into the
+    stored threshold table, whose points and other rows stay. Keys with an
+    unknown impact are written aside."""
+    cat, store = _catalog(spark, root), _store(spark, "thresholds")
+    store.upsert("power_ranking_coefficients", ratings.threshold_table(cat.rating_thresholds), refits.THRESHOLD_KEY)
+    store.write("unknown_impacts", ratings.unknown_impacts(cat.rating_thresholds))
+    cuts = store.write("rating_cut_offs", refits.rating_cut_offs(MatchModel(cat, PROVIDERS, DEFAULT.mlr), cat.rating_thresholds))
+    store.upsert("power_ranking_coefficients", cuts.drop("impact", "n_rows"), refits.THRESHOLD_KEY)
+    return cuts
+
+
 def recent_games(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Loaded games inside the look-back window."""
     g = ratings.recent_games(_model(spark, root).games(), settings.as_of, settings.look_back_days)
@@ -593,6 +658,46 @@ def win_probability_batch(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("game_key", "event_id", "game_time", "home_prob", "away_prob")
 
 
+def _first_sport(xp_weights: DataFrame) -> str | None:
+    return xp_weights.agg(F.min("sports_id")).first()[0]
+
+
+def fit_win_probability_model(spark: SparkSession, root: str, sports_id: str | None = None) -> DataFrame:
+    """Refit each competition's win-probability coefficients, write them as
+    coefficient files and load these into the keyed coefficient table."""
+    cat, store = _catalog(spark, root), _store(spark, "fitted-model")
+    sport = sports_id or _first_sport(cat.xp_weights)
+    fitted = store.write("fitted_coefficients", refits.fit_win_probability(cat, sport))
+    files = f"{store.root}/coefficient-files"
+    lines = refits.coefficient_lines(fitted)
+    lines.repartition("competition_name").write.partitionBy("competition_name").csv(files)
+    if not fitted.isEmpty():
+        store.upsert("in_game_model_coefficients", _vectors(read_coefficient_folder(spark, files, sport)), ["sport_id", "competition_id", "coefficient"])
+    return fitted
+
+
+def refresh_xp_weights(spark: SparkSession, root: str, sports_id: str | None = None) -> DataFrame:
+    """Re-estimate what each live action is worth and put it into the stored
+    weight table, whose other rows stay."""
+    cat, store = _catalog(spark, root), _store(spark, "xp-weights")
+    store.upsert("xp_ratings", reference.xp_ratings(cat.xp_weights), ["sports_id", "action"])
+    values = refits.action_values(cat).select(F.lit(sports_id or _first_sport(cat.xp_weights)).alias("sports_id"), "action", "events", "xp_rating")
+    values = store.write("action_values", values)
+    store.upsert("xp_ratings", values.drop("events"), ["sports_id", "action"])
+    return values
+
+
+def win_probability_calibration(spark: SparkSession, root: str, competition_id: str | None = None, sports_id: str | None = None) -> DataFrame:
+    """In-game win probabilities against final results."""
+    cat = _catalog(spark, root)
+    first = cat.model_coefficients.agg(F.min(F.struct("competition_id", "sport_id"))).first()[0]
+    live = winprob.LiveModel(
+        cat.timeline_events, cat.xp_weights, cat.model_coefficients, timeline.results_sides(cat),
+        competition_id or first and first["competition_id"], sports_id or first and first["sport_id"], DEFAULT.prior,
+    )
+    return winprob.calibration(live.probabilities(), refits.finished_results(cat))
+
+
 # ------------------------------------------------------------------ streams
 
 
@@ -613,6 +718,27 @@ def stream_live_events(spark: SparkSession, root: str, settings: Settings = DEFA
     return stream.table("live_events").select(*timeline.LIVE_FACT_COLUMNS)
 
 
+def stream_play_spells(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stream the live event feed into the table of spells of play."""
+    from tryline.streaming.live import play_spells_stream
+
+    out, events = _folder(spark, "stream-play-spells", settings), _event_stream(spark, root)
+    stream = play_spells_stream(spark, out, events.schema)
+    stream.run(events, f"{out}/checkpoint").awaitTermination()
+    return stream.table("play_spells")
+
+
+def stream_silent_games(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stream the live event feed and report where it fell silent before a
+    game was over."""
+    from tryline.streaming.live import arrival_gaps_stream
+
+    out, events = _folder(spark, "stream-silent-games", settings), _event_stream(spark, root)
+    stream = arrival_gaps_stream(spark, out, events.schema)
+    stream.run(events, f"{out}/checkpoint").awaitTermination()
+    return timeline.silent_games(stream.table("arrival_gaps")).select("game_key", "silent_since", "last_minute", "resumed_at")
+
+
 def _win_probability_stream(spark: SparkSession, root: str, settings: Settings = DEFAULT):
     from tryline.streaming.live import win_probability_stream
 

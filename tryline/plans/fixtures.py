@@ -182,6 +182,30 @@ def squad_value(model: MatchModel, price_updates: DataFrame, year: int, k: int =
     return kept.select("team_id", "game_id", F.row_number().over(w_seq).alias("seq"), "value")
 
 
+def squad_value_at_kickoff(games: DataFrame, rosters: DataFrame, price_updates: DataFrame, k: int = 23) -> DataFrame:
+    """Sum of the ``k`` highest prices of each team's listed players, as known
+    when the game kicked off.
+
+    Updates and games of a player are put in one order of time, so that a
+    single pass carries the latest price to every kickoff. An update at the
+    kickoff itself counts; null prices leave the older one standing.
+    """
+    updates = price_updates.filter("updated_price IS NOT NULL").select(
+        stable_id("source_athlete_id", F.col("data_source")).alias("athlete_id"), F.col("updated_at").cast("timestamp_ntz").alias("at"),
+        F.lit(0).alias("is_game"), "price_id", F.col("updated_price").alias("price"), F.lit(None).cast("string").alias("game_id"), F.lit(None).cast("string").alias("team_id"),
+    )
+    listed = rosters.select("game_id", "team_id", "athlete_id").distinct().join(games.filter("kickoff_time IS NOT NULL").select("game_id", "kickoff_time"), "game_id")
+    kickoffs = listed.select(
+        "athlete_id", F.col("kickoff_time").alias("at"), F.lit(1).alias("is_game"), F.lit(None).cast("long").alias("price_id"), F.lit(None).cast("double").alias("price"), "game_id", "team_id"
+    )
+    order = Window.partitionBy("athlete_id").orderBy("at", "is_game", "price_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = updates.unionByName(kickoffs).withColumn("price", F.last("price", ignorenulls=True).over(order)).filter("is_game = 1")
+    prices = F.sort_array(F.collect_list("price"), asc=False)  # a team lists a few dozen players
+    teams = known.groupBy("team_id", "game_id").agg(F.count("price").alias("priced"), prices.alias("prices"))
+    value = F.aggregate(F.slice("prices", 1, k), F.lit(0.0), lambda total, price: total + price)
+    return teams.select("team_id", "game_id", "priced", F.when(F.col("priced") > 0, value).alias("value"))
+
+
 # SQL of ``latest_game_odds`` over a table named ``game_odds``; the game id
 # is the UUIDv5 (DNS namespace) of source_game_id followed by data_source.
 LATEST_GAME_ODDS_SQL = f"""

@@ -151,7 +151,7 @@ def rating_cut_offs(model: MatchModel, rating_thresholds: DataFrame) -> DataFram
     zeros = keys.join(seen, THRESHOLD_KEY, "left").select(*THRESHOLD_KEY, F.lit(0.0).alias("n"), (F.col("n_rows") - F.coalesce("seen", F.lit(0))).alias("times"))
     values = known.select(*zeros.columns).union(zeros.filter("times > 0"))
     shares = sorted({p for own in CUT_OFFS.values() for p in own.values()})
-    cuts = values.groupBy(*THRESHOLD_KEY).agg(F.percentile("n", F.array(*map(F.lit, shares)), "times").alias("cuts"))
+    cuts = values.groupBy(*THRESHOLD_KEY).agg(F.percentile("n", F.array(*map(F.lit, shares)), F.col("times")).alias("cuts"))
 
     def cut(name: str):
         good, bad = (F.get("cuts", F.lit(shares.index(CUT_OFFS[impact][name]))) for impact in ("Positive", "Negative"))

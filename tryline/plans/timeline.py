@@ -9,7 +9,7 @@ never changes a result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tryline.functions.ids import stable_id, stable_id_sql
@@ -67,6 +67,50 @@ def latest_live_event(timeline_events: DataFrame) -> DataFrame:
     return latest_by(timeline_events.select(*cols), ["game_key"], event_order(descending=True)).drop("time_of_day")
 
 
+def play_spells(timeline_events: DataFrame, gap_ms: int = 30_000) -> DataFrame:
+    """Each game's spells of play: runs of events without a gap of more than
+    ``gap_ms`` between neighbours, with the points scored since the spell
+    before."""
+    order = Window.partitionBy("game_key").orderBy(*EVENT_ORDER)
+    events = unique_events(timeline_events)
+    starts = F.coalesce(F.col("match_time_ms") - F.lag("match_time_ms").over(order) > gap_ms, F.lit(True))
+    events = events.withColumn("starts", starts.cast("int"))
+    events = events.withColumn("spell", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    last = F.max_by(F.struct("home_team_score", "away_team_score"), F.struct(*EVENT_ORDER))
+    spells = events.groupBy("game_key", "spell").agg(
+        F.min("match_time_ms").alias("start_ms"), F.max("match_time_ms").alias("end_ms"), F.count("*").alias("events"), last.alias("score")
+    )
+    before = F.lag("score").over(Window.partitionBy("game_key").orderBy("spell"))
+    points = [(F.col(f"score.{side}_team_score") - F.coalesce(before[f"{side}_team_score"], F.lit(0))).alias(f"{side}_points") for side in ("home", "away")]
+    return spells.select("game_key", "start_ms", "end_ms", "events", *points)
+
+
+def arrival_gaps(arrivals: DataFrame, limit_seconds: int = 120) -> DataFrame:
+    """Arrivals of a game after which nothing came for more than the limit, or
+    nothing yet, with the greatest match minute received by then.
+
+    ``resumed_at`` is null for the last arrival of a game; whether that is a
+    silence depends on how far the rest of the feed has come.
+    """
+    own = arrivals.groupBy("game_key", "received_at").agg(F.max("match_time").alias("match_time"))
+    order = Window.partitionBy("game_key").orderBy("received_at")
+    gaps = own.select(
+        "game_key", F.col("received_at").alias("silent_since"),
+        F.max("match_time").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("last_minute"),
+        F.lead("received_at").over(order).alias("resumed_at"),
+    )
+    silent = F.col("resumed_at").isNull() | (F.col("resumed_at") > F.col("silent_since") + F.make_dt_interval(secs=F.lit(limit_seconds)))
+    return gaps.filter(silent)
+
+
+def silent_games(gaps: DataFrame, limit_seconds: int = 120, full_time: float = 80.0) -> DataFrame:
+    """The silences among ``arrival_gaps`` of all games. Without a next arrival
+    it takes another game's arrival beyond the limit."""
+    newest = gaps.agg(F.max("silent_since").alias("newest"))  # every game's last arrival is there
+    late = F.coalesce("resumed_at", "newest") > F.col("silent_since") + F.make_dt_interval(secs=F.lit(limit_seconds))
+    return gaps.join(F.broadcast(newest)).filter(late & (F.col("last_minute") < full_time)).drop("newest")
+
+
 def action_vocabulary(timeline_events: DataFrame) -> DataFrame:
     """Distinct live action labels with the number of events carrying each."""
     ev = unique_events(timeline_events)

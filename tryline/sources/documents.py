@@ -10,6 +10,11 @@ was a complete JSON document.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -176,14 +181,36 @@ def document_flags(current: DataFrame) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every object path under ``root`` (optionally matching ``glob``), read
-    through the binary-file source with only the path selected, so object
-    contents are never fetched."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root).select("path")
+def list_files(spark: SparkSession, root: str, prefix: str = "", suffix: str = "") -> DataFrame:
+    """``path`` (relative to ``root``) and ``n_bytes`` of every file under a
+    folder whose relative path starts with ``prefix`` and ends with ``suffix``.
+    Only the listing is read, never a file's content. Like all of Spark's file
+    sources it skips names that start with ``_`` or ``.``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    base = spark._jvm.org.apache.hadoop.fs.Path(root)
+    base = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base).toString()
+    named = files.select(F.substring("path", F.lit(len(base) + 2), F.length("path")).alias("path"), F.col("length").alias("n_bytes"))
+    return named.filter(F.col("path").startswith(prefix) & F.col("path").endswith(suffix))
+
+
+def store_files(current: DataFrame, root: str) -> int:
+    """Write each row's ``body`` as a UTF-8 file at its ``path`` under a folder
+    that all executors reach; returns the number of files. A repeated task
+    writes the same files again."""
+    address = root if re.match(r"\w[\w+.-]*:", root) else f"file://{root}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(address)
+        for batch in batches:
+            for path, body in zip(batch.column("path").to_pylist(), batch.column("body").to_pylist()):
+                place = f"{folder}/{path}"
+                system.create_dir(place.rsplit("/", 1)[0], recursive=True)
+                with system.open_output_stream(place) as file:
+                    file.write((body or "").encode())
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["files"])
+
+    written = current.select("path", "body").mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0]
+    return written or 0
 
 
 def mlr_file_manifest(feed_files: DataFrame) -> DataFrame:

@@ -51,6 +51,32 @@ def live_events_stream(
     )
 
 
+def play_spells_stream(
+    spark: SparkSession, root: str, event_schema: StructType, gap_ms: int = 30_000, buckets: int = 64, expire_after: str | None = "6 hours"
+) -> GameStream:
+    """Spells of play (``play_spells``). A late event can extend or join
+    spells, so a game's rows are recomputed when one arrives."""
+    return GameStream(
+        spark, root, event_schema, ["game_key", "event_id"], [F.col("received_at").asc(), F.col("arrival_id").asc()], F.col("game_key"),
+        {"play_spells": lambda s: timeline.play_spells(s, gap_ms).withColumn("_game", F.col("game_key"))},
+        buckets, "received_at", expire_after,
+    )
+
+
+def arrival_gaps_stream(
+    spark: SparkSession, root: str, event_schema: StructType, limit_seconds: int = 120, buckets: int = 64, expire_after: str | None = "6 hours"
+) -> GameStream:
+    """Gaps in each game's arrivals (``arrival_gaps``). State keeps one row per
+    game and time of arrival, that with the greatest match minute; the feed's
+    own time decides at reading which open gaps are silences
+    (:func:`tryline.plans.timeline.silent_games`)."""
+    return GameStream(
+        spark, root, event_schema, ["game_key", "received_at"], [F.col("match_time").desc_nulls_last(), F.col("arrival_id").asc()], F.col("game_key"),
+        {"arrival_gaps": lambda s: timeline.arrival_gaps(s, limit_seconds).withColumn("_game", F.col("game_key"))},
+        buckets, "received_at", expire_after,
+    )
+
+
 def win_probability_stream(
     spark: SparkSession,
     root: str,
