@@ -181,23 +181,44 @@ def document_flags(current: DataFrame) -> DataFrame:
     )
 
 
+def _address(root: str) -> str:
+    return root if re.match(r"\w[\w+.-]*:", root) else f"file://{root}"
+
+
 def list_files(spark: SparkSession, root: str, prefix: str = "", suffix: str = "") -> DataFrame:
     """``path`` (relative to ``root``) and ``n_bytes`` of every file under a
     folder whose relative path starts with ``prefix`` and ends with ``suffix``.
-    Only the listing is read, never a file's content. Like all of Spark's file
-    sources it skips names that start with ``_`` or ``.``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    base = spark._jvm.org.apache.hadoop.fs.Path(root)
-    base = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base).toString()
-    named = files.select(F.substring("path", F.lit(len(base) + 2), F.length("path")).alias("path"), F.col("length").alias("n_bytes"))
-    return named.filter(F.col("path").startswith(prefix) & F.col("path").endswith(suffix))
+
+    Folders are listed level by level, each level side by side, so a large
+    landing zone isn't walked by one machine. Spark's own file source won't do:
+    it leaves out empty files.
+    """
+    address = _address(root)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(address)
+        base = base.rstrip("/")
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+                rows = [[f.path[len(base) + 1 :] for f in found], [f.size or 0 for f in found], [f.type == fs.FileType.Directory for f in found]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.string(), pa.int64(), pa.bool_()))], ["path", "n_bytes", "folder"])
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    level, files = spark.createDataFrame([("",)], "path string"), None
+    while not level.isEmpty():
+        found = stage(level.repartition(parts, "path").mapInArrow(listed, "path string, n_bytes bigint, folder boolean"), "listing")
+        own = found.filter(~F.col("folder") & F.col("path").startswith(prefix) & F.col("path").endswith(suffix)).drop("folder")
+        files = own if files is None else files.union(own)
+        level = found.filter("folder").select("path")
+    return files
 
 
 def store_files(current: DataFrame, root: str) -> int:
     """Write each row's ``body`` as a UTF-8 file at its ``path`` under a folder
     that all executors reach; returns the number of files. A repeated task
     writes the same files again."""
-    address = root if re.match(r"\w[\w+.-]*:", root) else f"file://{root}"
+    address = _address(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = fs.FileSystem.from_uri(address)
