@@ -42,3 +42,14 @@ def test_copies_of_an_article_keep_their_text(spark):
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     got = {r.page_id: r.text for r in extract_text(pages).collect()}
     assert got == {k: text for k in range(6)} | {10 + k: f"Title {k}\n{text}" for k in range(6)}
+
+
+def test_main_text_stays():
+    story = "<p>The harbour was quiet that morning.</p>"
+    text = "The harbour was quiet that morning."
+    for page in (f'<div class="content has-sidebar">{story}</div>', f'<section class="social-history">{story}</section>', f'<div class="-">{story}</div>'):
+        assert [body for body, _ in text_blocks(page)] == [text]
+    assert text_blocks(f'<div class="x cookie-notice">{story}</div>') == []
+    beside = f"<article><p>Read more</p></article><div>{story}</div>"
+    assert text in [body for body, _ in text_blocks(beside)]
+    assert [body for body, _ in text_blocks(f"<article>{story}</article><div>Open today</div>")] == [text]

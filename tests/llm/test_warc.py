@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import struct
+
 import hashlib
 
 import pytest
 
+import zstandard
 from tryline.llm import warc
 
 DATE = "2024-01-01T00:00:00Z"
@@ -42,3 +45,39 @@ def test_broken_archives_are_refused(tmp_path):
     for broken in (records[0][:-5], records[0].replace(b"payload 0", b"payload X", 1), records[0].replace(b"WARC-Date", b"Date"), b"HTTP/1.1\r\n\r\n"):
         with pytest.raises(warc.WarcError):
             warc.decode_record(broken)
+
+
+def test_urls_stay_as_they_are():
+    for url in ("http://a/%20b", "http://a/b c", "http://a/100%", "http://a/\u2028\r\n\u00e9", ""):
+        record = warc.encode_record(1, url, b"x", hashlib.sha256(b"x").hexdigest(), None, "2024-01-01T00:00:00Z")
+        assert warc.decode_record(record)[1] == url
+    assert b"WARC-Target-URI: http://a/%20b\r\n" in warc.encode_record(1, "http://a/%20b", b"", "", None, "d")
+
+
+def test_each_missing_header_is_an_error():
+    record = warc.encode_record(1, "u", b"x", hashlib.sha256(b"x").hexdigest(), None, "2024-01-01T00:00:00Z")
+    for name in (b"WARC-Type", b"WARC-Record-ID", b"WARC-Date", b"WARC-Payload-Digest", b"Content-Length"):
+        start = record.index(name + b": ")
+        with pytest.raises(warc.WarcError):
+            warc.decode_record(record[:start] + record[record.index(b"\r\n", start) + 2 :])
+    http = record.rindex(b"Content-Length")
+    with pytest.raises(warc.WarcError):
+        warc.decode_record(record[:http] + b"Content-Lengte" + record[http + 14 :])
+
+
+def test_compressed_dictionary(tmp_path):
+    words = [f"record {k} of the archive with some words {k * 7}".encode() for k in range(2000)]
+    dictionary = zstandard.train_dictionary(2048, words)
+    content = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    frames = [zstandard.ZstdCompressor(dict_data=dictionary).compress(w) for w in words[:5]]
+    (tmp_path / "a.warc.zst").write_bytes(struct.pack("<II", warc.DICTIONARY_FRAME, len(content)) + content + b"".join(frames))
+    assert list(warc.read_archive(f"file://{tmp_path}/a.warc.zst")) == words[:5]
+
+
+def test_archives_on_disk_start_with_the_dictionary(tmp_path):
+    writer = warc.ArchiveWriter(f"file://{tmp_path}")
+    writer.add(b"record")
+    path, records = writer.close()
+    with open(path.removeprefix("file://"), "rb") as file:
+        assert struct.unpack("<I", file.read(4))[0] == warc.DICTIONARY_FRAME and records == 1
+    assert list(warc.read_archive(path)) == [b"record"]

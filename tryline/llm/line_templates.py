@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tryline.llm.spans import unused
 from tryline.session import stage
 
 #: Leading tokens that lead to a leaf.
@@ -84,11 +85,12 @@ def drop_template_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     the same lines, and null and empty texts stay as they are.
     """
     docs = docs.drop("dropped_lines")
+    places_name, doc_name = unused(docs, "template_places", "template_doc")
     lines = template_lines(docs, text, doc_id, min_documents).where("doc != keeper")
-    places = lines.groupBy("doc").agg(F.collect_set("place").alias("template_places")).withColumnRenamed("doc", "template_doc")
-    joined = docs.join(places.hint("shuffle_hash"), F.struct(*_key(text, doc_id)) == F.col("template_doc"), "left")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("template_places", k)), "\n")
+    places = lines.groupBy("doc").agg(F.collect_set("place").alias(places_name)).withColumnRenamed("doc", doc_name)
+    joined = docs.join(places.hint("shuffle_hash"), F.struct(*_key(text, doc_id)) == F.col(doc_name), "left")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains(places_name, k)), "\n")
     return joined.select(
-        *(F.when(F.col("template_places").isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else F.col(c) for c in docs.columns),
-        F.coalesce(F.size("template_places"), F.lit(0)).alias("dropped_lines"),
+        *(F.when(F.col(places_name).isNull(), F.col(text)).otherwise(kept).alias(c) if c == text else F.col(c) for c in docs.columns),
+        F.coalesce(F.size(places_name), F.lit(0)).alias("dropped_lines"),
     )

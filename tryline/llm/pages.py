@@ -45,6 +45,14 @@ CONTAINERS = {"center", "details", "div", "dl", "fieldset", "figure", "header",
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+def _marked(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is not the article. A
+    name of several words (``cookie-notice``) has to consist of such words:
+    ``has-sidebar`` and ``social-history`` can hold the article."""
+    names = (name for m in NAMED.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
+    return any(DROPPED_NAMES.issuperset(filter(None, re.split("[_-]+", name))) and name.strip("_-") for name in names)
+
+
 class _Element:
     __slots__ = ("tag", "start", "dropped", "article", "blocks")
 
@@ -100,16 +108,16 @@ def text_blocks(page: str) -> list[tuple[str, list[int]]]:
                     depth -= 1
                 close(len(open_) - 1 - depth, token.start())
             parent = open_[-1]
-            named = {w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else set()
-            dropped = parent.dropped or tag in DROPPED or bool(named & DROPPED_NAMES) and tag not in ("html", "body", "article", "main") or tag == "header" and not parent.article
+            dropped = parent.dropped or tag in DROPPED or _marked(attributes) and tag not in ("html", "body", "article", "main") or tag == "header" and not parent.article
             open_.append(_Element(tag, token.start(), dropped, parent.article or tag in ("article", "main"), len(blocks)))
             if tag in RAW:
                 end = re.compile(f"</{tag}", re.I).search(page, token.end())
                 skip_to = end.start() if end else len(page)
     flush()
     close(len(open_) - 1, len(page))
-    # With an article on the page, what stands outside it is not main text.
-    inside = any(article for _, _, article in blocks)
+    # What stands outside an article is not main text, unless it is the longer
+    # part: then the article elements are teasers beside it.
+    inside = sum(len(body) if article else -len(body) for body, _, article in blocks) > 0
     return [(body, around) for body, around, article in blocks if article or not inside]
 
 
@@ -143,8 +151,9 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url") -> Data
 
     Character references are decoded and white space inside a block becomes one
     space. A null or empty page has an empty text. Equal pages of a host count
-    once towards its templates, and repeated rows get the same text. ``host``
-    and ``text`` columns of ``pages`` are replaced and left out.
+    once towards its templates, and repeated rows get the same text. Columns
+    ``host``, ``path``, ``blocks`` and ``page_hash`` of ``pages`` are left out,
+    ``text`` is replaced.
     """
     pages = pages.drop("host", "path", "text", "blocks", "page_hash")
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tryline.llm.spans import unused
 from tryline.session import stage
 
 #: Repeated passages are found by windows of this many words.
@@ -109,9 +110,10 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     characters = F.struct(*(_count(body, c).alias(name) for name, c in (("n_symbols", SYMBOLS), ("n_marks", MARKS), ("n_capitals", r"\p{Lu}"))))
     names = ["n_words", "word_chars", "n_repeat_words", "n_doubles", "n_lines", "n_dup_lines", "n_symbols", "n_marks", "n_capitals"]
     docs = docs.drop(*names)
+    w, l, c = unused(docs, "of_words", "of_lines", "of_characters")
     # A generator runs once for each row, however many of its columns are used.
-    counts = docs.select("*", F.inline(F.array(F.struct(of_words.alias("w"), of_lines.alias("l"), characters.alias("c")))))
-    return counts.select(*docs.columns, *(F.col(f"{part}.{n}").cast("long").alias(n) for part, own in (("w", names[:4]), ("l", names[4:6]), ("c", names[6:])) for n in own))
+    counts = docs.select("*", F.inline(F.array(F.struct(of_words.alias(w), of_lines.alias(l), characters.alias(c)))))
+    return counts.select(*docs.columns, *(F.col(part)[n].cast("long").alias(n) for part, own in ((w, names[:4]), (l, names[4:6]), (c, names[6:])) for n in own))
 
 
 def with_ratios(counts: DataFrame) -> DataFrame:

@@ -18,6 +18,17 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    result = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        result.append(name)
+    return result
+
+
 def bytes_outside(excluded: list[tuple[int, int]]) -> np.ndarray:
     """Marks all byte values outside the given ranges (ends included)."""
     inside = np.ones(256, bool)

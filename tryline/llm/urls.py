@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tryline.llm.spans import unused
 from tryline.session import stage
 
 #: Words of advertising, gambling, pharmacy, adult and spam hosts.
@@ -134,10 +135,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     scores = tokens.select("host", "shape", "word").join(seen.select("word", odds.alias("odds")), "word").groupBy("host", "shape").agg(F.sum("odds").alias("odds"))
 
     rule, verdict = _ruled(rules)
-    shape = F.regexp_replace("path", r"\p{N}+", "0")
+    shape, found = unused(pages, "shape", "odds")
+    scores = scores.withColumnsRenamed({"shape": shape, "odds": found})
     return (
-        pages.withColumn("shape", shape).join(scores, ["host", "shape"], "left")
-        .withColumn("unwanted_score", F.coalesce("odds", F.lit(0.0)) + base)
+        pages.withColumn(shape, F.regexp_replace("path", r"\p{N}+", "0")).join(scores, ["host", shape], "left")
+        .withColumn("unwanted_score", F.coalesce(found, F.lit(0.0)) + base)
         .withColumn("rule", rule)
         .withColumn("verdict", F.coalesce(verdict, F.when(F.col("unwanted_score") > 0, "block").otherwise("allow")))
         .select(*pages.columns, "rule", "unwanted_score", "verdict")

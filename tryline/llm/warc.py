@@ -13,6 +13,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import zstandard
@@ -39,6 +40,14 @@ class WarcError(ValueError):
     """An archive or record that does not follow the format."""
 
 
+#: Characters that end or blur a header line.
+UNSAFE = re.compile(r"[\x00-\x20\x7f\x85\u2028\u2029]")
+
+
+def _line_safe(url: str, more: str) -> str:
+    return re.sub(f"{UNSAFE.pattern[:-1]}{more}]", lambda m: "".join(f"%{b:02X}" for b in m[0].encode()), url)
+
+
 def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One record: a response with its payload, or a revisit without."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -48,8 +57,9 @@ def encode_record(page_id: int | None, url: str | None, payload: bytes, digest:
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url} {digest}')}>",
         "WARC-Date": date,
-        # A URL can hold what a header line cannot.
-        "WARC-Target-URI": None if url is None else re.sub(r"[\x00-\x20%\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
+        "WARC-Target-URI": None if url is None else _line_safe(url, ""),
+        # A URL can hold what a header line cannot; this form can be undone.
+        "X-Original-URI": _line_safe(url, "%") if url and UNSAFE.search(url) else None,
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
         "X-Page-ID": page_id,
@@ -68,18 +78,19 @@ def decode_record(record: bytes) -> tuple:
     if lines[0] != "WARC/1.1" or not gap or any(": " not in line for line in lines[1:]):
         raise WarcError(f"no WARC/1.1 header: {record[:60]!r}")
     fields = dict(line.split(": ", 1) for line in lines[1:])
-    if missing := {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} - fields.keys():
+    if missing := {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Payload-Digest", "Content-Length"} - fields.keys():
         raise WarcError(f"missing header fields: {sorted(missing)}")
-    if len(rest) != int(fields["Content-Length"]) + 4 or not rest.endswith(b"\r\n\r\n"):
+    if not fields["Content-Length"].isdecimal() or len(rest) != int(fields["Content-Length"]) + 4 or not rest.endswith(b"\r\n\r\n"):
         raise WarcError(f"{fields['WARC-Record-ID']}: block of {len(rest) - 4} bytes, {fields['Content-Length']} stated")
     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    size = int(re.search(rb"\r\nContent-Length: (\d+)", http + b"\r\n")[1])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
+    stated = re.search(rb"\r\nContent-Length: (\d+)\r\n", http + b"\r\n")
+    if not stated:
+        raise WarcError(f"{fields['WARC-Record-ID']}: the response does not state the payload's length")
+    size, digest = int(stated[1]), fields["WARC-Payload-Digest"].removeprefix("sha256:")
     if fields["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise WarcError(f"{fields['WARC-Record-ID']}: the payload differs from its length or digest")
-    number = lambda name: int(fields[name]) if name in fields else None
-    url = fields.get("WARC-Target-URI")
-    url = url and re.sub(r"%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), url)
+    number = lambda name: int(fields[name]) if fields.get(name, "").lstrip("-").isdecimal() else None
+    url = unquote(fields["X-Original-URI"]) if "X-Original-URI" in fields else fields.get("WARC-Target-URI")
     return number("X-Page-ID"), url, fields["WARC-Type"], number("X-Refers-To-Page-ID"), digest, size, payload
 
 
@@ -90,7 +101,7 @@ class ArchiveWriter:
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"  # each attempt at a task writes its own
-        self.path, self.file = f"{folder}/{name}", system.open_output_stream(f"{path}/{name}")
+        self.path, self.file = f"{folder}/{name}", system.open_output_stream(f"{path}/{name}", compression=None)
         self.waiting: list[bytes] = []
         self.size, self.records, self.compressor = 0, 0, None
 
@@ -126,7 +137,7 @@ class ArchiveWriter:
 def read_archive(path: str) -> Iterator[bytes]:
     """The records of one archive, one frame at a time."""
     system, place = fs.FileSystem.from_uri(path)
-    with system.open_input_stream(place) as file:
+    with system.open_input_stream(place, compression=None) as file:
         start = file.read(8)
         if len(start) < 8 or struct.unpack("<I", start[:4])[0] != DICTIONARY_FRAME:
             raise WarcError(f"{path}: no dictionary frame at the start")
@@ -134,6 +145,8 @@ def read_archive(path: str) -> Iterator[bytes]:
         content = file.read(size)
         if len(content) < size:
             raise WarcError(f"{path}: the dictionary is cut off")
+        if content.startswith(RECORD_FRAME):  # the format allows a compressed one
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
         decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
         rest = b""
         while rest or (rest := file.read(READ_BYTES)):
