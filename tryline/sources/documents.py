@@ -226,7 +226,7 @@ def store_files(current: DataFrame, root: str) -> int:
             for path, body in zip(batch.column("path").to_pylist(), batch.column("body").to_pylist()):
                 place = f"{folder}/{path}"
                 system.create_dir(place.rsplit("/", 1)[0], recursive=True)
-                with system.open_output_stream(place) as file:
+                with system.open_output_stream(place, compression=None) as file:
                     file.write((body or "").encode())
             yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["files"])
 
