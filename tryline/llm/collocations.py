@@ -29,7 +29,7 @@ from tryline.session import stage
 
 #: Shards that are mined on their own; more of them would lower the count
 #: that a phrase needs in one of them.
-SHARDS = 4
+SHARDS = 3
 #: Words in the longest phrase.
 LONGEST = 4
 #: A phrase goes if a longer one around it has this share of its occurrences.
