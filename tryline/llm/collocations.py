@@ -5,8 +5,8 @@ shards, and each is mined completely at its share of the minimum count: a
 phrase that is frequent overall is frequent in at least one shard. The union
 of the shards' phrases, less those that can't reach the minimum even with all
 that other shards may have missed, is then counted exactly over the whole
-corpus. A phrase's parts are as frequent as the phrase, so longer phrases are
-built from pairs that are left.
+corpus. A phrase's parts are as frequent as the phrase, so pairs are built from
+the words that are left, and longer phrases from the pairs.
 
 The union is passed on as a bitmap of fixed size, which may also let other
 phrases through; the exact count drops them.
@@ -100,16 +100,17 @@ def frequent_phrases(docs: DataFrame, least: int, text: str = "text", lang: str
     holds the number of all word occurrences of the language."""
     docs = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
     docs = docs.withColumn("lang_key", F.xxhash64("lang"))
-    pairs = _mined(docs, "text", [1, 2], {}, least)
-    longer = _mined(docs, "text", [3, 4], {1: pairs, 2: pairs}, least)
-    shared = docs.sparkSession.sparkContext.broadcast((pairs, longer))
+    known: dict[int, np.ndarray] = {}
+    for lengths in ([1], [2], [3, 4]):
+        found = _mined(docs, "text", lengths, known, least)
+        known |= dict.fromkeys(lengths, found)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short, long = shared.value
-        known, powers = {1: short, 2: short, 3: long, 4: long}, Powers()
+        powers = Powers()
         for batch in batches:
             for part in slices(batch, "text"):
-                words, found = _phrases(part, "text", powers, known)
+                words, found = _phrases(part, "text", powers, shared.value)
                 langs = part.column("lang")
                 row = np.repeat(np.arange(part.num_rows), words.counts)
                 totals = pa.table([langs, pa.array(words.counts)], ["lang", "count"]).group_by("lang").aggregate([("count", "sum")])
