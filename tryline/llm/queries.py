@@ -89,8 +89,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every text by a suffix tree learnt from four of five."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", suffix_tree.in_fold("doc_id", FOLDS, HELD_OUT).alias("held_out"))
-    counts, tree = suffix_tree.fit(docs.where("not held_out"))
-    scored = suffix_tree.score(docs, counts, tree)
+    tree = suffix_tree.fit(docs.where("not held_out"))
+    scored = suffix_tree.score(docs, tree)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

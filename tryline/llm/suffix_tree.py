@@ -5,16 +5,18 @@ kept if what follows it diverges enough from what follows its next shorter
 kept context; a word is predicted by the longest kept context before it. The
 root is the smoothed distribution of single words.
 
-Contexts and their explicit next words must make up a minimum share of the
-training tokens, which bounds the tree whatever the corpus: there can be no
-more of them than that share goes into one. The word counts behind the root
-have no bound. They stay a Spark table; each shard of documents is joined with
-the counts of its own words.
+Every word sequence that occurs often enough can enter the tree, so it grows
+with the corpus. It is a stored Spark table, and each shard of documents is
+joined with the entries that its own sequences name. Only a bit filter of fixed
+size is sent to all tasks: it spares most rare sequences the shuffle. In a
+corpus that fills the filter more rows are shuffled, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,22 @@ from pyspark.sql import functions as F
 from tryline.llm.words import NOT_SPACE, Powers, Words, slices
 from tryline.session import stage
 
-#: Least share of the training tokens for a frequent word, context or pair of
-#: context and next word, and least count.
-MIN_SHARE = 1e-5
+#: Words of the longest contexts.
+DEPTH = 3
+#: Least occurrences of a context and of a context with its next word.
 MIN_COUNT = 10
 #: Taken from each explicit count for the words not seen after a context.
 DISCOUNT = 0.5
 #: Text bytes that one shard of documents holds about.
 SHARD_BYTES = 16 << 20
+#: A filter has 2 ** FILTER_BITS bits (16 MB).
+FILTER_BITS = 27
 
 #: The code of the end of a text, which also stands before its first word.
 END = np.uint64(0x454E44)
+#: A sequence's code is that of the sequence without its last word, rotated by
+#: TURN bits, with the last word's code added bit by bit.
+TURN = 21
 
 
 class Tokens:
@@ -46,143 +53,171 @@ class Tokens:
         self.codes = np.full(self.borders[-1], END, np.uint64)
         row = np.repeat(np.arange(len(texts)), words.counts)
         self.codes[np.arange(len(words.codes)) + 2 * row + 1] = words.codes
+        #: Tokens of the same text before each place.
+        self.before = np.arange(len(self.codes)) - np.repeat(self.borders[:-1], np.diff(self.borders))
         #: Whether a place is a token of its text, not the END before it.
-        self.counted = np.ones(len(self.codes), bool)
-        self.counted[self.borders[:-1]] = False
+        self.counted = self.before > 0
 
+    def sequences(self, longest: int) -> list[np.ndarray]:
+        """Codes of the sequences of 1 to ``longest`` tokens that end at each
+        place; those with more than ``before`` + 1 tokens mean nothing."""
+        found = [self.codes]
+        for _ in range(longest - 1):
+            shorter = np.concatenate((found[-1][:1], found[-1][:-1]))
+            found.append((shorter << np.uint64(TURN) | shorter >> np.uint64(64 - TURN)) ^ self.codes)
+        return found
+
+
+def _code(context: Column, word: Column) -> Column:
+    """The code of a context with its next word, as in ``Tokens.sequences``."""
+    return F.shiftleft(context, TURN).bitwiseOR(F.shiftrightunsigned(context, 64 - TURN)).bitwiseXOR(word)
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in the sorted ``keys``, -1 for those missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
 
+def _filter(table: DataFrame) -> np.ndarray:
+    """A bit for the low end of each ``code`` of a table. What reaches the
+    driver has a fixed size."""
+    block = F.shiftright(F.col("code").bitwiseAND((1 << FILTER_BITS) - 1), 6).cast("int")
+    bit = F.expr("shiftleft(1L, cast(code & 63 as int))")
+    rows = table.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[rows["block"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(np.uint64)
 
+
+def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether codes can be in the table that a filter was made of."""
+    low = codes & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[low >> np.uint64(6)] >> (low & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+@dataclass
 class SuffixTree:
-    """Frequent word sequences by length, and what the tree made of them.
+    """What ``fit`` learnt.
 
-    Sequence ``j`` of a length has the key (number of the sequence without its
-    last word) * words + (number of the last word).
+    ``table`` has a row for each word and for each longer sequence that the tree
+    uses: its ``code``, the ``count`` of a word, ``log_p``, the natural log
+    probability of its last word after the others (null: their context isn't
+    kept), and ``rest``, the log weight of the next shorter context where the
+    sequence is a kept context itself.
     """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, tokens: int, distinct: int) -> None:
-        order = np.argsort(codes)
-        self.words, self.tokens = codes[order], tokens
-        self.keys, self.counts = [np.arange(len(codes))], [counts[order]]
-        self.floor = 0.5 / (tokens + 0.5 * (distinct + 1))
-        self.root = np.log(self.unigram(self.counts[0]))
-        self.shorter = [np.full(len(codes), -1)]  # the sequence without its first word
-        self.kept: list[np.ndarray] = []
-        self.rest: list[np.ndarray] = []  # log weight of the shorter context
-        self.log_p: list[np.ndarray] = [self.root]
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
-        return (2 * counts + 1) * self.floor
-
-    def extended(self, tokens: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Word numbers, and for each length the sequence that ends at a place."""
-        word = _find(self.words, tokens.codes)
-        found = [word]
-        for keys in self.keys[1:]:
-            before = np.concatenate(([-1], found[-1][:-1]))
-            key = np.where((before >= 0) & (word >= 0) & tokens.counted, before * len(self.words) + word, -1)
-            found.append(_find(keys, key))
-        return word, found
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the frequent sequences of the next length and test their contexts."""
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        level, n = len(self.keys), len(self.words)
-        context, word = keys // n, keys % n
-        short = self.shorter[-1][context]
-        self.shorter.append(word if level == 1 else _find(self.keys[-1], short * n + word))
-        self.keys.append(keys)
-        self.counts.append(counts)
-        expected = self.log_probability(level - 2, short, word, self.root[word]) if level > 1 else self.root[word]
-        size = len(self.keys[-2])
-        total = self.counts[-2].astype(float)
-        seen, mass = np.bincount(context, counts, size), np.bincount(context, np.exp(expected), size)
-        number = np.bincount(context, minlength=size)
-        left = np.maximum(total - seen, 0)
-        gain = np.bincount(context, counts * (np.log(counts / total[context]) - expected), size).astype(float)
-        gain += np.where(left > 0, left * np.log(np.maximum(left, 1) / total / np.maximum(1 - mass, 1e-9)), 0)
-        # Two parts of a code: the model's entries cost what they must save.
-        self.kept.append((number > 0) & (gain > 0.5 * np.log(max(self.tokens, 2)) * (number + 1)))
-        self.rest.append(np.log((left + DISCOUNT * number) / total / np.maximum(1 - mass, 1e-9), out=np.zeros(size), where=number > 0))
-        self.log_p.append(np.log((counts - DISCOUNT) / total[context]))
-
-    def log_probability(self, level: int, context: np.ndarray, word: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """Natural log of each word's probability after a context of ``level`` +
-        1 words (-1: none that is frequent), whose own probability is ``root``."""
-        result, weight, open_ = root.copy(), np.zeros(len(word)), np.ones(len(word), bool)
-        for k in range(level, -1, -1):
-            use = open_ & (context >= 0)
-            use[use] = self.kept[k][context[use]]
-            entry = np.where(use & (word >= 0), _find(self.keys[k + 1], context * len(self.words) + word), -1)
-            hit = entry >= 0
-            result[hit] = weight[hit] + self.log_p[k + 1][entry[hit]]
-            open_ &= ~hit
-            weight[use & ~hit] += self.rest[k][context[use & ~hit]]
-            context = np.where(context >= 0, self.shorter[k][context], -1)
-        result[open_] += weight[open_]
-        return result
-
-    def score(self, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
-        """Natural log probability of every place, given its word's count."""
-        word, found = self.extended(tokens)
-        root = np.log(self.unigram(counts))
-        result, done = root.copy(), np.zeros(len(word), bool)
-        before = [np.concatenate(([-1], f[:-1])) for f in found]
-        for k in range(len(self.kept) - 1, -1, -1):  # the longest frequent context first
-            own = ~done & (before[k] >= 0)
-            result[own] = self.log_probability(k, before[k][own], word[own], root[own])
-            done |= own
-        return result
-
-
-def _counted(docs: DataFrame, text: str, count: Callable[[Tokens], np.ndarray], kind: str) -> DataFrame:
-    """Occurrences of each value that ``count`` finds in a slice of the texts."""
+    table: DataFrame
+    tokens: int
+    distinct: int
+    depth: int
+
+    def root(self, counts: np.ndarray) -> np.ndarray:
+        """Natural log probability of words by their counts alone."""
+        return np.log((2 * counts + 1) * (0.5 / (self.tokens + 0.5 * (self.distinct + 1))))
+
+
+def _followed(docs: DataFrame, text: str, length: int, frequent: np.ndarray) -> DataFrame:
+    """Occurrences of each ``word`` after each ``context`` of ``length`` words
+    where the context and the sequence without its first word may be frequent."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
             for part in slices(batch, text):
-                values, counts = np.unique(count(Tokens(part.column(text), powers)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], [kind, "count"])
+                tokens = Tokens(part.column(text), powers)
+                *_, short, full = tokens.sequences(length + 1)
+                passes = _passes(shared.value, short)
+                at = np.flatnonzero((tokens.before[1:] >= length) & passes[1:] & passes[:-1]) + 1
+                _, first, counts = np.unique(full[at], return_index=True, return_counts=True)
+                at = at[first]
+                columns = [short[at - 1].view(np.int64), tokens.codes[at].view(np.int64), counts.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["context", "word", "count"])
 
-    return docs.select(text).mapInArrow(run, f"{kind} bigint, count bigint").groupBy(kind).agg(F.sum("count").alias("count"))
+    found = docs.select(text).mapInArrow(run, "context bigint, word bigint, count bigint")
+    return found.groupBy("context", "word").agg(F.sum("count").alias("count"))
 
 
-def fit(docs: DataFrame, text: str = "text", depth: int = 2, min_share: float = MIN_SHARE) -> tuple[DataFrame, SuffixTree]:
-    """Learn from all texts: the stored table of word ``code`` and ``count``,
-    and the tree. A null text is an empty one; without texts every word has the
-    probability of an unknown one."""
-    counts = stage(_counted(docs, text, lambda t: t.codes[t.counted], "code"), "words")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    least = max(MIN_COUNT, min_share * tokens)
-
-    def frequent(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        rows = table.where(F.col("count") >= least).toPandas()  # at most 1 / min_share rows
-        return rows.iloc[:, 0].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
-
-    codes, seen = frequent(counts)
-    tree = SuffixTree(codes.view(np.uint64), seen, tokens, distinct)
-    for _ in range(depth):
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
+def _word_counts(docs: DataFrame, text: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            for part in slices(batch, text):
+                tokens = Tokens(part.column(text), powers)
+                codes, counts = np.unique(tokens.codes[tokens.counted], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], ["code", "count"])
+
+    return docs.select(text).mapInArrow(run, "code bigint, count bigint").groupBy("code").agg(F.sum("count").alias("count"))
+
+
+def _tested(entries: DataFrame, tokens: int) -> DataFrame:
+    """The contexts whose next words diverge enough from what the next shorter
+    kept context makes of them, with ``total`` and ``rest``."""
+    sums = entries.groupBy("context").agg(
+        F.first("total").alias("total"),
+        F.count("*").alias("number"),
+        F.sum("count").alias("seen"),
+        F.sum(F.exp("expected")).alias("mass"),
+        F.sum(F.col("count") * (F.log(F.col("count") / F.col("total")) - F.col("expected"))).alias("gain"),
+    )
+    left = F.greatest(F.col("total") - F.col("seen"), F.lit(0))
+    others = F.greatest(1 - F.col("mass"), F.lit(1e-9))
+    gain = F.col("gain") + F.when(left > 0, left * F.log(left / F.col("total") / others)).otherwise(0)
+    # Two parts of a code: the model's entries cost what they must save.
+    kept = sums.where(gain > 0.5 * float(np.log(max(tokens, 2))) * (F.col("number") + 1))
+    return kept.select("context", F.log((left + DISCOUNT * F.col("number")) / F.col("total") / others).alias("rest"))
+
+
+def fit(docs: DataFrame, text: str = "text", depth: int = DEPTH, min_count: int = MIN_COUNT) -> SuffixTree:
+    """Learn from all texts. A null text is an empty one; without texts every
+    word has the probability of an unknown one."""
+    words = stage(_word_counts(docs, text), "words")
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    root = F.log((2 * F.col("count") + 1) * (0.5 / (tokens + 0.5 * (distinct + 1))))
+    # ``short`` is the code without the first word, ``best`` the log probability
+    # of the last word after the longest kept context among the others.
+    level = words.where(F.col("count") >= min_count).select("code", "count", F.lit(0).cast("long").alias("short"), root.alias("best"))
+    parts, rests = [words.select("code", "count", F.lit(None).cast("double").alias("log_p"))], []
+    for length in range(1, depth + 1):
+        pairs = _followed(docs, text, length, _filter(level)).where(F.col("count") >= min_count)
+        context = level.select(F.col("code").alias("context"), F.col("count").alias("total"), F.col("short").alias("context_short"))
+        expected = level.select(F.col("code").alias("short"), F.col("best").alias("expected"))
+        entries = pairs.join(context, "context").withColumn("short", _code(F.col("context_short"), F.col("word"))).join(expected, "short")
+        entries = stage(entries.select("context", _code(F.col("context"), F.col("word")).alias("code"), "short", "count", "total", "expected"), "sequences")
+        kept = stage(_tested(entries, tokens), "contexts")
+        own = F.when(F.col("rest").isNotNull(), F.log((F.col("count") - DISCOUNT) / F.col("total")))
+        level = entries.join(kept, "context", "left").select("code", "count", "short", F.coalesce(own, "expected").alias("best"), own.alias("log_p"))
+        parts.append(level.where("log_p is not null").select("code", F.lit(None).cast("long").alias("count"), "log_p"))
+        rests.append(kept.select(F.col("context").alias("code"), "rest"))
+    table = reduce(DataFrame.unionByName, parts)
+    if rests:
+        table = table.join(reduce(DataFrame.unionByName, rests), "code", "full")
+    else:
+        table = table.withColumn("rest", F.lit(None).cast("double"))
+    return SuffixTree(stage(table, "suffix_tree"), tokens, distinct, depth)
 
-        def longer(t: Tokens, shared=shared) -> np.ndarray:
-            word, found = shared.value.extended(t)
-            before = np.concatenate(([-1], found[-1][:-1]))
-            ok = (before >= 0) & (word >= 0) & t.counted
-            return before[ok] * len(shared.value.words) + word[ok]
 
-        tree.grow(*frequent(_counted(docs, text, longer, "sequence")))
-    return counts, tree
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of ``wanted`` in the sorted ``keys``, -1 for those missing."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
 
 
-def score(docs: DataFrame, counts: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
+def _log_probabilities(tokens: Tokens, root: np.ndarray, codes: np.ndarray, log_p: np.ndarray, rest: np.ndarray, depth: int) -> np.ndarray:
+    """Natural log probability of each place, whose word alone has ``root``.
+    Missing values of ``log_p`` and ``rest`` are NaN; both end with one."""
+    found = [np.where(tokens.before >= k, _find(codes, s), -1) for k, s in enumerate(tokens.sequences(depth + 1))]
+    result, weight, open_ = root.copy(), np.zeros(len(root)), np.ones(len(root), bool)
+    for k in range(depth, 0, -1):  # the longest context first
+        shorter = rest[np.concatenate(([-1], found[k - 1][:-1]))]
+        use = open_ & (tokens.before >= k) & ~np.isnan(shorter)
+        own = log_p[found[k]]
+        hit = use & ~np.isnan(own)
+        result[hit] = weight[hit] + own[hit]
+        open_ &= ~hit
+        weight[use & ~hit] += shorter[use & ~hit]
+    result[open_] += weight[open_]
+    return result
+
+
+def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
     """Add ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``base_score`` (log10 probability by single words) and ``score``
     (by the tree); columns of these names are replaced. A null or empty text
@@ -194,33 +229,40 @@ def score(docs: DataFrame, counts: DataFrame, tree: SuffixTree, text: str = "tex
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     # Equal texts are dealt apart by the other columns.
     dealt = docs.withColumn("score_shard", F.pmod(F.xxhash64(*docs.columns), F.lit(shards)))
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    shared = docs.sparkSession.sparkContext.broadcast(_filter(tree.table))
+    depth, root = tree.depth, SuffixTree(None, tree.tokens, tree.distinct, tree.depth).root
 
     def parts(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for batch in table.to_batches():
             yield from slices(batch, text)
 
-    def words(table: pa.Table) -> pa.Table:
-        powers = Powers()
-        codes = np.unique(np.concatenate([np.unique(Tokens(p.column(text), powers).codes) for p in parts(table)]))
+    def named(table: pa.Table) -> pa.Table:
+        powers, codes = Powers(), []
+        for part in parts(table):
+            tokens = Tokens(part.column(text), powers)
+            own = [np.unique(s[tokens.before >= k]) for k, s in enumerate(tokens.sequences(depth + 1))]
+            codes.append(np.concatenate([s[_passes(shared.value, s)] for s in own]))
+        codes = np.unique(np.concatenate(codes))
         return pa.table({"score_shard": pa.array(np.full(len(codes), table["score_shard"][0].as_py())), "code": codes.view(np.int64)})
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
-        codes, number = right["code"].to_numpy().view(np.uint64), right["count"].to_numpy()
+        codes = right["code"].to_numpy().view(np.uint64)
         order = np.argsort(codes)
-        codes, number = codes[order], np.append(number[order], 0)
+        codes, number = codes[order], np.append(right["count"].fill_null(0).to_numpy()[order], 0)
+        log_p, rest = (np.append(right[c].fill_null(np.nan).to_numpy()[order], np.nan) for c in ("log_p", "rest"))
         powers, out = Powers(), []
         for part in parts(left):
             tokens = Tokens(part.column(text), powers)
             seen = number[_find(codes, tokens.codes)]
-            logs = np.vstack((tokens.counted, tokens.counted & (seen > 0), np.log(shared.value.unigram(seen)), shared.value.score(tokens, seen)))
+            base = root(seen)
+            logs = np.vstack((tokens.counted, tokens.counted & (seen > 0), base, _log_probabilities(tokens, base, codes, log_p, rest, depth)))
             sums = np.add.reduceat(np.where(tokens.counted, logs, 0), tokens.borders[:-1], axis=1)
             values = [sums[0].astype(np.int64), sums[1].astype(np.int64), sums[2] / np.log(10), sums[3] / np.log(10)]
             out.append(pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *map(pa.array, values)], [*columns, *new]))
         return pa.Table.from_batches(out)
 
     fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), *(f"{k} {v}" for k, v in new.items())])
-    found = dealt.groupBy("score_shard").applyInArrow(words, "score_shard bigint, code bigint").join(counts, "code")
+    found = dealt.groupBy("score_shard").applyInArrow(named, "score_shard bigint, code bigint").join(tree.table, "code")
     return dealt.groupBy("score_shard").cogroup(found.groupBy("score_shard")).applyInArrow(scored, fields)
 
 
