@@ -29,7 +29,7 @@ from tryline.session import stage
 #: Words of the longest contexts.
 DEPTH = 3
 #: Least occurrences of a context and of a context with its next word.
-MIN_COUNT = 10
+MIN_COUNT = 3
 #: Taken from each explicit count for the words not seen after a context.
 DISCOUNT = 0.5
 #: Text bytes that one shard of documents holds about.
