@@ -52,6 +52,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), *parts)
 
 
+#: Whether Spark removes a query's shuffle files as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
@@ -90,13 +93,18 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     """
     spark = df.sparkSession
     path = run_path(spark, f"stage-{name}")
+    keep = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")  # the table replaces them
     if partition_by:
         # One task per partition value (large ones split by adaptive
         # execution) rather than a small file per task and value.
         writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     else:
         writer = df.write.mode("errorifexists")
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, keep)
     # The declared schema keeps an empty stage readable.
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
