@@ -29,7 +29,7 @@ from tryline.session import stage
 #: Words of the longest contexts.
 DEPTH = 3
 #: Least occurrences of a context and of a context with its next word.
-MIN_COUNT = 3
+MIN_COUNT = 10
 #: Taken from each explicit count for the words not seen after a context.
 DISCOUNT = 0.5
 #: Text bytes that one shard of documents holds about.
@@ -240,8 +240,8 @@ def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
         powers, codes = Powers(), []
         for part in parts(table):
             tokens = Tokens(part.column(text), powers)
-            own = [np.unique(s[tokens.before >= k]) for k, s in enumerate(tokens.sequences(depth + 1))]
-            codes.append(np.concatenate([s[_passes(shared.value, s)] for s in own]))
+            for k, sequences in enumerate(tokens.sequences(depth + 1)):
+                codes.append(np.unique(sequences[(tokens.before >= k) & _passes(shared.value, sequences)]))
         codes = np.unique(np.concatenate(codes))
         return pa.table({"score_shard": pa.array(np.full(len(codes), table["score_shard"][0].as_py())), "code": codes.view(np.int64)})
 
