@@ -83,7 +83,7 @@ def test_scores(spark):
         words = plain.tokens(text)[1:]
         assert (rows[k].n_tokens, rows[k].n_known) == (len(words), sum(w in plain.words for w in words))
         assert math.isclose(rows[k].base_score, sum(math.log10(plain.root(w)) for w in words), rel_tol=1e-9)
-        assert math.isclose(rows[k].score, plain.score(text), rel_tol=1e-9)
+        assert math.isclose(rows[k].score, plain.score(text), rel_tol=1e-6)
 
     # After every context, the known words and the unknown one add up to 1.
     for context in plain.rest:

@@ -189,6 +189,7 @@ def fit(docs: DataFrame, text: str = "text", depth: int = DEPTH, min_count: int
         table = table.join(reduce(DataFrame.unionByName, rests), "code", "full")
     else:
         table = table.withColumn("rest", F.lit(None).cast("double"))
+    table = table.select("code", "count", F.col("log_p").cast("float"), F.col("rest").cast("float"))
     return SuffixTree(stage(table, "suffix_tree"), tokens, distinct, depth)
 
 
@@ -229,7 +230,8 @@ def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES)
     # Equal texts are dealt apart by the other columns.
     dealt = docs.withColumn("score_shard", F.pmod(F.xxhash64(*docs.columns), F.lit(shards)))
-    shared = docs.sparkSession.sparkContext.broadcast(_filter(tree.table))
+    # Words are always looked up; longer sequences only if the tree may use them.
+    shared = docs.sparkSession.sparkContext.broadcast(_filter(tree.table.where("count is null")))
     depth, root = tree.depth, SuffixTree(None, tree.tokens, tree.distinct, tree.depth).root
 
     def parts(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -241,7 +243,7 @@ def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
         for part in parts(table):
             tokens = Tokens(part.column(text), powers)
             for k, sequences in enumerate(tokens.sequences(depth + 1)):
-                codes.append(np.unique(sequences[(tokens.before >= k) & _passes(shared.value, sequences)]))
+                codes.append(np.unique(sequences[(tokens.before >= k) & _passes(shared.value, sequences)] if k else sequences))
         codes = np.unique(np.concatenate(codes))
         return pa.table({"score_shard": pa.array(np.full(len(codes), table["score_shard"][0].as_py())), "code": codes.view(np.int64)})
 
@@ -249,7 +251,7 @@ def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
         codes = right["code"].to_numpy().view(np.uint64)
         order = np.argsort(codes)
         codes, number = codes[order], np.append(right["count"].fill_null(0).to_numpy()[order], 0)
-        log_p, rest = (np.append(right[c].fill_null(np.nan).to_numpy()[order], np.nan) for c in ("log_p", "rest"))
+        log_p, rest = (np.append(right[c].cast("double").fill_null(np.nan).to_numpy()[order], np.nan) for c in ("log_p", "rest"))
         powers, out = Powers(), []
         for part in parts(left):
             tokens = Tokens(part.column(text), powers)
