@@ -93,7 +93,7 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     """
     spark = df.sparkSession
     path = run_path(spark, f"stage-{name}")
-    keep = spark.conf.get(FREE_SHUFFLES)
+    keep = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")  # the table replaces them
     if partition_by:
         # One task per partition value (large ones split by adaptive
