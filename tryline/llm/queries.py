@@ -8,6 +8,7 @@ Every function takes the session and the folder of the tables ``documents``
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ URL_RULES = [
 NEAR_BITS, SHINGLE_WORDS = 2, 3
 #: One document in five is held out from language-model training.
 FOLDS, HELD_OUT = 5, 1
+#: Blocks of documents that are scored one after the other, to need less disk.
+SCORE_BLOCKS = 2
 #: One document in three is held out from learning what is toxic.
 TOXIC_FOLDS = 3
 #: Scores from this on count as toxic.
@@ -90,7 +93,9 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every text by a suffix tree learnt from four of five."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", suffix_tree.in_fold("doc_id", FOLDS, HELD_OUT).alias("held_out"))
     tree = suffix_tree.fit(docs.where("not held_out"))
-    scored = suffix_tree.score(docs, tree)
+    # Every document is in one block; a block's shuffle files go before the next one starts.
+    blocks = [docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SCORE_BLOCKS)) == k) for k in range(SCORE_BLOCKS)]
+    scored = reduce(DataFrame.unionByName, [stage(suffix_tree.score(block, tree).drop("text"), "scores") for block in blocks])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -243,7 +243,7 @@ def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
         for part in parts(table):
             tokens = Tokens(part.column(text), powers)
             for k, sequences in enumerate(tokens.sequences(depth + 1)):
-                codes.append(np.unique(sequences[(tokens.before >= k) & _passes(shared.value, sequences)] if k else sequences))
+                codes.append(sequences[(tokens.before >= k) & _passes(shared.value, sequences)] if k else sequences)
         codes = np.unique(np.concatenate(codes))
         return pa.table({"score_shard": pa.array(np.full(len(codes), table["score_shard"][0].as_py())), "code": codes.view(np.int64)})
 
