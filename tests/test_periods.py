@@ -39,6 +39,24 @@ def test_action_totals(spark):
     assert got.count() == len(wanted)
 
 
+def test_action_totals_expand_groups_not_players(spark):
+    """The subtotals are made from the sums of the finest groups: a player who
+    changes team counts once above, counts without a player only in totals."""
+    facts = [("g1", "t1", "p1", "kicks", 1.0, "s"), ("g2", "t2", "p1", "kicks", 2.0, "s"), ("g2", "t2", None, "kicks", 4.0, "s"), ("g1", "t1", "p2", "kicks", None, "s")]
+    got = seasons.action_totals(
+        spark.createDataFrame(facts, "game_id string, team_id string, athlete_id string, action string, action_count double, data_source string"),
+        spark.createDataFrame([("g1", "L"), ("g2", "L")], "game_id string, league_id string"),
+        spark.createDataFrame([("g1", "t1", "p1", "prop")], "game_id string, team_id string, athlete_id string, position string"),
+    )
+    totals = {(r["level"], r["team_id"], r["position"]): (r["total"], r["athletes"]) for r in got.collect()}
+    assert totals == {
+        ("all", None, None): (7.0, 1), ("provider", None, None): (7.0, 1), ("league", None, None): (7.0, 1), ("team", "t1", None): (1.0, 1), ("team", "t2", None): (6.0, 1),
+        ("position", "t1", "prop"): (1.0, 1), ("position", "t1", None): (None, 0), ("position", "t2", None): (6.0, 1),
+    }
+    expanded = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expanded and not any("athlete_id" in line or "player" in line for line in expanded)
+
+
 def test_active_athletes(spark):
     rng = np.random.default_rng(9)
     games = [(f"g{k}", "ab"[k % 2], dt.datetime(2024, 1, 1) + dt.timedelta(hours=int(h))) for k, h in enumerate(rng.integers(0, 24 * 90, 60))] + [("none", "a", None)]
