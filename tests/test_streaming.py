@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import os
 
 import pytest
 
@@ -10,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tryline import jobs
 from tryline.plans import timeline, winprob
 from tryline.settings import DEFAULT
 from tryline.sources.tables import Catalog
@@ -201,3 +204,30 @@ def test_rejected_snapshots_are_judged_by_landing(spark, tmp_path):
     stream.process(files.where("file_id >= 5"), 1)
     got = {r.file_id: r.reason for r in stream.table("rejected_snapshots").collect()}
     assert got == {1: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "invalid_name", 7: "invalid_name"}
+
+
+@pytest.fixture(scope="module")
+def tables_in_files(spark, sf_small, tmp_path_factory):
+    """The landed tables, each streamed one in four files."""
+    root = tmp_path_factory.mktemp("in-files")
+    for name in os.listdir(sf_small):
+        if name in ("timeline_events.parquet", "feed_files.parquet"):
+            spark.read.parquet(f"{sf_small}/{name}").repartition(4).write.parquet(f"{root}/{name}")
+        else:
+            os.symlink(f"{sf_small}/{name}", root / name)
+    return str(root)
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [
+        ("stream_live_odds", "stream-win-probability"),
+    ],
+)
+def test_waiting_files_are_taken_together(spark, tables_in_files, sf_small, tmp_path, job, folder):
+    """Each batch rewrites tables, so their number must not follow the files."""
+    run = getattr(jobs, job)
+    got = run(spark, tables_in_files, dataclasses.replace(DEFAULT, store=str(tmp_path / "files")))
+    assert [f for f in os.listdir(tmp_path / "files" / folder / "checkpoint" / "commits") if f.isdigit()] == ["0"]
+    want = run(spark, sf_small, dataclasses.replace(DEFAULT, store=str(tmp_path / "whole")))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
