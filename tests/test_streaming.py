@@ -222,6 +222,7 @@ def tables_in_files(spark, sf_small, tmp_path_factory):
     ("job", "folder"),
     [
         ("stream_live_odds", "stream-win-probability"),
+        ("stream_win_probability", "stream-win-probability"),
     ],
 )
 def test_waiting_files_are_taken_together(spark, tables_in_files, sf_small, tmp_path, job, folder):
