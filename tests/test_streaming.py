@@ -227,6 +227,7 @@ def tables_in_files(spark, sf_small, tmp_path_factory):
         ("stream_silent_games", "stream-silent-games"),
         ("stream_play_spells", "stream-play-spells"),
         ("stream_snapshots", "stream-snapshots"),
+        ("stream_quarantined_snapshots", "stream-quarantined-snapshots"),
     ],
 )
 def test_waiting_files_are_taken_together(spark, tables_in_files, sf_small, tmp_path, job, folder):
