@@ -24,6 +24,12 @@ def test_stable_id_matches_uuid5(spark):
             assert got[v] == str(uuid.uuid5(uuid.NAMESPACE_DNS, v + "mlr"))
 
 
+def test_stable_id_takes_one_digest(spark):
+    ids = spark.range(1).select(stable_id("id", "mlr"))
+    code = spark._jvm.PythonSQLUtils.explainString(ids._jdf.queryExecution(), "codegen")
+    assert code.count("sha1Hex") == 1
+
+
 def test_normal_cdf_matches_erf(spark):
     xs = [-8.0, -3.1, -1.0, -0.2, 0.0, 0.3, 1.7, 4.0, 9.0]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
