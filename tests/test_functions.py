@@ -25,7 +25,7 @@ def test_stable_id_matches_uuid5(spark):
 
 
 def test_stable_id_takes_one_digest(spark):
-    ids = spark.range(1).select(stable_id("id", "mlr"))
+    ids = spark.range(1).select(stable_id(F.expr("nullif(id, 0)"), "mlr"))
     code = spark._jvm.PythonSQLUtils.explainString(ids._jdf.queryExecution(), "codegen")
     assert code.count("sha1Hex") == 1
 
