@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tryline.operators.keyed import latest_by_key
 from tryline.operators.profile import column_profile, coverage_share, duplicate_counts, null_percentages
 from tryline.plans.model import TABLE_KEYS, MatchModel
+from tryline.session import run_concurrently, stage
 
 PROFILE_COLUMNS = ["table_name", "column_name", "datatype", "is_key", "null_pct", "repeats"]
 
@@ -40,23 +41,35 @@ def model_tables(model: MatchModel) -> dict[str, DataFrame]:
     return tables
 
 
-def table_profiles(model: MatchModel, keys: dict[str, list[str]] | None = None) -> DataFrame:
+def staged_tables(model: MatchModel) -> dict[str, DataFrame]:
+    """``model_tables``, each written once for all profiles that read it."""
+    model.prepare("games", "sides", "team_stats", "players", "player_stats")
+    tables = model_tables(model)
+    return dict(zip(tables, run_concurrently([lambda n=n, df=df: stage(df, f"profiled-{n}") for n, df in tables.items()])))
+
+
+def table_profiles(
+    model: MatchModel, keys: dict[str, list[str]] | None = None, tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Per table and column: type, declared-key flag, null percentage and
-    repeat count, over every provider together."""
+    repeat count, over every provider together. ``tables`` are those of the
+    model if they are already staged."""
     keys = keys or TABLE_KEYS
     out = None
-    for name, df in model_tables(model).items():
+    for name, df in (tables or model_tables(model)).items():
         prof = column_profile(df, keys.get(name, [])).select(F.lit(name).alias("table_name"), "*")
         out = prof if out is None else out.unionByName(prof)
     return out.select(*PROFILE_COLUMNS)
 
 
-def provider_profiles(model: MatchModel, keys: dict[str, list[str]] | None = None) -> DataFrame:
+def provider_profiles(
+    model: MatchModel, keys: dict[str, list[str]] | None = None, tables: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """The same profile per table and provider, as saved in the reports.
     Tables without a provider are reported under ``shared``."""
     keys = keys or TABLE_KEYS
     out = None
-    for name, df in model_tables(model).items():
+    for name, df in (tables or model_tables(model)).items():
         if "data_source" not in df.columns:
             df = df.withColumn("data_source", F.lit("shared"))
         prof = column_profile(df, keys.get(name, []), by="data_source").select(F.lit(name).alias("table_name"), "*")
