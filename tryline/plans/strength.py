@@ -42,8 +42,9 @@ def _applied(state: DataFrame, pairs: DataFrame) -> DataFrame:
     applied to it."""
     state = state.withColumns({f"z_{s}": F.col(f"r_{s}") / (F.col("met") + 1) for s in SYSTEMS})
     others = state.select("group", F.col("team").alias("other"), *(F.col(f"z_{s}").alias(f"o_{s}") for s in SYSTEMS))
-    sums = pairs.join(others, ["group", "other"]).groupBy("group", "team").agg(*(F.sum(F.col("times") * F.col(f"o_{s}")).alias(f"o_{s}") for s in SYSTEMS))
-    joined = state.join(sums, ["group", "team"], "left")
+    # Merged, as a broadcast would pass all ratings through the driver in every step.
+    sums = pairs.join(others.hint("merge"), ["group", "other"]).groupBy("group", "team").agg(*(F.sum(F.col("times") * F.col(f"o_{s}")).alias(f"o_{s}") for s in SYSTEMS))
+    joined = state.join(sums.hint("merge"), ["group", "team"], "left")
     w = {f"w_{s}": (F.col("met") + 1) * F.col(f"z_{s}") - F.coalesce(f"o_{s}", F.lit(0.0)) for s in SYSTEMS}
     return joined.withColumns(w).drop(*(f"o_{s}" for s in SYSTEMS))
 
