@@ -50,12 +50,13 @@ def _rated_roster(model: MatchModel, games: DataFrame) -> DataFrame:
 
 
 def _counts(model: MatchModel, games: DataFrame) -> DataFrame:
-    """An athlete's count of each action in one of ``games``, ignoring the team; when
-    several teams list it, the smallest team id's row is used."""
+    """Per athlete and game of ``games`` a map of the counts by action, ignoring the
+    team; when several teams list an action, the smallest team id's row is used."""
     facts = model.player_actions().select("game_id", "athlete_id", "team_id", "action", "action_count")
     facts = facts.join(games.select("game_id"), "game_id", "left_semi")
     one = latest_by(facts, ["game_id", "athlete_id", "action"], [F.col("team_id").asc()])
-    return one.select("game_id", "athlete_id", F.col("action").alias("action_name"), F.col("action_count").alias("n"))
+    counts = F.map_from_entries(F.collect_list(F.struct("action", "action_count")))
+    return one.groupBy("game_id", "athlete_id").agg(counts.alias("counts"))
 
 
 def rating_grid(model: MatchModel, rating_thresholds: DataFrame, games: DataFrame | None = None) -> DataFrame:
@@ -64,11 +65,12 @@ def rating_grid(model: MatchModel, rating_thresholds: DataFrame, games: DataFram
     model.prepare("games", "sides", "players", "player_stats")
     games = games if games is not None else model.games()
     roster = _rated_roster(model, games).filter(F.col("position").isNotNull())
+    # Counts come before the thresholds: one row per player is joined, not one per action.
+    roster = roster.join(_counts(model, games), ["game_id", "athlete_id"], "left")
     grid = roster.join(threshold_table(rating_thresholds), ["sport_id", "position"], "inner")
-    grid = grid.join(_counts(model, games), ["game_id", "athlete_id", "action_name"], "left")
     return grid.select(
         "game_id", "athlete_id", "team_id", "action_name", "impact",
-        F.coalesce(F.col("n"), F.lit(0.0)).alias("n"),
+        F.coalesce(F.col("counts")[F.col("action_name")], F.lit(0.0)).alias("n"),
         *THRESHOLD_COLUMNS[4:],
     )
 
