@@ -6,6 +6,8 @@ import dataclasses
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import Window
@@ -237,3 +239,22 @@ def test_waiting_files_are_taken_together(spark, tables_in_files, sf_small, tmp_
     assert [f for f in os.listdir(tmp_path / "files" / folder / "checkpoint" / "commits") if f.isdigit()] == ["0"]
     want = run(spark, sf_small, dataclasses.replace(DEFAULT, store=str(tmp_path / "whole")))
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_large_backlog_is_one_batch(spark, tmp_path):
+    """The files count as 2 GiB each but take no space: there is a hole between
+    their rows and their footer."""
+    folder = tmp_path / "numbers.parquet"
+    folder.mkdir()
+    for k in range(3):
+        path = folder / f"part-{k}.parquet"
+        pq.write_table(pa.table({"n": [k]}), path)
+        data = path.read_bytes()
+        footer = data[-8 - int.from_bytes(data[-8:-4], "little"):]
+        with path.open("r+b") as file:
+            file.seek(2 << 30)
+            file.write(footer)
+    batches = []
+    source = Catalog(spark, str(tmp_path)).stream("numbers").writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    source.foreachBatch(lambda rows, _: batches.append(rows.count())).trigger(availableNow=True).start().awaitTermination()
+    assert batches == [3]
