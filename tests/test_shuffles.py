@@ -56,6 +56,15 @@ def test_rating_steps_broadcast_no_ratings(spark):
     assert "Broadcast" not in plan(strength._applied(state, pairs))
 
 
+def test_rating_steps_move_numbers(spark, monkeypatch):
+    """Every step moves all pairs of teams, so these hold no ids as text."""
+    staged, stage = {}, strength.stage
+    monkeypatch.setattr(strength, "stage", lambda df, name: staged.setdefault(name, stage(df, name)) if name == "pairs" else stage(df, name))
+    results = spark.createDataFrame([("one league", "a", "b", 7.0), ("one league", "b", "c", 1.0)], "`group` string, home string, away string, margin double")
+    assert {row["team"] for row in strength.team_ratings(results).collect()} == {"a", "b", "c"}
+    assert {kind for _, kind in staged["pairs"].dtypes} == {"bigint"}
+
+
 def test_profiles_share_staged_tables(model):
     for name, table in quality.staged_tables(model).items():
         assert "Exchange" not in plan(table), name

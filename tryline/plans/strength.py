@@ -6,6 +6,7 @@ the games plus the sum of ``r^2`` over the teams. The equations have one row
 per team and an entry per pair of teams that met. They are solved by conjugate
 gradients: each step is a join of the pairs with the teams' current values, so
 no task or driver holds a whole league. All groups are solved side by side.
+Each step moves all pairs, so these hold a number for each team of a group.
 """
 
 from __future__ import annotations
@@ -34,17 +35,17 @@ def _stepped(state: DataFrame, scalars: DataFrame, pairs: DataFrame) -> DataFram
         p = F.col(f"z_{s}") + F.col(f"beta_{s}") * F.col(f"p_{s}")
         q = F.col(f"w_{s}") + F.col(f"beta_{s}") * F.col(f"q_{s}")
         new += [(F.col(f"x_{s}") + F.col(f"alpha_{s}") * p).alias(f"x_{s}"), (F.col(f"r_{s}") - F.col(f"alpha_{s}") * q).alias(f"r_{s}"), p.alias(f"p_{s}"), q.alias(f"q_{s}")]
-    return _applied(state.select("group", "team", "met", "games", "surplus", *new), pairs)
+    return _applied(state.select("group", "team", "met", "surplus", *new), pairs)
 
 
 def _applied(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``z``, the residual over the diagonal, and ``w``, the equations
     applied to it."""
     state = state.withColumns({f"z_{s}": F.col(f"r_{s}") / (F.col("met") + 1) for s in SYSTEMS})
-    others = state.select("group", F.col("team").alias("other"), *(F.col(f"z_{s}").alias(f"o_{s}") for s in SYSTEMS))
+    others = state.select(F.col("team").alias("other"), *(F.col(f"z_{s}").alias(f"o_{s}") for s in SYSTEMS))
     # Merged, as a broadcast would pass all ratings through the driver in every step.
-    sums = pairs.join(others.hint("merge"), ["group", "other"]).groupBy("group", "team").agg(*(F.sum(F.col("times") * F.col(f"o_{s}")).alias(f"o_{s}") for s in SYSTEMS))
-    joined = state.join(sums.hint("merge"), ["group", "team"], "left")
+    sums = pairs.join(others.hint("merge"), "other").groupBy("team").agg(*(F.sum(F.col("times") * F.col(f"o_{s}")).alias(f"o_{s}") for s in SYSTEMS))
+    joined = state.join(sums.hint("merge"), "team", "left")
     w = {f"w_{s}": (F.col("met") + 1) * F.col(f"z_{s}") - F.coalesce(f"o_{s}", F.lit(0.0)) for s in SYSTEMS}
     return joined.withColumns(w).drop(*(f"o_{s}" for s in SYSTEMS))
 
@@ -61,13 +62,18 @@ def team_ratings(results: DataFrame) -> DataFrame:
     sides = results.select("group", F.col("home").alias("team"), F.col("away").alias("other"), "margin", F.lit(1.0).alias("side")).union(
         results.select("group", "away", "home", -F.col("margin"), F.lit(-1.0))
     )
-    apart = sides.filter("team != other")
-    pairs = stage(apart.groupBy("group", "team", "other").agg(F.count("*").alias("times")), "pairs")
     met = F.count_if(F.col("team") != F.col("other"))
-    start = sides.groupBy("group", "team").agg(
+    teams = sides.groupBy("group", "team").agg(
         met.alias("met"), F.count_if((F.col("side") > 0) | (F.col("team") != F.col("other"))).alias("games"),
         F.sum("side").alias("surplus"), F.sum("margin").alias("r_u"), F.sum("side").alias("r_v"),
     )
+    teams = stage(teams.withColumn("number", F.monotonically_increasing_id()), "teams")
+    met_often = sides.filter("team != other").groupBy("group", "team", "other").agg(F.count("*").alias("times"))
+    numbers = teams.select("group", "team", "number")
+    others = numbers.toDF("group", "other", "other_number")
+    pairs = met_often.join(numbers, ["group", "team"]).join(others, ["group", "other"])
+    pairs = stage(pairs.select(F.col("number").alias("team"), F.col("other_number").alias("other"), "times"), "pairs")
+    start = teams.drop("team", "games").withColumnRenamed("number", "team")
     state = stage(_applied(start.withColumns({f"{c}_{s}": F.lit(0.0) for c in "xpq" for s in SYSTEMS}), pairs), "ratings")
 
     before: dict = {}
@@ -98,6 +104,7 @@ def team_ratings(results: DataFrame) -> DataFrame:
     moved = state.groupBy("group").agg(*(F.sum(F.col("surplus") * F.col(f"x_{s}")).alias(f"moved_{s}") for s in SYSTEMS))
     advantage = (F.col("margins") - F.col("moved_u")) / (F.col("played") - F.col("moved_v"))
     home = totals.join(moved, "group").select("group", advantage.alias("advantage"))
+    state = state.select(F.col("team").alias("number"), "x_u", "x_v").join(teams, "number")
     return state.join(home, "group").select("group", "team", (F.col("x_u") - F.col("advantage") * F.col("x_v")).alias("rating"), "advantage", "games")
 
 
