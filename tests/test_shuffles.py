@@ -36,6 +36,9 @@ def test_frames_do_not_move_documents_again(spark):
     assert [r["raw"] for r in frames.team_stats.collect()] == ["Tries"]
     for name in ("games", "sides", "team_stats", "players", "player_stats"):
         assert "Exchange" not in plan(getattr(frames, name)), name
+    # Ids are worked out before a player's stats become rows.
+    per_stat, generate, per_player = plan(frames.player_stats).partition("Generate posexplode(stats")
+    assert generate and "sha1" in per_player and "sha1" not in per_stat
 
 
 def test_game_rows_are_moved_by_game(model):
@@ -49,6 +52,14 @@ def test_rating_joins_one_row_per_player(model):
     assert not [line for line in joins if "athlete_id" in line and "action" in line]
 
 
+def test_ratings_move_counts_once(model):
+    """Counts lie by player and game when they are put together for the join."""
+    grid = plan(ratings.rating_grid(model, model.catalog.rating_thresholds))
+    joined = [line for line in grid.splitlines() if "hashpartitioning(game_id" in line and "athlete_id" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in joined) == 1
+    assert sum("ENSURE_REQUIREMENTS" in line for line in joined) <= 1  # the roster
+
+
 def test_rating_steps_broadcast_no_ratings(spark):
     values = ", ".join(f"{c}_{s} double" for c in "xrpq" for s in strength.SYSTEMS)
     state = spark.createDataFrame([], f"`group` string, team string, met bigint, games bigint, surplus double, {values}")

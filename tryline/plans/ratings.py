@@ -49,22 +49,17 @@ def _rated_roster(model: MatchModel, games: DataFrame) -> DataFrame:
     return rosters.join(g.select("game_id", "sport_id"), "game_id", "inner")
 
 
-def _counts(model: MatchModel, games: DataFrame) -> DataFrame:
-    """Per athlete and game of ``games`` a map of the counts by action, ignoring the
-    team; when several teams list an action, the smallest team id's row is used."""
-    facts = model.player_actions().select("game_id", "athlete_id", "team_id", "action", "action_count")
-    facts = facts.join(games.select("game_id"), "game_id", "left_semi")
-    one = latest_by(facts, ["game_id", "athlete_id", "action"], [F.col("team_id").asc()])
+def _counts(model: MatchModel, games: DataFrame | None) -> DataFrame:
+    """Per athlete and game of ``games`` (all without it) a map of the counts by action."""
     counts = F.map_from_entries(F.collect_list(F.struct("action", "action_count")))
-    return one.groupBy("game_id", "athlete_id").agg(counts.alias("counts"))
+    return model.player_counts(games).groupBy("game_id", "athlete_id").agg(counts.alias("counts"))
 
 
 def rating_grid(model: MatchModel, rating_thresholds: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Each roster row with a position paired with every threshold row of its
     sport and position, with the athlete's count (0 when missing)."""
     model.prepare("games", "sides", "players", "player_stats")
-    games = games if games is not None else model.games()
-    roster = _rated_roster(model, games).filter(F.col("position").isNotNull())
+    roster = _rated_roster(model, games if games is not None else model.games()).filter(F.col("position").isNotNull())
     # Counts come before the thresholds: one row per player is joined, not one per action.
     roster = roster.join(_counts(model, games), ["game_id", "athlete_id"], "left")
     grid = roster.join(threshold_table(rating_thresholds), ["sport_id", "position"], "inner")

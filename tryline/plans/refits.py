@@ -12,7 +12,7 @@ from tryline.functions.splines import GRID_STEP, basis_grid
 from tryline.functions.text import action_label
 from tryline.operators.ontology import map_status
 from tryline.plans.model import MatchModel
-from tryline.plans.ratings import _counts, _rated_roster, threshold_table
+from tryline.plans.ratings import _rated_roster, threshold_table
 from tryline.plans.seasons import FINISHED
 from tryline.plans.timeline import EVENT_ORDER, results_sides, unique_events
 from tryline.plans.winprob import cumulative_xp, event_xp
@@ -144,7 +144,8 @@ def rating_cut_offs(model: MatchModel, rating_thresholds: DataFrame) -> DataFram
     roster = _rated_roster(model, games).filter("position IS NOT NULL").select("game_id", "athlete_id", "sport_id", "position")
     keys = threshold_table(rating_thresholds).filter(F.col("impact").isin(*CUT_OFFS)).select(*THRESHOLD_KEY, "impact")
     listed = roster.groupBy("sport_id", "position").agg(F.count("*").alias("n_rows"))
-    known = roster.join(_counts(model, games).filter("n IS NOT NULL"), ["game_id", "athlete_id"])
+    counts = model.player_counts().filter("action_count IS NOT NULL").withColumnsRenamed({"action": "action_name", "action_count": "n"})
+    known = roster.join(counts, ["game_id", "athlete_id"])
     known = known.groupBy(*THRESHOLD_KEY, "n").agg(F.count("*").alias("times"))
     seen = known.groupBy(*THRESHOLD_KEY).agg(F.sum("times").alias("seen"))
     keys = keys.join(listed, ["sport_id", "position"])
