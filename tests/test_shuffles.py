@@ -60,6 +60,19 @@ def test_ratings_move_counts_once(model):
     assert sum("ENSURE_REQUIREMENTS" in line for line in joined) <= 1  # the roster
 
 
+def test_ratings_of_recent_games_leave_other_stats(spark, sf_small):
+    model = MatchModel(Catalog(spark, sf_small))
+    thresholds = model.catalog.rating_thresholds
+    kickoffs = [r[0] for r in model.games().filter("kickoff_time IS NOT NULL").select("kickoff_time").orderBy("kickoff_time").collect()]
+    as_of = str(kickoffs[len(kickoffs) // 2])
+    recent = ratings.power_rankings(model, thresholds, as_of, 30)
+    rated = {(r[0], r[1]): r[2] for r in recent.collect()}
+    assert "player_stats" not in model.frames._staged
+    games = {game for _, game in rated}
+    everything = ratings.power_rankings_for(model.prepare("player_stats"), thresholds, model.games())
+    assert rated and rated == {(r[0], r[1]): r[2] for r in everything.collect() if r[1] in games}
+
+
 def test_rating_steps_broadcast_no_ratings(spark):
     values = ", ".join(f"{c}_{s} double" for c in "xrpq" for s in strength.SYSTEMS)
     state = spark.createDataFrame([], f"`group` string, team string, met bigint, games bigint, surplus double, {values}")

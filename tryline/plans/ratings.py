@@ -58,7 +58,7 @@ def _counts(model: MatchModel, games: DataFrame | None) -> DataFrame:
 def rating_grid(model: MatchModel, rating_thresholds: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Each roster row with a position paired with every threshold row of its
     sport and position, with the athlete's count (0 when missing)."""
-    model.prepare("games", "sides", "players", "player_stats")
+    model.prepare("games", "sides", "players", *(["player_stats"] if games is None else []))
     roster = _rated_roster(model, games if games is not None else model.games()).filter(F.col("position").isNotNull())
     # Counts come before the thresholds: one row per player is joined, not one per action.
     roster = roster.join(_counts(model, games), ["game_id", "athlete_id"], "left")
@@ -92,7 +92,7 @@ def power_rankings_for(model: MatchModel, rating_thresholds: DataFrame, games: D
     """Every rostered player of ``games`` with the exact sum of tier points,
     truncated toward zero; a player without threshold rows gets 0. Points
     are summed as decimals so the result cannot depend on row order."""
-    model.prepare("games", "sides", "players", "player_stats")
+    model.prepare("games", "sides", "players")
     roster = _rated_roster(model, games).select("athlete_id", "game_id").distinct()
     points, _ = rating_points_with_rejects(rating_grid(model, rating_thresholds, games))
     totals = points.groupBy("athlete_id", "game_id").agg(
@@ -108,7 +108,7 @@ def power_rankings_for(model: MatchModel, rating_thresholds: DataFrame, games: D
 def power_rankings(model: MatchModel, rating_thresholds: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Ratings of every rostered player in games kicked off in the look-back
     window ending at ``as_of``."""
-    model.prepare("games", "sides", "players", "player_stats")
+    model.prepare("games", "sides", "players")
     return power_rankings_for(model, rating_thresholds, recent_games(model.games(), as_of, days))
 
 
