@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tryline.plans import quality, ratings, strength
+from tryline.plans import quality, ratings, seasons, strength
 from tryline.plans.feeds import normalise
 from tryline.plans.model import MatchModel
 from tryline.sources.documents import FILE_COLUMNS, FeedDocuments
@@ -73,6 +73,15 @@ def test_ratings_of_recent_games_leave_other_stats(spark, sf_small):
     assert rated and rated == {(r[0], r[1]): r[2] for r in everything.collect() if r[1] in games}
 
 
+def test_season_stats_read_counts_once(spark):
+    games = spark.createDataFrame([("g", "l")], "game_id string, league_id string")
+    counts = spark.createDataFrame([("g", "t", "p", "tries", 2.0)], "game_id string, team_id string, athlete_id string, action string, action_count double")
+    stats = seasons.athlete_season_stats(games, counts)
+    assert [tuple(r) for r in stats.collect()] == [("l", "p", "tries", 1, 2.0, None, 1)]
+    lines = plan(seasons.athlete_season_stats(games, counts)).partition("Initial Plan")[0].splitlines()
+    assert sum("Join" in line for line in lines) == 1  # of games and counts
+
+
 def test_rating_steps_broadcast_no_ratings(spark):
     values = ", ".join(f"{c}_{s} double" for c in "xrpq" for s in strength.SYSTEMS)
     state = spark.createDataFrame([], f"`group` string, team string, met bigint, games bigint, surplus double, {values}")
